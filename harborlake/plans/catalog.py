@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harborlake import schemas as S
-from harborlake.operators import kpis, star
+from harborlake.operators import approx, containers, graph, kpis, quality, star, throughput
 from harborlake.plans.sources import FeedLayers
 from harborlake.sources.tables import read_table
 
@@ -126,3 +126,153 @@ def stored_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return read_table(spark, source_dir, name)
 
 
+
+
+# Throughput analytics ----------------------------------------------------------
+
+def _cm(spark, source_dir, lineage=False):
+    return layers(spark, source_dir).clean_movements(lineage)
+
+
+def throughput_rolling_7day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return throughput.throughput_rolling_7day(_cm(spark, source_dir))
+
+
+def terminal_daily_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    return throughput.terminal_daily_rank(_cm(spark, source_dir))
+
+
+def throughput_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return throughput.throughput_rollup(_cm(spark, source_dir))
+
+
+def terminal_peak_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    return throughput.terminal_peak_hours(_cm(spark, source_dir))
+
+
+def crane_productivity_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return throughput.crane_productivity_daily(_cm(spark, source_dir))
+
+
+def gate_daily_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
+    return throughput.gate_daily_traffic(_cm(spark, source_dir))
+
+
+def yard_inventory_at(spark: SparkSession, source_dir: str) -> DataFrame:
+    return throughput.yard_inventory_at(_cm(spark, source_dir), YARD_AT)
+
+
+def yard_occupancy_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return throughput.yard_occupancy_hourly(_cm(spark, source_dir), OCCUPANCY_FROM, OCCUPANCY_TO)
+
+
+# Containers, customs and bookings -----------------------------------------------
+
+def container_visit_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return containers.container_visit_history(_cm(spark, source_dir)).drop("dwell_hours")
+
+
+def container_turnaround(spark: SparkSession, source_dir: str) -> DataFrame:
+    return containers.container_turnaround(containers.container_visit_history(_cm(spark, source_dir)))
+
+
+def customs_latest_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    return containers.customs_latest_status(layers(spark, source_dir).clean_customs())
+
+
+def customs_hold_to_release(spark: SparkSession, source_dir: str) -> DataFrame:
+    return containers.customs_hold_to_release(layers(spark, source_dir).clean_customs())
+
+
+def containers_without_clearance(spark: SparkSession, source_dir: str) -> DataFrame:
+    L = layers(spark, source_dir)
+    return containers.containers_without_clearance(L.clean_movements(), L.clean_customs())
+
+
+def orphan_customs_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    L = layers(spark, source_dir)
+    return containers.orphan_customs_rows(L.clean_customs(), L.clean_movements())
+
+
+def orphan_movements(spark: SparkSession, source_dir: str) -> DataFrame:
+    L = layers(spark, source_dir)
+    return containers.orphan_movements(L.clean_movements(), L.clean_shipments())
+
+
+def top_tariff_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return containers.top_tariff_codes(layers(spark, source_dir).clean_customs())
+
+
+def carrier_delay_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return containers.carrier_delay_stats(shipment_arrival_delay(spark, source_dir))
+
+
+def shipment_latest_revision(spark: SparkSession, source_dir: str) -> DataFrame:
+    return containers.shipment_latest_revision(layers(spark, source_dir).clean_shipments(True))
+
+
+def shipment_schedule_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return containers.shipment_schedule_changes(layers(spark, source_dir).clean_shipments(True))
+
+
+# Data quality ----------------------------------------------------------------
+
+def _raw_feeds(spark, source_dir):
+    L = layers(spark, source_dir)
+    return [(f.name, L.raw(f), f.columns) for f in S.FEEDS]
+
+
+def _routed_feeds(spark, source_dir):
+    L = layers(spark, source_dir)
+    return [(f.name, L.routed(f, lineage=True)) for f in S.FEEDS]
+
+
+def duplicate_feed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_feed_rows(_raw_feeds(spark, source_dir))
+
+
+def resent_file_detection(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.resent_file_detection(_raw_feeds(spark, source_dir))
+
+
+def file_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.file_quality_report(_routed_feeds(spark, source_dir))
+
+
+def validation_error_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.validation_error_summary(_routed_feeds(spark, source_dir))
+
+
+def late_landed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.late_landed_rows(layers(spark, source_dir).typed(S.MOVEMENTS, lineage=True))
+
+
+def late_data_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.late_data_refresh(_cm(spark, source_dir, lineage=True))
+
+
+def throughput_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    stored = read_table(spark, source_dir, "throughput_daily")
+    return quality.throughput_reconciliation(stored, kpis.daily_throughput(_cm(spark, source_dir)))
+
+
+# Approximate summaries and graphs ---------------------------------------------
+
+def dwell_percentiles_by_terminal(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.dwell_percentiles_by_terminal(_cm(spark, source_dir))
+
+
+def clearance_lag_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.clearance_lag_percentiles(customs_clearance_lag(spark, source_dir))
+
+
+def approx_distinct_containers_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_distinct_containers_per_day(_cm(spark, source_dir))
+
+
+def port_network_reachability(spark: SparkSession, source_dir: str) -> DataFrame:
+    return graph.port_network_reachability(layers(spark, source_dir).clean_shipments())
+
+
+def container_co_travel_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return graph.container_co_travel_groups(_cm(spark, source_dir))
