@@ -172,3 +172,288 @@ SELECT CAST(clearance_time AS DATE) AS clearance_date, count(*) AS total_contain
          AS avg_clearance_hours,
        count(CASE WHEN clearance_hours > 24 THEN 1 END) AS delayed_containers
 FROM lag WHERE clearance_time >= {LOOKBACK} GROUP BY 1"""
+
+THROUGHPUT_ROLLING_7DAY = CLEAN + """,
+daily AS (SELECT terminal_id, CAST(arrival_time AS DATE) AS d, count(*) AS c FROM cm GROUP BY 1, 2),
+b AS (SELECT terminal_id, min(d) AS lo, max(d) AS hi FROM daily GROUP BY 1),
+grid AS (SELECT terminal_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS d FROM b)
+SELECT g.terminal_id, g.d AS event_date, coalesce(x.c, 0) AS day_count,
+       CAST(sum(coalesce(x.c, 0)) OVER w AS BIGINT) AS rolling_7d,
+       CAST(sum(coalesce(x.c, 0)) OVER w AS DOUBLE) / 7 AS rolling_mean_7d
+FROM grid g LEFT JOIN daily x ON g.terminal_id IS NOT DISTINCT FROM x.terminal_id AND g.d = x.d
+WINDOW w AS (PARTITION BY g.terminal_id ORDER BY g.d ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)"""
+
+TERMINAL_DAILY_RANK = CLEAN + """,
+daily AS (SELECT CAST(arrival_time AS DATE) AS event_date, terminal_id, count(*) AS arrivals
+          FROM cm WHERE terminal_id IS NOT NULL GROUP BY 1, 2)
+SELECT event_date, terminal_id, arrivals,
+       CAST(rank() OVER (PARTITION BY event_date ORDER BY arrivals DESC) AS INTEGER) AS day_rank,
+       CAST(arrivals AS DOUBLE) / sum(arrivals) OVER (PARTITION BY event_date) AS day_share
+FROM daily"""
+
+THROUGHPUT_ROLLUP = CLEAN + """
+SELECT CASE grouping(terminal_id, month) WHEN 0 THEN 'detail' WHEN 1 THEN 'terminal'
+            ELSE 'total' END AS level,
+       terminal_id, month, count(*) AS arrivals, CAST(sum(weight_kg) AS DECIMAL(38,0)) AS weight_kg
+FROM (SELECT *, CAST(date_trunc('month', arrival_time) AS DATE) AS month FROM cm) t
+GROUP BY ROLLUP (terminal_id, month)"""
+
+TERMINAL_PEAK_HOURS = CLEAN + """,
+h AS (SELECT terminal_id, CAST(hour(arrival_time) AS INTEGER) AS hour_of_day, count(*) AS arrivals
+      FROM cm GROUP BY 1, 2),
+r AS (SELECT *, CAST(dense_rank() OVER (PARTITION BY terminal_id ORDER BY arrivals DESC) AS INTEGER)
+                AS peak_rank,
+             CAST(arrivals AS DOUBLE) / sum(arrivals) OVER (PARTITION BY terminal_id) AS share
+      FROM h)
+SELECT terminal_id, hour_of_day, arrivals, peak_rank, share FROM r WHERE peak_rank <= 3"""
+
+CRANE_PRODUCTIVITY_DAILY = CLEAN + """
+SELECT terminal_id, crane_id, CAST(arrival_time AS DATE) AS move_date, count(*) AS moves,
+       count(DISTINCT container_id) AS containers,
+       CAST(sum(weight_kg) AS DECIMAL(38,0)) AS total_weight_kg
+FROM cm WHERE crane_id IS NOT NULL GROUP BY 1, 2, 3"""
+
+GATE_DAILY_TRAFFIC = CLEAN + """,
+e AS (SELECT terminal_id, gate_id, CAST(arrival_time AS DATE) AS d, 1 AS i, 0 AS o FROM cm
+      UNION ALL
+      SELECT terminal_id, gate_id, CAST(departure_time AS DATE), 0, 1 FROM cm)
+SELECT terminal_id, gate_id, d AS traffic_date, CAST(sum(i) AS BIGINT) AS arrivals,
+       CAST(sum(o) AS BIGINT) AS departures, CAST(sum(i) - sum(o) AS BIGINT) AS net
+FROM e GROUP BY 1, 2, 3"""
+
+_AT = "TIMESTAMP '2025-10-15 12:00:00'"
+YARD_INVENTORY_AT = CLEAN + f""",
+y AS (SELECT * FROM cm WHERE arrival_time <= {_AT} AND {_AT} < departure_time),
+g AS (SELECT terminal_id, container_id, max(arrival_time) AS arrived, count(*) AS movements
+      FROM y GROUP BY 1, 2),
+d AS (SELECT g.terminal_id, g.container_id, max(y.departure_time) AS due_out
+      FROM g JOIN y ON g.terminal_id IS NOT DISTINCT FROM y.terminal_id
+                   AND g.container_id = y.container_id AND y.arrival_time = g.arrived
+      GROUP BY 1, 2)
+SELECT g.terminal_id, g.container_id, g.arrived, d.due_out,
+       CAST(floor((epoch({_AT}) - epoch(g.arrived)) / 3600) AS BIGINT) AS hours_on_terminal,
+       g.movements
+FROM g JOIN d ON g.terminal_id IS NOT DISTINCT FROM d.terminal_id AND g.container_id = d.container_id"""
+
+YARD_OCCUPANCY_HOURLY = CLEAN + """,
+hrs AS (SELECT unnest(generate_series(TIMESTAMP '2025-08-01 00:00:00',
+                                      TIMESTAMP '2025-10-31 23:00:00', INTERVAL 1 HOUR)) AS h),
+terms AS (SELECT DISTINCT terminal_id FROM cm),
+grid AS (SELECT terminal_id, h FROM terms CROSS JOIN hrs),
+occ AS (SELECT g.terminal_id, g.h, count(m.arrival_time) AS occupancy
+        FROM grid g LEFT JOIN cm m
+          ON g.terminal_id IS NOT DISTINCT FROM m.terminal_id
+         AND m.arrival_time <= g.h AND g.h < m.departure_time
+        GROUP BY 1, 2),
+arr AS (SELECT terminal_id, date_trunc('hour', arrival_time) AS h, count(*) AS n FROM cm GROUP BY 1, 2)
+SELECT o.terminal_id, o.h AS hour_start, o.occupancy, coalesce(a.n, 0) AS arrivals_in_hour
+FROM occ o LEFT JOIN arr a ON o.terminal_id IS NOT DISTINCT FROM a.terminal_id AND o.h = a.h"""
+
+_VISITS = """,
+v AS (SELECT DISTINCT container_id, shipment_id, terminal_id, arrival_time, departure_time, status,
+             gate_id, crane_id, weight_kg, dwell_hours FROM cm),
+vh AS (SELECT *, row_number() OVER w AS visit_no, lag(departure_time) OVER w AS prev_departure
+       FROM v
+       WINDOW w AS (PARTITION BY container_id ORDER BY arrival_time ASC NULLS FIRST,
+                    departure_time ASC NULLS FIRST, terminal_id ASC NULLS FIRST,
+                    shipment_id ASC NULLS FIRST, status ASC NULLS FIRST, gate_id ASC NULLS FIRST,
+                    crane_id ASC NULLS FIRST, weight_kg ASC NULLS FIRST, dwell_hours ASC NULLS FIRST)),
+visits AS (SELECT container_id, CAST(visit_no AS INTEGER) AS visit_no, terminal_id, shipment_id,
+                  arrival_time, departure_time, prev_departure,
+                  CAST(trunc((epoch(arrival_time) - epoch(prev_departure)) / 3600) AS BIGINT) AS gap_hours,
+                  dwell_hours
+           FROM vh)
+"""
+
+CONTAINER_VISIT_HISTORY = CLEAN + _VISITS + """
+SELECT container_id, visit_no, terminal_id, shipment_id, arrival_time, departure_time,
+       prev_departure, gap_hours FROM visits"""
+
+CONTAINER_TURNAROUND = CLEAN + _VISITS + """
+SELECT container_id, count(*) AS visits, CAST(sum(dwell_hours) AS BIGINT) AS total_dwell_hours,
+       min(arrival_time) AS first_arrival, max(departure_time) AS last_departure,
+       avg(CAST(gap_hours AS DOUBLE)) AS mean_gap_hours
+FROM visits GROUP BY 1"""
+
+CUSTOMS_LATEST_STATUS = CLEAN + """,
+r AS (SELECT container_id, clearance_time, upper(clearance_status) AS s,
+             CASE upper(clearance_status) WHEN 'HOLD' THEN 3 WHEN 'SCAN_REQUIRED' THEN 2 ELSE 1 END AS p
+      FROM cc),
+x AS (SELECT *, row_number() OVER (PARTITION BY container_id ORDER BY clearance_time DESC, p DESC) AS rn
+      FROM r),
+g AS (SELECT container_id, count(*) AS decisions, bool_or(s = 'HOLD') AS ever_held FROM r GROUP BY 1)
+SELECT x.container_id, x.s AS latest_status, x.clearance_time AS latest_time, g.decisions, g.ever_held
+FROM x JOIN g ON x.container_id = g.container_id WHERE x.rn = 1"""
+
+CUSTOMS_HOLD_TO_RELEASE = CLEAN + """,
+h AS (SELECT container_id, min(clearance_time) AS first_hold FROM cc
+      WHERE upper(clearance_status) = 'HOLD' GROUP BY 1),
+r AS (SELECT h.container_id, h.first_hold, min(c.clearance_time) AS released
+      FROM h LEFT JOIN cc c ON c.container_id = h.container_id
+                           AND upper(c.clearance_status) = 'CLEARED'
+                           AND c.clearance_time > h.first_hold
+      GROUP BY 1, 2)
+SELECT container_id, first_hold, released,
+       CAST(floor((epoch(released) - epoch(first_hold)) / 3600) AS BIGINT) AS hold_hours,
+       released IS NULL AS still_held
+FROM r"""
+
+CONTAINERS_WITHOUT_CLEARANCE = CLEAN + """
+SELECT DISTINCT container_id, terminal_id, shipment_id, arrival_time, departure_time FROM cm m
+WHERE NOT EXISTS (SELECT 1 FROM cc c WHERE c.container_id = m.container_id
+                  AND c.clearance_time >= m.arrival_time)"""
+
+ORPHAN_CUSTOMS_ROWS = CLEAN + """
+SELECT container_id, clearance_status, clearance_time, officer_id FROM cc c
+WHERE NOT EXISTS (SELECT 1 FROM cm m WHERE m.container_id = c.container_id)"""
+
+ORPHAN_MOVEMENTS = CLEAN + """
+SELECT shipment_id, count(*) AS movements, count(DISTINCT container_id) AS containers,
+       min(arrival_time) AS first_arrival
+FROM cm m WHERE NOT EXISTS (SELECT 1 FROM cs s WHERE s.shipment_id = m.shipment_id)
+GROUP BY 1"""
+
+TOP_TARIFF_CODES = CLEAN + """,
+t AS (SELECT tariff_code, count(*) AS decisions,
+             count(CASE WHEN upper(clearance_status) = 'HOLD' THEN 1 END) AS holds
+      FROM cc WHERE tariff_code IS NOT NULL GROUP BY 1),
+r AS (SELECT *, CAST(dense_rank() OVER (ORDER BY decisions DESC) AS INTEGER) AS rank FROM t)
+SELECT tariff_code, decisions, rank, CAST(holds AS DOUBLE) / decisions AS hold_share
+FROM r WHERE rank <= 20"""
+
+CARRIER_DELAY_STATS = CLEAN + """
+SELECT carrier, CAST(date_trunc('month', actual_eta) AS DATE) AS arrival_month,
+       count(*) AS shipments,
+       CAST(count(CASE WHEN on_time THEN 1 END) AS DOUBLE) / count(*) AS on_time_share,
+       avg(CAST(delay_minutes AS DOUBLE)) AS mean_delay_minutes,
+       max(delay_minutes) AS max_delay_minutes
+FROM delay GROUP BY 1, 2"""
+
+SHIPMENT_LATEST_REVISION = CLEAN + """,
+x AS (SELECT *, row_number() OVER (PARTITION BY shipment_id ORDER BY landed_at DESC,
+             vessel_name DESC NULLS LAST, carrier DESC NULLS LAST, origin_port DESC NULLS LAST,
+             destination_port DESC NULLS LAST, eta DESC NULLS LAST, etd DESC NULLS LAST,
+             voyage_no DESC NULLS LAST) AS rn,
+             count(*) OVER (PARTITION BY shipment_id) AS revision_count,
+             max(landed_at) OVER (PARTITION BY shipment_id) AS last_landed_at
+      FROM cs)
+SELECT shipment_id, vessel_name, carrier, origin_port, destination_port, eta, etd, voyage_no,
+       revision_count, last_landed_at FROM x WHERE rn = 1"""
+
+SHIPMENT_SCHEDULE_CHANGES = CLEAN + """,
+f AS (SELECT shipment_id, eta, row_number() OVER (PARTITION BY shipment_id ORDER BY landed_at, eta) AS rn
+      FROM cs),
+l AS (SELECT shipment_id, eta,
+             row_number() OVER (PARTITION BY shipment_id ORDER BY landed_at DESC, eta DESC) AS rn
+      FROM cs),
+d AS (SELECT shipment_id, count(DISTINCT eta) AS n FROM cs GROUP BY 1 HAVING count(DISTINCT eta) >= 2)
+SELECT d.shipment_id, f.eta AS first_eta, l.eta AS last_eta,
+       CAST(trunc((epoch(l.eta) - epoch(f.eta)) / 60) AS BIGINT) AS shift_minutes, d.n AS distinct_etas
+FROM d JOIN f ON f.shipment_id = d.shipment_id AND f.rn = 1
+       JOIN l ON l.shipment_id = d.shipment_id AND l.rn = 1"""
+
+
+def _row_text(cols: str) -> str:
+    return "concat_ws(chr(31), " + ", ".join(
+        f"coalesce({c.strip()}, '\\N')" for c in cols.split(",")) + ")"
+
+
+_RAW = (("movements", "movement_feed", "container_id, shipment_id, terminal_id, arrival_time, "
+         "departure_time, status, gate_id, crane_id, weight"),
+        ("shipments", "shipment_feed", "shipment_id, vessel_name, carrier, origin_port, "
+         "destination_port, eta, etd, voyage_no"),
+        ("customs", "customs_feed", "container_id, import_export, clearance_status, "
+         "clearance_time, officer_id, tariff_code"))
+
+DUPLICATE_FEED_ROWS = "\nUNION ALL\n".join(
+    f"SELECT '{feed}' AS feed, file_name, {cols.split(',')[0]} AS first_key, "
+    f"{_row_text(cols)} AS row_text, count(*) AS copies FROM {table} "
+    f"GROUP BY file_name, {cols} HAVING count(*) > 1"
+    for feed, table, cols in _RAW)
+
+RESENT_FILE_DETECTION = "WITH f AS (" + "\nUNION ALL\n".join(
+    f"SELECT '{feed}' AS feed, file_name, min(landed_at) AS landed_at, count(*) AS row_count, "
+    f"string_agg({_row_text(cols)}, chr(30) ORDER BY {_row_text(cols)}) AS content "
+    f"FROM {table} GROUP BY file_name"
+    for feed, table, cols in _RAW) + """),
+r AS (SELECT *, first_value(file_name) OVER w AS original_file, row_number() OVER w AS rn
+      FROM f WINDOW w AS (PARTITION BY feed, content ORDER BY landed_at, file_name))
+SELECT feed, file_name, original_file, row_count FROM r WHERE rn > 1"""
+
+_ROUTED_ALL = f"""
+rt AS (SELECT 'movements' AS feed, file_name, landed_at, error_reason FROM ({ROUTED_MOVEMENTS}) a
+       UNION ALL
+       SELECT 'shipments', file_name, landed_at, error_reason FROM ({ROUTED_SHIPMENTS}) b
+       UNION ALL
+       SELECT 'customs', file_name, landed_at, error_reason FROM ({ROUTED_CUSTOMS}) c)"""
+
+FILE_QUALITY_REPORT = "WITH " + _ROUTED_ALL + """,
+p AS (SELECT feed, file_name, error_reason, count(*) AS n, min(landed_at) AS l FROM rt GROUP BY 1, 2, 3),
+t AS (SELECT feed, file_name, error_reason,
+             row_number() OVER (PARTITION BY feed, file_name ORDER BY n DESC, error_reason) AS rn
+      FROM p WHERE error_reason IS NOT NULL),
+a AS (SELECT feed, file_name, min(l) AS landed_at, sum(n) AS total_rows,
+             sum(CASE WHEN error_reason IS NULL THEN n ELSE 0 END) AS clean_rows,
+             sum(CASE WHEN error_reason IS NOT NULL THEN n ELSE 0 END) AS error_rows
+      FROM p GROUP BY 1, 2)
+SELECT a.feed, a.file_name, a.landed_at, CAST(a.total_rows AS BIGINT) AS total_rows,
+       CAST(a.clean_rows AS BIGINT) AS clean_rows, CAST(a.error_rows AS BIGINT) AS error_rows,
+       t.error_reason AS top_reason
+FROM a LEFT JOIN t ON a.feed = t.feed AND a.file_name = t.file_name AND t.rn = 1"""
+
+VALIDATION_ERROR_SUMMARY = "WITH " + _ROUTED_ALL + """,
+r AS (SELECT feed, CAST(landed_at AS DATE) AS landing_date, error_reason FROM rt),
+t AS (SELECT feed, landing_date, count(*) AS total FROM r GROUP BY 1, 2),
+e AS (SELECT feed, landing_date, error_reason, count(*) AS n FROM r
+      WHERE error_reason IS NOT NULL GROUP BY 1, 2, 3)
+SELECT e.feed, e.landing_date, e.error_reason, e.n AS error_rows, t.total AS total_rows,
+       CAST(e.n AS DOUBLE) / t.total AS error_share
+FROM e JOIN t ON e.feed = t.feed AND e.landing_date = t.landing_date"""
+
+LATE_LANDED_ROWS = f"""
+WITH t AS (SELECT terminal_id, CAST(arrival_time AS DATE) AS arrival_date,
+                  coalesce(departure_time, arrival_time) AS e, landed_at
+           FROM ({TYPED_MOVEMENTS}) x WHERE coalesce(departure_time, arrival_time) IS NOT NULL),
+g AS (SELECT terminal_id, arrival_date,
+             count(CASE WHEN landed_at > e + INTERVAL 48 HOUR THEN 1 END) AS late_rows,
+             CAST(max(CASE WHEN landed_at > e + INTERVAL 48 HOUR
+                           THEN floor((epoch(landed_at) - epoch(e)) / 3600) END) AS BIGINT)
+               AS max_lag_hours,
+             count(*) AS total_rows
+      FROM t GROUP BY 1, 2)
+SELECT * FROM g WHERE late_rows > 0"""
+
+LATE_DATA_REFRESH = CLEAN + """,
+l AS (SELECT terminal_id, CAST(arrival_time AS DATE) AS arrival_date, arrival_time, landed_at
+      FROM cm WHERE landed_at >= CAST(CAST(arrival_time AS DATE) + 1 AS TIMESTAMP))
+SELECT terminal_id, arrival_date, count(*) AS late_rows,
+       count(CASE WHEN arrival_time >= CAST(CAST(landed_at AS DATE) - 1 AS TIMESTAMP) THEN 1 END)
+         AS counted_rows,
+       count(*) - count(CASE WHEN arrival_time >= CAST(CAST(landed_at AS DATE) - 1 AS TIMESTAMP)
+                             THEN 1 END) AS frozen_rows
+FROM l GROUP BY 1, 2"""
+
+THROUGHPUT_RECONCILIATION = CLEAN + """,
+s AS (SELECT terminal_id, event_date, sum(container_count) AS sc FROM throughput_daily GROUP BY 1, 2),
+r AS (SELECT terminal_id, CAST(arrival_time AS DATE) AS event_date, count(*) AS rc FROM cm GROUP BY 1, 2),
+j AS (SELECT CASE WHEN s.event_date IS NOT NULL THEN s.terminal_id ELSE r.terminal_id END AS terminal_id,
+             coalesce(s.event_date, r.event_date) AS event_date,
+             CAST(coalesce(s.sc, 0) AS BIGINT) AS stored_count, CAST(coalesce(r.rc, 0) AS BIGINT) AS recount
+      FROM s FULL OUTER JOIN r ON s.terminal_id IS NOT DISTINCT FROM r.terminal_id
+                              AND s.event_date = r.event_date)
+SELECT terminal_id, event_date, stored_count, recount, recount - stored_count AS difference
+FROM j WHERE recount <> stored_count"""
+
+PORT_NETWORK_REACHABILITY = CLEAN.replace("WITH\n", "WITH RECURSIVE\n", 1) + """,
+legs AS (SELECT DISTINCT origin_port AS src, destination_port AS dst FROM cs
+         WHERE origin_port IS NOT NULL AND destination_port IS NOT NULL),
+np AS (SELECT count(*) AS n FROM (SELECT src FROM legs UNION SELECT dst FROM legs) p),
+walk(from_port, to_port, hops) AS (
+  SELECT src, dst, 1 FROM legs
+  UNION
+  SELECT w.from_port, l.dst, w.hops + 1 FROM walk w JOIN legs l ON w.to_port = l.src
+  WHERE w.hops < (SELECT n FROM np)),
+best AS (SELECT from_port, to_port, CAST(min(hops) AS INTEGER) AS hops FROM walk
+         WHERE from_port <> to_port GROUP BY 1, 2),
+via AS (SELECT src, count(*) AS via_count FROM legs GROUP BY 1)
+SELECT b.from_port, b.to_port, b.hops, v.via_count FROM best b JOIN via v ON b.from_port = v.src"""
