@@ -25,11 +25,13 @@ def _match(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: bo
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], values: Sequence[str],
-           now: str, stamp: str = "last_updated_ts", null_safe: bool = True) -> DataFrame:
+           now: str, stamp: str = "last_updated_ts", null_safe: bool = True,
+           changed: str | None = None) -> DataFrame:
     """The whole target after upserting ``source`` on ``keys``.
 
     ``source`` must hold each key once.  A key stored more than once stays
-    that many times, each copy updated.
+    that many times, each copy updated.  With ``changed`` set, a boolean
+    column of that name marks the updated and inserted rows.
     """
     src = source.select(*[F.col(k).alias(f"_src_{k}") for k in keys],
                         *[F.col(v).alias(f"_src_{v}") for v in values],
@@ -40,9 +42,11 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], values: Se
     updated = joined.select(
         *[F.col(k) for k in keys],
         *[F.when(hit, F.col(f"_src_{v}")).otherwise(F.col(v)).alias(v) for v in values],
-        F.when(hit, stamp_now).otherwise(F.col(stamp)).alias(stamp))
+        F.when(hit, stamp_now).otherwise(F.col(stamp)).alias(stamp),
+        hit.alias("_changed"))
     stored_keys = target.select(*[F.col(k).alias(f"_src_{k}") for k in keys]).distinct()
     fresh = source.join(stored_keys, _match(source, stored_keys, keys, null_safe), "left_anti")
-    inserted = fresh.select(*keys, *values, stamp_now.alias(stamp))
+    inserted = fresh.select(*keys, *values, stamp_now.alias(stamp), F.lit(True).alias("_changed"))
     out = updated.unionByName(inserted)
-    return out.select(*[c for c in target.columns])
+    extra = [F.col("_changed").alias(changed)] if changed else []
+    return out.select(*[c for c in target.columns], *extra)

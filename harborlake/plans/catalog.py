@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 
 from harborlake import schemas as S
 from harborlake.operators import approx, containers, graph, kpis, quality, star, throughput
+from harborlake.plans import history, jobs
 from harborlake.plans.sources import FeedLayers
-from harborlake.sources.tables import read_table
+from harborlake.session import new_run_dir
+from harborlake.sources import landing, tables
+from harborlake.sources.tables import Store, read_table
 
 AS_OF = "2025-10-31"
 NOW = "2025-10-31 06:00:00"
@@ -276,3 +279,130 @@ def port_network_reachability(spark: SparkSession, source_dir: str) -> DataFrame
 
 def container_co_travel_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return graph.container_co_travel_groups(_cm(spark, source_dir))
+
+
+# Jobs that write below the shared folder -------------------------------------
+
+def _lines(spark, source_dir):
+    return read_table(spark, source_dir, "landing_lines")
+
+
+def _load(spark: SparkSession, source_dir: str, feed: S.Feed) -> DataFrame:
+    out = new_run_dir(spark, f"load-{feed.name}")
+    target = f"{out}/{feed.raw_table}.parquet"
+    existing = read_table(spark, source_dir, feed.raw_table).select("file_name")
+    jobs.load_files(_lines(spark, source_dir), feed, existing, target)
+    return spark.read.schema(feed.raw_schema).parquet(target)
+
+
+def load_movement_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _load(spark, source_dir, S.MOVEMENTS)
+
+
+def load_shipment_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _load(spark, source_dir, S.SHIPMENTS)
+
+
+def load_customs_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _load(spark, source_dir, S.CUSTOMS)
+
+
+def landing_file_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    loaded = {f.name: read_table(spark, source_dir, f.raw_table).select("file_name")
+              for f in S.FEEDS}
+    return landing.landing_file_inventory(_lines(spark, source_dir), loaded)
+
+
+KPI_SOURCES = ("throughput_daily", "on_time_daily", "clearance_daily")
+
+
+def _store_with(spark: SparkSession, source_dir: str, name: str, tables) -> Store:
+    """A new store below the shared folder holding the given tables of ``source_dir``."""
+    store = Store(new_run_dir(spark, name))
+    for t in tables:
+        jobs.import_table(spark, store, t, read_table(spark, source_dir, t))
+    return store
+
+
+def _refresh(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    store = _store_with(spark, source_dir, f"refresh-{name}", [name])
+    L = layers(spark, source_dir)
+    source = jobs.kpi_sources(L.clean_movements(), L.clean_shipments(), L.clean_customs(),
+                              AS_OF)[name]
+    jobs.refresh_kpi(spark, store, name, source, AS_OF, NOW)
+    return jobs.read(spark, store, name)
+
+
+def refresh_daily_throughput(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _refresh(spark, source_dir, "throughput_daily")
+
+
+def refresh_on_time_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _refresh(spark, source_dir, "on_time_daily")
+
+
+def refresh_clearance_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _refresh(spark, source_dir, "clearance_daily")
+
+
+def backfill_daily_throughput(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = _store_with(spark, source_dir, "backfill", ["throughput_daily"])
+    jobs.backfill_throughput(spark, store, _cm(spark, source_dir), NOW)
+    return jobs.read(spark, store, "throughput_daily")
+
+
+def build_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = Store(new_run_dir(spark, "star"))
+    jobs.build_star_schema(spark, store, *_silver3(spark, source_dir))
+    return jobs.read(spark, store, "fact_container_movement")
+
+
+def _run_store(spark: SparkSession, source_dir: str, name: str) -> Store:
+    return _store_with(spark, source_dir, name,
+                       [f.raw_table for f in S.FEEDS] + list(KPI_SOURCES))
+
+
+def run_once(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = _run_store(spark, source_dir, "run")
+    return jobs.run_once(spark, store, _lines(spark, source_dir), AS_OF, NOW)
+
+
+def run_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = _run_store(spark, source_dir, "history")
+    jobs.run_once(spark, store, _lines(spark, source_dir), AS_OF, NOW)
+    return history.run_history(spark, store).drop("started_at", "ended_at", "run_id")
+
+
+def pending_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows loaded from the landing area that the typing step has not taken yet.
+
+    The stored feeds are typed first, then the new files are loaded, so the
+    pending rows are exactly the newly loaded ones; reading them consumes nothing.
+    """
+    store = _run_store(spark, source_dir, "pending")
+    lines = _lines(spark, source_dir)
+    for feed in S.FEEDS:
+        jobs.type_new_rows(spark, store, feed)
+    for feed in S.FEEDS:
+        jobs.load_new_files(spark, store, lines, feed)
+    out = None
+    for feed in S.FEEDS:
+        rows = jobs.pending_changes(spark, store, feed, "typed")
+        text = F.concat_ws("\u001f", *[F.coalesce(F.col(c), F.lit("\\N")) for c in feed.columns])
+        part = rows.select(F.lit(feed.name).alias("feed"), "file_name", "landed_at",
+                           text.alias("row_text"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def create_layer_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Create every layer table in a new store, take over the stored raw and KPI
+    tables, and list each table with its row count."""
+    store = Store(new_run_dir(spark, "layers"))
+    listing = tables.create_layer_tables(spark, store)
+    for t in [f.raw_table for f in S.FEEDS] + list(KPI_SOURCES):
+        jobs.import_table(spark, store, t, read_table(spark, source_dir, t))
+    counts = spark.createDataFrame(
+        [(t, jobs.read(spark, store, t).count()) for t in tables.LAYER_TABLES],
+        "table_name string, row_count bigint")
+    return listing.join(counts, "table_name").drop("path")
