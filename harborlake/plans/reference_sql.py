@@ -457,3 +457,11 @@ best AS (SELECT from_port, to_port, CAST(min(hops) AS INTEGER) AS hops FROM walk
          WHERE from_port <> to_port GROUP BY 1, 2),
 via AS (SELECT src, count(*) AS via_count FROM legs GROUP BY 1)
 SELECT b.from_port, b.to_port, b.hops, v.via_count FROM best b JOIN via v ON b.from_port = v.src"""
+
+TERMINAL_THROUGHPUT_ALL_DAYS = CLEAN + """
+SELECT terminal_id, CAST(arrival_time AS DATE) AS event_date, count(*) AS container_count
+FROM cm GROUP BY 1, 2"""
+
+CLEARANCE_SLA_ALERTS = CLEAN + """
+SELECT container_id, clearance_status, clearance_time, arrival_time, clearance_hours
+FROM lag WHERE delayed"""
