@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harborlake import schemas as S
-from harborlake.operators import approx, containers, graph, kpis, quality, star, throughput
+from harborlake.operators import (approx, containers, graph, kpis, models, quality, star,
+                                   throughput)
 from harborlake.plans import history, jobs
 from harborlake.plans.sources import FeedLayers
 from harborlake.session import new_run_dir
@@ -406,3 +407,34 @@ def create_layer_tables(spark: SparkSession, source_dir: str) -> DataFrame:
         [(t, jobs.read(spark, store, t).count()) for t in tables.LAYER_TABLES],
         "table_name string, row_count bigint")
     return listing.join(counts, "table_name").drop("path")
+
+
+# Learned scores ------------------------------------------------------------------
+
+SHIPMENT_FACTS = ("origin_port", "destination_port", "vessel_name", "etd")
+
+
+def dwell_time_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    L = layers(spark, source_dir)
+    return models.dwell_time_forecast(L.clean_movements(), L.clean_shipments(), TRAIN_CUTOFF)
+
+
+def late_arrival_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
+    L = layers(spark, source_dir)
+    delay = kpis.shipment_arrival_delay(L.clean_shipments(), L.clean_movements(), SHIPMENT_FACTS)
+    return models.late_arrival_prediction(delay, TRAIN_CUTOFF)
+
+
+def customs_hold_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
+    L = layers(spark, source_dir)
+    return models.customs_hold_prediction(L.clean_customs(), L.clean_movements(),
+                                          L.clean_shipments(), TRAIN_CUTOFF)
+
+
+def weight_anomaly_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.weight_anomaly_scoring(_cm(spark, source_dir))
+
+
+def terminal_load_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    daily = throughput.throughput_rolling_7day(_cm(spark, source_dir))
+    return models.terminal_load_forecast(daily, AS_OF)
