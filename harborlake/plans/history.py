@@ -28,11 +28,19 @@ class RunLog:
     store: Store
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
 
+    pending: list = field(default_factory=list)
+
     def record(self, step: str, target: str, started: dt.datetime, state: str,
                rows: int | None, message: str | None = None) -> None:
-        row = [(self.run_id, step, target, started, _utc_now(), state, rows, message)]
-        df = self.spark.createDataFrame(row, HISTORY_SCHEMA)
+        """Note one step run; ``flush`` appends the noted steps in one small write."""
+        self.pending.append((self.run_id, step, target, started, _utc_now(), state, rows, message))
+
+    def flush(self) -> None:
+        if not self.pending:
+            return
+        df = self.spark.createDataFrame(self.pending, HISTORY_SCHEMA)
         df.coalesce(1).write.mode("append").parquet(self.store.path("run_history"))
+        self.pending = []
 
 
 def run_history(spark: SparkSession, store: Store, step: str | None = None,

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from harborlake.operators.merge import upsert
 from harborlake.plans.history import RunLog, now_utc
 from harborlake.session import shared_dir
 from harborlake.sources.landing import parse_feed_files
-from harborlake.sources.tables import LAYER_TABLES, Store, create_layer_tables
+from harborlake.sources.tables import LAYER_TABLES, Store
 
 LINEAGE = ("file_name", "landed_at")
 
@@ -235,51 +236,76 @@ RUN_TARGETS = ("movement_feed", "shipment_feed", "customs_feed",
                "throughput_daily", "on_time_daily", "clearance_daily")
 
 
+def _each_feed(fn, feeds: Sequence[S.Feed]) -> list:
+    """Run ``fn(feed)`` for the feeds concurrently; the three chains are independent,
+    so their Spark jobs share the cluster instead of queueing behind each other."""
+    with ThreadPoolExecutor(max_workers=max(1, len(feeds))) as pool:
+        return list(pool.map(fn, feeds))
+
+
 def run_once(spark: SparkSession, store: Store, lines: DataFrame, as_of: str, now: str,
              feeds: Sequence[S.Feed] = S.FEEDS, log: RunLog | None = None) -> DataFrame:
     """Load new files, type, split, then refresh the three KPI tables.
 
     Each step commits on its own and is recorded in the run history, so a
     failed step leaves earlier steps in place and a rerun resumes where the
-    last one stopped.  Returns rows written per target.
+    last one stopped.  Within a phase the feeds run concurrently; the KPIs
+    start only after all three splits, since two of them join across feeds.
+    Returns rows written per target.
     """
-    create_layer_tables(spark, store)
     log = log or RunLog(spark, store)
     written: dict[str, int] = {}
 
-    def step(name: str, target: str, fn):
-        started = now_utc()
+    def phase(step: str, targets, fn):
+        def one(item):
+            started = now_utc()
+            try:
+                return started, fn(item)
+            except Exception as exc:
+                log.record(step, targets(item), started, "FAILED", None, str(exc)[:500])
+                raise
         try:
-            result = fn()
-        except Exception as exc:
-            log.record(name, target, started, "FAILED", None, str(exc)[:500])
-            raise
-        return started, result
+            return _each_feed(one, list(feeds)) if fn is not None else []
+        finally:
+            log.flush()
 
-    for feed in feeds:
-        started, (n, rejected) = step("load", feed.raw_table,
-                                      lambda f=feed: load_new_files(spark, store, lines, f))
+    for feed, (started, (n, rejected)) in zip(feeds, phase(
+            "load", lambda f: f.raw_table, lambda f: load_new_files(spark, store, lines, f))):
         written[feed.raw_table] = n
         log.record("load", feed.raw_table, started, "SUCCEEDED", n,
                    ("rejected: " + ", ".join(rejected)) if rejected else None)
-    for feed in feeds:
-        started, n = step("type", f"typed_{feed.name}",
-                          lambda f=feed: type_new_rows(spark, store, f))
+    log.flush()
+    for feed, (started, n) in zip(feeds, phase(
+            "type", lambda f: f"typed_{f.name}", lambda f: type_new_rows(spark, store, f))):
         written[f"typed_{feed.name}"] = n
         log.record("type", f"typed_{feed.name}", started, "SUCCEEDED", n)
-    for feed in feeds:
-        started, (clean, error) = step("split", f"routed_{feed.name}",
-                                       lambda f=feed: split_new_rows(spark, store, f, now))
+    log.flush()
+    for feed, (started, (clean, error)) in zip(feeds, phase(
+            "split", lambda f: f"routed_{f.name}", lambda f: split_new_rows(spark, store, f, now))):
         written[f"clean_{feed.name}"] = clean
         written[f"error_{feed.name}"] = error
         log.record("split", f"routed_{feed.name}", started, "SUCCEEDED", clean + error)
+    log.flush()
     sources = kpi_sources(clean_from_store(spark, store, S.MOVEMENTS),
                           clean_from_store(spark, store, S.SHIPMENTS),
                           clean_from_store(spark, store, S.CUSTOMS), as_of)
-    for name, source in sources.items():
-        started, n = step("refresh", name,
-                          lambda nm=name, src=source: refresh_kpi(spark, store, nm, src, as_of, now))
+    names = list(sources)
+
+    def refresh(name):
+        started = now_utc()
+        try:
+            return started, refresh_kpi(spark, store, name, sources[name], as_of, now)
+        except Exception as exc:
+            log.record("refresh", name, started, "FAILED", None, str(exc)[:500])
+            raise
+    try:
+        with ThreadPoolExecutor(max_workers=len(names)) as pool:
+            results = list(pool.map(refresh, names))
+    finally:
+        log.flush()
+    for name, (started, n) in zip(names, results):
         written[name] = n
         log.record("refresh", name, started, "SUCCEEDED", n)
+    log.flush()
     rows = [(t, int(written.get(t, 0))) for t in RUN_TARGETS]
     return spark.createDataFrame(rows, "target string, rows_written bigint")

@@ -18,7 +18,7 @@ def data_dir(scale: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     checkpoint = tempfile.mkdtemp(prefix="harborlake-test-")
-    session = build_session(master="local[4]", shuffle_partitions=8,
+    session = build_session(master="local[8]", shuffle_partitions=8,
                             extra={"spark.checkpoint.dir": checkpoint,
                                    "spark.driver.memory": "4g"})
     yield session
