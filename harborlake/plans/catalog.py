@@ -353,8 +353,12 @@ def backfill_daily_throughput(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def build_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Split the raw feeds into a new store, then rebuild the star schema from one
+    pinned snapshot of its clean rows; returns the fact as written."""
     store = Store(new_run_dir(spark, "star"))
-    jobs.build_star_schema(spark, store, *_silver3(spark, source_dir))
+    L = layers(spark, source_dir)
+    jobs.split_all(spark, store, {f.name: L.raw(f) for f in S.FEEDS}, NOW)
+    jobs.build_star_schema_from_store(spark, store)
     return jobs.read(spark, store, "fact_container_movement")
 
 

@@ -209,12 +209,23 @@ def build_star_schema(spark: SparkSession, store: Store, clean_m: DataFrame, cle
         "dim_terminal": star.dim_terminal(clean_m),
         "fact_container_movement": star.build_fact(clean_m, clean_s, clean_c),
     }
-    counts = {}
-    for name, df in outputs.items():
+
+    def one(item):
+        name, df = item
         df, obs = _counted(df, name)
         write(df, store, name)
-        counts[name] = int(obs.get.get("rows", 0))
-    return counts
+        return name, int(obs.get.get("rows", 0))
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        return dict(pool.map(one, outputs.items()))
+
+
+def split_all(spark: SparkSession, store: Store, raw: dict[str, DataFrame], now: str) -> None:
+    """Type and route given raw tables into the store's routed tables (one write each)."""
+    def one(feed):
+        routed = silver.SPLITTERS[feed.name](silver.TYPERS[feed.name](raw[feed.name], LINEAGE),
+                                            now, LINEAGE)
+        write(routed, store, f"routed_{feed.name}")
+    _each_feed(one, list(S.FEEDS))
 
 
 def build_star_schema_from_store(spark: SparkSession, store: Store) -> dict[str, int]:
