@@ -465,3 +465,105 @@ FROM cm GROUP BY 1, 2"""
 CLEARANCE_SLA_ALERTS = CLEAN + """
 SELECT container_id, clearance_status, clearance_time, arrival_time, clearance_hours
 FROM lag WHERE delayed"""
+
+# Landing files: fields are taken left to right as a quoted field (doubled
+# quotes inside) or any run of non-commas, each followed by a comma.
+_LINES = r"""
+lines AS (SELECT file_name, landed_at, line_no, line, regexp_replace(line, '\r$', '') AS t
+          FROM landing_lines),
+recs AS (SELECT file_name, landed_at, line_no,
+                regexp_extract_all(t || ',', '("(?:[^"]|"")*"|[^,]*),', 1) AS fs
+         FROM lines WHERE line_no > 1 AND t <> '')"""
+
+
+def _field(i: int) -> str:
+    f = f"fs[{i}]"
+    unq = (f"(CASE WHEN length({f}) >= 2 AND starts_with({f}, '\"') AND ends_with({f}, '\"') "
+           f"THEN replace(substr({f}, 2, length({f}) - 2), '\"\"', '\"') ELSE {f} END)")
+    return f"(CASE WHEN {unq} IN ('NULL', 'null', '') THEN NULL ELSE {unq} END)"
+
+
+def _load(pattern: str, table: str, cols: str) -> str:
+    names = [c.strip() for c in cols.split(",")]
+    fields = ", ".join(f"{_field(i + 1)} AS {c}" for i, c in enumerate(names))
+    return f"""WITH {_LINES},
+mine AS (SELECT * FROM recs WHERE regexp_full_match(file_name, '{pattern}')
+           AND file_name NOT IN (SELECT file_name FROM {table})),
+bad AS (SELECT DISTINCT file_name FROM mine WHERE len(fs) <> {len(names)})
+SELECT {fields}, file_name, landed_at FROM mine
+WHERE file_name NOT IN (SELECT file_name FROM bad)"""
+
+
+LOAD_MOVEMENT_FILES = _load(r"container_movement.*\.csv", "movement_feed", _RAW[0][2])
+LOAD_SHIPMENT_FILES = _load(r"shipment_details.*\.csv", "shipment_feed", _RAW[1][2])
+LOAD_CUSTOMS_FILES = _load(r".*customs_data.*\.csv", "customs_feed", _RAW[2][2])
+
+LANDING_FILE_INVENTORY = f"""WITH {_LINES},
+files AS (SELECT file_name, min(landed_at) AS landed_at, count(*) AS line_count,
+                 count(CASE WHEN line_no > 1 AND t <> '' THEN 1 END) AS record_count,
+                 CAST(sum(strlen(line)) AS BIGINT) AS text_bytes
+          FROM lines GROUP BY 1),
+tagged AS (SELECT *, CASE WHEN regexp_full_match(file_name, 'container_movement.*\\.csv') THEN 'movements'
+                          WHEN regexp_full_match(file_name, 'shipment_details.*\\.csv') THEN 'shipments'
+                          WHEN regexp_full_match(file_name, '.*customs_data.*\\.csv') THEN 'customs'
+                     END AS feed FROM files),
+widths AS (SELECT * FROM (VALUES ('movements', 9), ('shipments', 8), ('customs', 6)) w(feed, width)),
+bad AS (SELECT DISTINCT r.file_name FROM recs r JOIN tagged g ON r.file_name = g.file_name
+        JOIN widths w ON g.feed = w.feed WHERE len(r.fs) <> w.width),
+loaded AS (SELECT DISTINCT 'movements' AS feed, file_name FROM movement_feed
+           UNION SELECT DISTINCT 'shipments', file_name FROM shipment_feed
+           UNION SELECT DISTINCT 'customs', file_name FROM customs_feed)
+SELECT g.file_name, g.landed_at, g.feed, g.line_count, g.record_count, g.text_bytes,
+       CASE WHEN g.feed IS NULL THEN 'ignored'
+            WHEN EXISTS (SELECT 1 FROM loaded l WHERE l.feed = g.feed AND l.file_name = g.file_name)
+              THEN 'already_loaded'
+            WHEN g.file_name IN (SELECT file_name FROM bad) THEN 'malformed'
+            ELSE 'new' END AS state
+FROM tagged g"""
+
+_THROUGHPUT_SRC = f"""SELECT terminal_id, CAST(arrival_time AS DATE) AS event_date, count(*) AS container_count
+    FROM cm WHERE arrival_time >= {LOOKBACK} GROUP BY 1, 2"""
+_ON_TIME_SRC = f"""SELECT CAST(actual_eta AS DATE) AS shipment_date, count(*) AS total_shipments,
+           count(CASE WHEN actual_eta <= planned_eta THEN 1 END) AS on_time_shipments,
+           count(CASE WHEN actual_eta > planned_eta THEN 1 END) AS delayed_shipments,
+           CAST(((20000 * count(CASE WHEN actual_eta <= planned_eta THEN 1 END) + count(*))
+                 // (2 * count(*))) / 100 AS DECIMAL(5,2)) AS on_time_percentage
+    FROM delay WHERE actual_eta >= {LOOKBACK} GROUP BY 1"""
+_CLEARANCE_SRC = f"""SELECT CAST(clearance_time AS DATE) AS clearance_date, count(*) AS total_containers,
+           CASE WHEN count(clearance_hours) > 0
+                THEN {_round2('sum(clearance_hours)', 'count(clearance_hours)')} END
+             AS avg_clearance_hours,
+           count(CASE WHEN clearance_hours > 24 THEN 1 END) AS delayed_containers
+    FROM lag WHERE clearance_time >= {LOOKBACK} GROUP BY 1"""
+
+
+def _upsert(table: str, src: str, keys: list[str], values: list[str]) -> str:
+    match = " AND ".join(f"t.{k} IS NOT DISTINCT FROM s.{k}" for k in keys)
+    upd = ", ".join([f"t.{k}" for k in keys]
+                    + [f"CASE WHEN s.{keys[-1]} IS NOT NULL THEN s.{v} ELSE t.{v} END AS {v}"
+                       for v in values]
+                    + [f"CASE WHEN s.{keys[-1]} IS NOT NULL THEN {NOW} ELSE t.last_updated_ts END "
+                       "AS last_updated_ts"])
+    cols = ", ".join(keys + values)
+    return CLEAN + f""", src AS ({src})
+SELECT {upd} FROM {table} t LEFT JOIN src s ON {match}
+UNION ALL
+SELECT {cols}, {NOW} FROM src s
+WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE {match})"""
+
+
+REFRESH_DAILY_THROUGHPUT = _upsert("throughput_daily", _THROUGHPUT_SRC,
+                                   ["terminal_id", "event_date"], ["container_count"])
+REFRESH_ON_TIME_PERFORMANCE = _upsert(
+    "on_time_daily", _ON_TIME_SRC, ["shipment_date"],
+    ["total_shipments", "on_time_shipments", "delayed_shipments", "on_time_percentage"])
+REFRESH_CLEARANCE_METRICS = _upsert(
+    "clearance_daily", _CLEARANCE_SRC, ["clearance_date"],
+    ["total_containers", "avg_clearance_hours", "delayed_containers"])
+
+BACKFILL_DAILY_THROUGHPUT = CLEAN + f"""
+SELECT terminal_id, CAST(arrival_time AS DATE) AS event_date, count(*) AS container_count,
+       {NOW} AS last_updated_ts
+FROM cm GROUP BY 1, 2"""
+
+BUILD_STAR_SCHEMA = CLEAN + "SELECT * FROM fact"
