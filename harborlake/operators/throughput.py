@@ -162,3 +162,29 @@ def yard_occupancy_hourly(clean_movements: DataFrame, start: str, end: str) -> D
         F.timestamp_add("HOUR", F.col("g_h") - s_idx, timestamp_literal(start)).alias("hour_start"),
         F.sum(F.coalesce(F.col("delta"), F.lit(0))).over(w).cast("long").alias("occupancy"),
         F.coalesce(F.col("arrivals"), F.lit(0)).cast("long").alias("arrivals_in_hour"))
+
+
+def carrier_dwell_monthly(clean_movements: DataFrame, clean_shipments: DataFrame) -> DataFrame:
+    """Moves, mean and longest dwell per shipping line and arrival month.
+
+    The line of a move is its booking's carrier, upper-cased and trimmed (the
+    smallest such value when revisions disagree), so every move counts once
+    and case or padding variants of a line report together; moves whose
+    booking has no clean shipment row form the NULL group.
+    """
+    carriers = (clean_shipments.groupBy("shipment_id")
+                .agg(F.min(F.nullif(F.upper(F.trim("carrier")), F.lit(""))).alias("carrier")))
+    m = clean_movements.join(carriers, "shipment_id", "left")
+    return (m.groupBy("carrier", F.trunc(F.to_date("arrival_time"), "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("moves"),
+                 F.avg(F.col("dwell_hours").cast("double")).alias("mean_dwell_hours"),
+                 F.max("dwell_hours").alias("max_dwell_hours")))
+
+
+def truck_gate_turns(clean_movements: DataFrame) -> DataFrame:
+    """Truck visits (moves with no quay crane) per terminal, gate and hour of arrival,
+    with their mean dwell, for gate staffing."""
+    return (clean_movements.where(F.col("crane_id").isNull())
+            .groupBy("terminal_id", "gate_id", F.hour("arrival_time").cast("int").alias("hour_of_day"))
+            .agg(F.count(F.lit(1)).alias("visits"),
+                 F.avg(F.col("dwell_hours").cast("double")).alias("mean_dwell_hours")))

@@ -442,3 +442,12 @@ def weight_anomaly_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
 def terminal_load_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     daily = throughput.throughput_rolling_7day(_cm(spark, source_dir))
     return models.terminal_load_forecast(daily, AS_OF)
+
+
+def carrier_dwell_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    L = layers(spark, source_dir)
+    return throughput.carrier_dwell_monthly(L.clean_movements(), L.clean_shipments())
+
+
+def truck_gate_turns(spark: SparkSession, source_dir: str) -> DataFrame:
+    return throughput.truck_gate_turns(_cm(spark, source_dir))

@@ -567,3 +567,14 @@ SELECT terminal_id, CAST(arrival_time AS DATE) AS event_date, count(*) AS contai
 FROM cm GROUP BY 1, 2"""
 
 BUILD_STAR_SCHEMA = CLEAN + "SELECT * FROM fact"
+
+CARRIER_DWELL_MONTHLY = CLEAN + """,
+lines_of AS (SELECT shipment_id, min(nullif(upper(trim(carrier)), '')) AS carrier FROM cs GROUP BY 1)
+SELECT l.carrier, CAST(date_trunc('month', m.arrival_time) AS DATE) AS month, count(*) AS moves,
+       avg(CAST(m.dwell_hours AS DOUBLE)) AS mean_dwell_hours, max(m.dwell_hours) AS max_dwell_hours
+FROM cm m LEFT JOIN lines_of l ON m.shipment_id = l.shipment_id GROUP BY 1, 2"""
+
+TRUCK_GATE_TURNS = CLEAN + """
+SELECT terminal_id, gate_id, CAST(hour(arrival_time) AS INTEGER) AS hour_of_day, count(*) AS visits,
+       avg(CAST(dwell_hours AS DOUBLE)) AS mean_dwell_hours
+FROM cm WHERE crane_id IS NULL GROUP BY 1, 2, 3"""
