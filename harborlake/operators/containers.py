@@ -17,21 +17,43 @@ from harborlake.schemas import MOVEMENT_TYPED
 PLACEHOLDER_BOOKING = "BKG000000000"
 
 
+# Visit order within a box; the columns after shipment_id only make the order
+# of otherwise equal visits stable.
+VISIT_ORDER = ("arrival_time", "departure_time", "terminal_id", "shipment_id", "status",
+               "gate_id", "crane_id", "weight_kg", "dwell_hours")
+
+
 def container_visit_history(clean_movements: DataFrame) -> DataFrame:
     """Each distinct clean movement numbered per container in time order, with the
-    previous departure and the gap in whole hours (toward zero)."""
-    visits = clean_movements.select(*MOVEMENT_TYPED.fieldNames()).distinct()
-    order = [F.col("arrival_time").asc_nulls_first(), F.col("departure_time").asc_nulls_first(),
-             F.col("terminal_id").asc_nulls_first(), F.col("shipment_id").asc_nulls_first(),
-             # The remaining columns only make the order of otherwise equal visits stable.
-             F.col("status").asc_nulls_first(), F.col("gate_id").asc_nulls_first(),
-             F.col("crane_id").asc_nulls_first(), F.col("weight_kg").asc_nulls_first(),
-             F.col("dwell_hours").asc_nulls_first()]
-    w = Window.partitionBy("container_id").orderBy(*order)
-    prev = F.lag("departure_time").over(w)
-    return visits.select(
-        "container_id", F.row_number().over(w).cast("int").alias("visit_no"), "terminal_id",
-        "shipment_id", "arrival_time", "departure_time", prev.alias("prev_departure"),
+    previous departure and the gap in whole hours (toward zero).
+
+    Numbering is split by arrival day so no box's visits must meet in one task:
+    visits are numbered within (box, day); a window per box over the per-day
+    summaries (at most one row per day) gives each day's offset and the last
+    departure of the box's previous day with visits.
+    """
+    visits = (clean_movements.select(*MOVEMENT_TYPED.fieldNames()).distinct()
+              .withColumn("_d", F.to_date("arrival_time")))
+    order = [F.col(c).asc_nulls_first() for c in VISIT_ORDER]
+    in_day = Window.partitionBy("container_id", "_d").orderBy(*order)
+    numbered = (visits.withColumn("_rn", F.row_number().over(in_day))
+                .withColumn("_lag", F.lag("departure_time").over(in_day)))
+    days = numbered.groupBy("container_id", "_d").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max(F.struct(*VISIT_ORDER)).alias("_last"))
+    by_day = Window.partitionBy("container_id").orderBy(F.col("_d").asc_nulls_first())
+    days = days.select(
+        F.col("container_id").alias("_c"), F.col("_d").alias("_day"),
+        F.coalesce(F.sum("_n").over(by_day.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"),
+        F.lag("_last.departure_time").over(by_day).alias("_prev_day_dep"))
+    joined = numbered.join(days, (numbered.container_id == days._c)
+                           & numbered._d.eqNullSafe(days._day))
+    prev = F.when(F.col("_rn") == 1, F.col("_prev_day_dep")).otherwise(F.col("_lag"))
+    return joined.select(
+        "container_id", (F.col("_offset") + F.col("_rn")).cast("int").alias("visit_no"),
+        "terminal_id", "shipment_id", "arrival_time", "departure_time",
+        prev.alias("prev_departure"),
         F.timestamp_diff("HOUR", prev, F.col("arrival_time")).cast("long").alias("gap_hours"),
         "dwell_hours")
 
