@@ -11,7 +11,7 @@ from tests.conftest import data_dir
 # Query name -> reference statement; the name is also the catalog function.
 PAIRS = sorted(
     (name.lower(), getattr(reference_sql, name)) for name in dir(reference_sql)
-    if name.isupper() and hasattr(catalog, name.lower())
+    if name.isupper() and not name.startswith("_") and hasattr(catalog, name.lower())
     and isinstance(getattr(reference_sql, name), str))
 
 
