@@ -18,6 +18,21 @@ from harborlake.sources.tables import read_table
 LINEAGE_COLUMNS = ("file_name", "landed_at")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    A table stored as a few large row groups scans in that many tasks, which
+    leaves cores idle during the CPU-heavy typing.  Only then is the scan
+    redistributed; an input split into more partitions than cores (any
+    table of real size) is returned untouched, so this adds no shuffle at
+    scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 @dataclass
 class FeedLayers:
     spark: SparkSession
@@ -25,7 +40,7 @@ class FeedLayers:
     now: str
 
     def raw(self, feed: S.Feed) -> DataFrame:
-        return read_table(self.spark, self.folder, feed.raw_table)
+        return spread(read_table(self.spark, self.folder, feed.raw_table))
 
     def typed(self, feed: S.Feed, lineage: bool = False) -> DataFrame:
         keep = LINEAGE_COLUMNS if lineage else ()
