@@ -11,6 +11,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from harborlake import schemas as S
@@ -107,3 +108,17 @@ def create_layer_tables(spark: SparkSession, store: Store, replace: bool = False
         rows.append((name, layer, store.path(name), ", ".join(f.name for f in schema.fields), made))
     return spark.createDataFrame(
         rows, "table_name string, layer string, path string, columns string, created boolean")
+
+
+def empty_like(df: DataFrame, extra: T.StructType | None = None) -> DataFrame:
+    """An empty frame with ``df``'s columns, plus ``extra`` columns when given."""
+    out = df.limit(0)
+    for f in (extra.fields if extra else []):
+        out = out.withColumn(f.name, F.lit(None).cast(f.dataType))
+    return out
+
+
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Columns of ``schema`` in its order, each cast to its declared type (missing ones NULL)."""
+    return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None))
+                       .cast(f.dataType).alias(f.name) for f in schema.fields])
