@@ -2,6 +2,6 @@
 
 from harborlake.functions.scalar import (
     NULL_TOKENS, hour_boundaries, in_allow_list, lookback_start, nullify, nullify_columns,
-    parse_number, parse_timestamp, percentage, rounded_ratio, timestamp_literal, whole_hours,
+    parse_number, parse_timestamp, percentage, rounded_ratio, shift, timestamp_literal, whole_hours,
     whole_minutes, first_failure,
 )

@@ -74,6 +74,13 @@ def timestamp_literal(value: str | dt.datetime) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
+def shift(c: Column, unit: str, n: int) -> Column:
+    """``c`` moved by ``n`` units: DAY keeps a date a date; HOUR and MINUTE move a timestamp."""
+    if unit.upper() == "DAY":
+        return F.date_add(c, n)
+    return F.timestamp_add(unit.upper(), F.lit(n), c)
+
+
 def lookback_start(as_of: str | dt.date, days: int = 1) -> Column:
     """Midnight ``days`` days before the as-of date, as a zone-less timestamp."""
     return F.date_sub(F.lit(str(as_of)).cast("date"), days).cast("timestamp_ntz")

@@ -13,6 +13,8 @@ model training cutoff and the occupancy window.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -320,8 +322,9 @@ KPI_SOURCES = ("throughput_daily", "on_time_daily", "clearance_daily")
 def _store_with(spark: SparkSession, source_dir: str, name: str, tables) -> Store:
     """A new store below the shared folder holding the given tables of ``source_dir``."""
     store = Store(new_run_dir(spark, name))
-    for t in tables:
-        jobs.import_table(spark, store, t, read_table(spark, source_dir, t))
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        list(pool.map(lambda t: jobs.import_table(spark, store, t, read_table(spark, source_dir, t)),
+                      tables))
     return store
 
 

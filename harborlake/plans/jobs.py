@@ -24,6 +24,7 @@ from harborlake import schemas as S
 from harborlake.operators import kpis, silver, star
 from harborlake.operators.merge import upsert
 from harborlake.plans.history import RunLog, now_utc
+from harborlake.plans.sources import spread
 from harborlake.session import shared_dir
 from harborlake.sources.landing import parse_feed_files
 from harborlake.sources.tables import LAYER_TABLES, Store
@@ -51,8 +52,9 @@ def _partition(name: str) -> str | None:
 
 
 def read(spark: SparkSession, store: Store, name: str) -> DataFrame:
-    """A store table with its declared column order."""
-    return store.read(spark, name).select(*LAYER_TABLES[name][1].fieldNames())
+    """A store table with its declared column order, spread over the cores when
+    it is stored as fewer files than cores."""
+    return spread(store.read(spark, name).select(*LAYER_TABLES[name][1].fieldNames()))
 
 
 def write(df: DataFrame, store: Store, name: str, mode: str = "overwrite") -> None:
