@@ -483,20 +483,25 @@ def _field(i: int) -> str:
     return f"(CASE WHEN {unq} IN ('NULL', 'null', '') THEN NULL ELSE {unq} END)"
 
 
-def _load(pattern: str, table: str, cols: str) -> str:
+def _load_ctes(prefix: str, pattern: str, table: str, cols: str) -> str:
     names = [c.strip() for c in cols.split(",")]
     fields = ", ".join(f"{_field(i + 1)} AS {c}" for i, c in enumerate(names))
-    return f"""WITH {_LINES},
-mine AS (SELECT * FROM recs WHERE regexp_full_match(file_name, '{pattern}')
+    return f"""
+{prefix}_mine AS (SELECT * FROM recs WHERE regexp_full_match(file_name, '{pattern}')
            AND file_name NOT IN (SELECT file_name FROM {table})),
-bad AS (SELECT DISTINCT file_name FROM mine WHERE len(fs) <> {len(names)})
-SELECT {fields}, file_name, landed_at FROM mine
-WHERE file_name NOT IN (SELECT file_name FROM bad)"""
+{prefix}_bad AS (SELECT DISTINCT file_name FROM {prefix}_mine WHERE len(fs) <> {len(names)}),
+{prefix}_loaded AS (SELECT {fields}, file_name, landed_at FROM {prefix}_mine
+           WHERE file_name NOT IN (SELECT file_name FROM {prefix}_bad))"""
+
+
+_M_LOAD = _load_ctes("m", r"container_movement.*\.csv", "movement_feed", _RAW[0][2])
+_S_LOAD = _load_ctes("s", r"shipment_details.*\.csv", "shipment_feed", _RAW[1][2])
+_C_LOAD = _load_ctes("c", r".*customs_data.*\.csv", "customs_feed", _RAW[2][2])
 
+LOAD_MOVEMENT_FILES = f"WITH {_LINES},{_M_LOAD}\nSELECT * FROM m_loaded"
+LOAD_SHIPMENT_FILES = f"WITH {_LINES},{_S_LOAD}\nSELECT * FROM s_loaded"
+LOAD_CUSTOMS_FILES = f"WITH {_LINES},{_C_LOAD}\nSELECT * FROM c_loaded"
 
-LOAD_MOVEMENT_FILES = _load(r"container_movement.*\.csv", "movement_feed", _RAW[0][2])
-LOAD_SHIPMENT_FILES = _load(r"shipment_details.*\.csv", "shipment_feed", _RAW[1][2])
-LOAD_CUSTOMS_FILES = _load(r".*customs_data.*\.csv", "customs_feed", _RAW[2][2])
 
 LANDING_FILE_INVENTORY = f"""WITH {_LINES},
 files AS (SELECT file_name, min(landed_at) AS landed_at, count(*) AS line_count,
@@ -578,3 +583,50 @@ TRUCK_GATE_TURNS = CLEAN + """
 SELECT terminal_id, gate_id, CAST(hour(arrival_time) AS INTEGER) AS hour_of_day, count(*) AS visits,
        avg(CAST(dwell_hours AS DOUBLE)) AS mean_dwell_hours
 FROM cm WHERE crane_id IS NULL GROUP BY 1, 2, 3"""
+
+
+def _touched(table: str, src: str, keys: list[str]) -> str:
+    match = " AND ".join(f"t.{k} IS NOT DISTINCT FROM s.{k}" for k in keys)
+    return f"""(SELECT count(*) FROM {table} t WHERE EXISTS (SELECT 1 FROM {src} s WHERE {match}))
+  + (SELECT count(*) FROM {src} s WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE {match}))"""
+
+
+# One incremental run: stored raw rows plus the rows the loads append are all
+# typed and split; the KPIs are refreshed from every clean row.
+_CLEAN_ALL = (CLEAN[len("WITH\n"):]
+              .replace("FROM movement_feed", "FROM movement_all")
+              .replace("FROM shipment_feed", "FROM shipment_all")
+              .replace("FROM customs_feed", "FROM customs_all"))
+_ROUTED_COUNTS = {
+    name: f"(SELECT count(*) FROM ({routed.replace(f'FROM {table}', f'FROM {table[:-5]}_all')}) r "
+          f"WHERE route = '{route}')"
+    for name, routed, table, route in (
+        ("clean_movements", ROUTED_MOVEMENTS, "movement_feed", "clean"),
+        ("error_movements", ROUTED_MOVEMENTS, "movement_feed", "error"),
+        ("clean_shipments", ROUTED_SHIPMENTS, "shipment_feed", "clean"),
+        ("error_shipments", ROUTED_SHIPMENTS, "shipment_feed", "error"),
+        ("clean_customs", ROUTED_CUSTOMS, "customs_feed", "clean"),
+        ("error_customs", ROUTED_CUSTOMS, "customs_feed", "error"))}
+_TARGET_ROWS = [
+    ("movement_feed", "(SELECT count(*) FROM m_loaded)"),
+    ("shipment_feed", "(SELECT count(*) FROM s_loaded)"),
+    ("customs_feed", "(SELECT count(*) FROM c_loaded)"),
+    ("typed_movements", "(SELECT count(*) FROM movement_all)"),
+    ("typed_shipments", "(SELECT count(*) FROM shipment_all)"),
+    ("typed_customs", "(SELECT count(*) FROM customs_all)"),
+    *[(k, v) for k, v in _ROUTED_COUNTS.items() if k.startswith("clean")],
+    *[(k, v) for k, v in _ROUTED_COUNTS.items() if k.startswith("error")],
+    ("throughput_daily", _touched("throughput_daily", "src_t", ["terminal_id", "event_date"])),
+    ("on_time_daily", _touched("on_time_daily", "src_o", ["shipment_date"])),
+    ("clearance_daily", _touched("clearance_daily", "src_c", ["clearance_date"])),
+]
+RUN_ONCE = f"""WITH {_LINES},{_M_LOAD},{_S_LOAD},{_C_LOAD},
+movement_all AS (SELECT * FROM movement_feed UNION ALL BY NAME SELECT * FROM m_loaded),
+shipment_all AS (SELECT * FROM shipment_feed UNION ALL BY NAME SELECT * FROM s_loaded),
+customs_all AS (SELECT * FROM customs_feed UNION ALL BY NAME SELECT * FROM c_loaded),
+{_CLEAN_ALL},
+src_t AS ({_THROUGHPUT_SRC}),
+src_o AS ({_ON_TIME_SRC}),
+src_c AS ({_CLEARANCE_SRC})
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS target, CAST({q} AS BIGINT) AS rows_written" for t, q in _TARGET_ROWS)
