@@ -54,10 +54,13 @@ def container_co_travel_groups(clean_movements: DataFrame,
                                placeholder: str = PLACEHOLDER_BOOKING) -> DataFrame:
     """Connected components of boxes linked through shared bookings.
 
-    Minimum-label propagation on the box-booking graph: a booking takes the
-    smallest label of its boxes, a box the smallest label of its bookings,
-    until no label changes.  The label is the smallest container_id of the
-    component.
+    Minimum-label propagation on the box-booking graph with pointer jumping:
+    each round a booking takes the smallest label of its boxes, a box the
+    smallest label of its bookings, and then the label of its label (labels
+    are box numbers, so this is one more join).  Labels only fall and stay
+    inside their component; jumping makes long chains converge in a number of
+    rounds that grows with the logarithm of their length rather than the
+    length.  The final label is the smallest container_id of the component.
     """
     edges = _cut(clean_movements.where(F.col("shipment_id") != placeholder)
                  .select("container_id", "shipment_id").distinct())
@@ -68,16 +71,19 @@ def container_co_travel_groups(clean_movements: DataFrame,
                        .groupBy("shipment_id").agg(F.min("label").alias("b_label")))
         per_box = (edges.join(per_booking, "shipment_id")
                    .groupBy("container_id").agg(F.min("b_label").alias("n_label")))
-        new = (labels.join(per_box, "container_id", "left")
-               .select("container_id",
-                       F.least(F.col("label"), F.coalesce(F.col("n_label"), F.col("label")))
-                       .alias("label"),
-                       (F.col("n_label") < F.col("label")).alias("_moved")))
-        new = _cut(new)
-        if new.where(F.col("_moved")).isEmpty():
-            labels = new.drop("_moved")
+        step = (labels.join(per_box, "container_id", "left")
+                .select("container_id", F.col("label").alias("old"),
+                        F.least(F.col("label"), F.coalesce(F.col("n_label"), F.col("label")))
+                        .alias("label")))
+        hop = step.select(F.col("container_id").alias("_via"), F.col("label").alias("_via_label"))
+        jumped = (step.join(hop, step.label == hop._via, "left")
+                  .select("container_id", "old",
+                          F.least(F.col("label"), F.coalesce(F.col("_via_label"), F.col("label")))
+                          .alias("label")))
+        jumped = _cut(jumped)
+        labels = jumped.select("container_id", "label")
+        if jumped.where(F.col("label") < F.col("old")).isEmpty():
             break
-        labels = new.drop("_moved")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select("container_id", F.col("label").alias("group_id"),
                                               "group_size")

@@ -160,3 +160,15 @@ def test_open_scores_are_whole(spark):
     assert weights.where(F.col("weight_kg").isNull() & ~F.col("is_anomaly")).count() == 0
     forecast = catalog.terminal_load_forecast(spark, folder)
     assert forecast.groupBy("terminal_id").count().where("count != 7").count() == 0
+
+
+def test_co_travel_groups_long_chain(spark):
+    # Made-up chain: box i and box i+1 share booking i, so the component is one
+    # path of 40 boxes whose smallest number sits at the far end.
+    boxes = [f"X{i:03d}" for i in range(40, 0, -1)]
+    rows = [(b, f"L{i}") for i, b in enumerate(boxes[:-1])] + \
+           [(b, f"L{i - 1}") for i, b in enumerate(boxes) if i > 0]
+    df = spark.createDataFrame(rows, "container_id string, shipment_id string")
+    got = {r.container_id: (r.group_id, r.group_size)
+           for r in graph.container_co_travel_groups(df).collect()}
+    assert got == {b: ("X001", 40) for b in boxes}
