@@ -55,19 +55,46 @@ def _row_hash(cols: Sequence[str], salt: str) -> F.Column:
 
 
 def resent_file_detection(raw_feeds: Sequence[tuple[str, DataFrame, Sequence[str]]]) -> DataFrame:
-    """Files whose multiset of rows equals that of an earlier landed file of the same feed."""
+    """Files whose multiset of rows equals that of an earlier landed file of the same feed.
+
+    Each file gets an order-free fingerprint (row count and two independent
+    64-bit hash sums over its rows, NULL flags included) in one aggregate;
+    files with equal fingerprints are candidate twins of the earliest such
+    file.  Candidates are then confirmed exactly: the per-row copy counts of
+    the file and its original must agree on every distinct row, which only
+    touches the rows of candidate files.
+    """
     out = None
     for feed, df, cols in raw_feeds:
+        cols = list(cols)
         prints = df.groupBy("file_name").agg(
             F.min("landed_at").alias("landed_at"),
             F.count(F.lit(1)).alias("row_count"),
             F.sum(_row_hash(cols, "a")).alias("h1"),
             F.sum(_row_hash(cols, "b")).alias("h2"))
         w = Window.partitionBy("row_count", "h1", "h2").orderBy("landed_at", "file_name")
-        part = (prints.withColumn("original_file", F.first("file_name").over(w))
-                .withColumn("_n", F.row_number().over(w))
-                .where(F.col("_n") > 1)
-                .select(F.lit(feed).alias("feed"), "file_name", "original_file", "row_count"))
+        pairs = (prints.withColumn("original_file", F.first("file_name").over(w))
+                 .withColumn("_n", F.row_number().over(w))
+                 .where(F.col("_n") > 1)
+                 .select("file_name", "original_file", "row_count"))
+        involved = (pairs.select("file_name")
+                    .unionByName(pairs.select(F.col("original_file").alias("file_name"))).distinct())
+        copies = (df.join(involved, "file_name", "left_semi")
+                  .groupBy("file_name", *cols).agg(F.count(F.lit(1)).alias("_k")))
+        mine = pairs.join(copies, "file_name")
+        theirs = copies.withColumnRenamed("file_name", "original_file") \
+            .withColumnRenamed("_k", "_k_original")
+        # Equal totals: every row of the file must match a row of the original
+        # with the same copy count.
+        cond = (mine.original_file == theirs.original_file)
+        for c in cols:
+            cond = cond & mine[c].eqNullSafe(theirs[c])
+        checked = (mine.join(theirs, cond, "left")
+                   .groupBy(mine.file_name, mine.original_file, mine.row_count)
+                   .agg(F.bool_and(F.coalesce(F.col("_k") == F.col("_k_original"), F.lit(False)))
+                        .alias("_same"))
+                   .where(F.col("_same")))
+        part = checked.select(F.lit(feed).alias("feed"), "file_name", "original_file", "row_count")
         out = part if out is None else out.unionByName(part)
     return out
 

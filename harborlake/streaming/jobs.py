@@ -105,8 +105,11 @@ def start_clearance_alerts(clean_customs: DataFrame, clean_movements: DataFrame,
     sink = _per_batch_writer(out_folder)
 
     def alerts(batch: DataFrame, batch_id: int) -> None:
-        lag = kpis.customs_clearance_lag(batch.drop(*LINEAGE, "route", "error_reason",
-                                                    "error_logged_time"), clean_movements)
+        decisions = batch.drop(*LINEAGE, "route", "error_reason", "error_logged_time")
+        # Only the arrivals of boxes decided in this batch take part in the as-of join.
+        boxes = decisions.select("container_id").distinct()
+        arrivals = clean_movements.join(boxes, "container_id", "left_semi")
+        lag = kpis.customs_clearance_lag(decisions, arrivals)
         sink(lag.where(F.col("delayed")).select(*ALERT_COLUMNS), batch_id)
 
     writer = (clean_customs.writeStream.foreachBatch(alerts)
