@@ -128,10 +128,6 @@ def customs_clearance_metrics(spark: SparkSession, source_dir: str) -> DataFrame
     return kpis.clearance_metrics(customs_clearance_lag(spark, source_dir), AS_OF)
 
 
-def stored_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return read_table(spark, source_dir, name)
-
-
 
 
 # Throughput analytics ----------------------------------------------------------

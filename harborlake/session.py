@@ -55,7 +55,8 @@ def shared_dir(spark: SparkSession) -> str:
             current = tempfile.mkdtemp(prefix="harborlake-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir()
-    # The context appends a per-application folder; its parent is the shared one.
+    # The context keeps its checkpoints in a per-application folder below the
+    # configured one; job folders go there too.
     return current.rstrip("/")
 
 
