@@ -1,10 +1,11 @@
 """Jobs that write to a store: file loads, typing, splitting, KPI refreshes,
 backfill, the star schema and the whole incremental run.
 
-Exactly-once across reruns comes from file lineage: every raw, typed and
-routed row carries the name of the landed file it came from, and each step
-only takes files its output does not name yet.  Loads append whole files, so
-a rerun after a stop repeats no row and loses none.  Clean and error rows of a
+Exactly-once across reruns: a load takes only landed files the raw table
+does not name yet (every row carries its landed file's name) and appends
+whole files; typing and splitting are Structured Streaming steps run to the
+end of their input, whose checkpoints remember which files they took, so
+each run reads only new files.  Clean and error rows of a
 split are one dataset partitioned by route and commit in one write.  KPI
 tables are partitioned by date and refreshed by dynamic partition overwrite of
 the lookback days only, with the merged rows checkpointed first so the write
@@ -110,29 +111,70 @@ def load_new_files(spark: SparkSession, store: Store, lines: DataFrame,
     return load_files(lines, feed, loaded, store.path(feed.raw_table))
 
 
+# A file source skips files older than this relative to the newest one; raw
+# tables keep files for years, so the limit is set far out.
+MAX_FILE_AGE = "36500d"
+
+
+def _observed(query, name: str) -> dict:
+    """Sum the metrics a streaming query observed under ``name`` over this run."""
+    totals: dict = {}
+    for progress in query.recentProgress:
+        metrics = getattr(progress, "observedMetrics", None)
+        if metrics is None and isinstance(progress, dict):
+            metrics = progress.get("observedMetrics")
+        row = (metrics or {}).get(name)
+        if row is None:
+            continue
+        values = row.asDict() if hasattr(row, "asDict") else dict(row)
+        for k, v in values.items():
+            totals[k] = totals.get(k, 0) + int(v or 0)
+    return totals
+
+
+def _increment(spark: SparkSession, store: Store, source: str, target: str, step: str,
+               transform, metrics: Sequence, partition: str | None = None) -> dict:
+    """Run one incremental step: read the files of ``source`` this step has not
+    taken yet, transform them and append to ``target``, exactly once.
+
+    The step is a Structured Streaming query run to the end of its input
+    (``availableNow``): its checkpoint remembers which source files were
+    taken, and the file sink's metadata log makes each batch's output appear
+    whole or not at all, so a rerun after a stop repeats no row and loses
+    none, and each run reads only new files, however large the source grows.
+    """
+    if not store.exists(spark, source):
+        return {}
+    stream = (spark.readStream.schema(LAYER_TABLES[source][1])
+              .option("maxFileAge", MAX_FILE_AGE).parquet(store.path(source)))
+    out = transform(stream).observe(step, *metrics)
+    writer = (out.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", store.checkpoint(step)))
+    if partition:
+        writer = writer.partitionBy(partition)
+    query = writer.trigger(availableNow=True).start(store.path(target))
+    query.awaitTermination()
+    return _observed(query, step)
+
+
 def type_new_rows(spark: SparkSession, store: Store, feed: S.Feed) -> int:
-    """Type the raw rows of files the typed table does not name yet, and append them."""
+    """Type the raw rows of files the typing step has not taken yet, and append them."""
     typed_name = f"typed_{feed.name}"
-    raw = read(spark, store, feed.raw_table)
-    done = read(spark, store, typed_name).select("file_name").distinct()
-    fresh = raw.join(done, "file_name", "left_anti")
-    typed, obs = _counted(silver.TYPERS[feed.name](fresh, LINEAGE), typed_name)
-    write(typed, store, typed_name, mode="append")
-    return int(obs.get.get("rows", 0))
+    got = _increment(spark, store, feed.raw_table, typed_name, f"type_{feed.name}",
+                     lambda raw: silver.TYPERS[feed.name](raw, LINEAGE),
+                     [F.count(F.lit(1)).alias("rows")])
+    return int(got.get("rows", 0))
 
 
 def split_new_rows(spark: SparkSession, store: Store, feed: S.Feed, now: str) -> tuple[int, int]:
-    """Route typed rows of files not yet split; clean and error rows commit in one write."""
-    routed_name = f"routed_{feed.name}"
-    typed = read(spark, store, f"typed_{feed.name}")
-    done = read(spark, store, routed_name).select("file_name").distinct()
-    fresh = typed.join(done, "file_name", "left_anti")
-    routed = silver.SPLITTERS[feed.name](fresh, now, LINEAGE)
-    routed, obs = _counted(routed, routed_name,
-                           F.count_if(F.col("route") == "clean").alias("clean"))
-    write(routed, store, routed_name, mode="append")
-    total = int(obs.get.get("rows", 0))
-    clean = int(obs.get.get("clean", 0))
+    """Route typed rows not yet split; clean and error rows commit in one write."""
+    got = _increment(spark, store, f"typed_{feed.name}", f"routed_{feed.name}",
+                     f"split_{feed.name}",
+                     lambda typed: silver.SPLITTERS[feed.name](typed, now, LINEAGE),
+                     [F.count(F.lit(1)).alias("rows"),
+                      F.count_if(F.col("route") == "clean").alias("clean")],
+                     partition="route")
+    total, clean = int(got.get("rows", 0)), int(got.get("clean", 0))
     return clean, total - clean
 
 

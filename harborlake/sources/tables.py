@@ -85,6 +85,10 @@ class Store:
     def exists(self, spark: SparkSession, name: str) -> bool:
         return exists(spark, self.path(name))
 
+    def checkpoint(self, step: str) -> str:
+        """Checkpoint folder of one incremental step (its progress and offsets)."""
+        return f"{self.root.rstrip('/')}/_checkpoints/{step}"
+
 
 def create_layer_tables(spark: SparkSession, store: Store, replace: bool = False,
                         names: list[str] | None = None) -> DataFrame:
