@@ -29,6 +29,7 @@ from harborlake.plans.sources import spread
 from harborlake.session import shared_dir
 from harborlake.sources.landing import parse_feed_files
 from harborlake.sources.tables import LAYER_TABLES, Store
+from harborlake.sources.tables import exists as store_exists
 
 LINEAGE = ("file_name", "landed_at")
 
@@ -104,11 +105,57 @@ def load_files(lines: DataFrame, feed: S.Feed, loaded_names: DataFrame,
     return int(obs.get.get("rows", 0)), rejected
 
 
+LOADED_FILES_SCHEMA = "file_name string, landed_at timestamp_ntz, row_count bigint, batch_id bigint"
+
+
+def index_loaded_files(spark: SparkSession, store: Store, feed: S.Feed) -> None:
+    """Bring the feed's index of loaded file names up to date with its raw table.
+
+    A checkpointed ``availableNow`` stream reads only raw files it has not
+    indexed and appends one row per file name; each micro-batch overwrites
+    its own ``batch_id`` partition, so a replayed batch writes the same rows.
+    """
+    if not store.exists(spark, feed.raw_table):
+        return
+    target = store.path(f"loaded_{feed.name}")
+
+    def index(batch: DataFrame, batch_id: int) -> None:
+        (batch.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"),
+                                        F.count(F.lit(1)).alias("row_count"))
+         .withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(target))
+
+    stream = (spark.readStream.schema(LAYER_TABLES[feed.raw_table][1])
+              .option("maxFileAge", MAX_FILE_AGE).parquet(store.path(feed.raw_table))
+              .select("file_name", "landed_at"))
+    query = (stream.writeStream.foreachBatch(index)
+             .option("checkpointLocation", store.checkpoint(f"index_{feed.name}"))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def loaded_file_names(spark: SparkSession, store: Store, feed: S.Feed) -> DataFrame:
+    """Names of the files the feed's raw table holds, from the index (one row per file)."""
+    path = store.path(f"loaded_{feed.name}")
+    if not store_exists(spark, path):
+        return spark.createDataFrame([], "file_name string")
+    return spark.read.schema(LOADED_FILES_SCHEMA).parquet(path).select("file_name")
+
+
 def load_new_files(spark: SparkSession, store: Store, lines: DataFrame,
                    feed: S.Feed) -> tuple[int, list[str]]:
-    """Load the feed's new landed files into the store's raw table."""
-    loaded = read(spark, store, feed.raw_table).select("file_name")
-    return load_files(lines, feed, loaded, store.path(feed.raw_table))
+    """Load the feed's new landed files into the store's raw table.
+
+    The index of loaded names is caught up first (it reads only raw files it
+    has not seen), so the skip test costs one row per file rather than a scan
+    of the raw table, and a stop between an append and its indexing is
+    repaired before anything loads again.
+    """
+    index_loaded_files(spark, store, feed)
+    result = load_files(lines, feed, loaded_file_names(spark, store, feed),
+                        store.path(feed.raw_table))
+    index_loaded_files(spark, store, feed)
+    return result
 
 
 # A file source skips files older than this relative to the newest one; raw
