@@ -144,3 +144,24 @@ def clearance_metrics(clearance_lag: DataFrame, as_of: str | None,
         "clearance_date", "total_containers",
         rounded_ratio(F.col("_hsum"), F.col("_hcnt"), 2, 18).alias("avg_clearance_hours"),
         "delayed_containers")
+
+
+def on_time_source(clean_shipments: DataFrame, clean_movements: DataFrame, as_of: str,
+                   lookback_days: int = 1) -> DataFrame:
+    """The on-time KPI rows of the lookback, joining only bookings whose first
+    arrival falls in it (the first arrival itself needs all earlier arrivals)."""
+    first = actual_arrivals(clean_movements).where(
+        F.col("actual_eta") >= lookback_start(as_of, lookback_days))
+    delay = (clean_shipments.select("shipment_id", "carrier", F.col("eta").alias("planned_eta"))
+             .join(first, "shipment_id", "inner"))
+    return on_time_performance(delay, as_of, lookback_days)
+
+
+def clearance_source(clean_customs: DataFrame, clean_movements: DataFrame, as_of: str,
+                     lookback_days: int = 1) -> DataFrame:
+    """The clearance KPI rows of the lookback: only decisions in the lookback
+    take part in the as-of join, against the arrivals of their boxes only."""
+    recent = clean_customs.where(F.col("clearance_time") >= lookback_start(as_of, lookback_days))
+    boxes = recent.select("container_id").distinct()
+    arrivals = clean_movements.join(boxes, "container_id", "left_semi")
+    return clearance_metrics(customs_clearance_lag(recent, arrivals), as_of, lookback_days)

@@ -116,7 +116,8 @@ def shipment_arrival_delay(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def shipment_on_time_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.on_time_performance(shipment_arrival_delay(spark, source_dir), AS_OF)
+    L = layers(spark, source_dir)
+    return kpis.on_time_source(L.clean_shipments(), L.clean_movements(), AS_OF)
 
 
 def customs_clearance_lag(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -125,7 +126,8 @@ def customs_clearance_lag(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customs_clearance_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.clearance_metrics(customs_clearance_lag(spark, source_dir), AS_OF)
+    L = layers(spark, source_dir)
+    return kpis.clearance_source(L.clean_customs(), L.clean_movements(), AS_OF)
 
 
 

@@ -261,12 +261,10 @@ def refresh_kpi(spark: SparkSession, store: Store, name: str, source: DataFrame,
 def kpi_sources(clean_m: DataFrame, clean_s: DataFrame, clean_c: DataFrame,
                 as_of: str) -> dict[str, DataFrame]:
     """Lookback rows of the three KPIs from clean rows of all days."""
-    delay = kpis.shipment_arrival_delay(clean_s, clean_m)
-    lag = kpis.customs_clearance_lag(clean_c, clean_m)
     return {
         "throughput_daily": kpis.daily_throughput(clean_m, as_of),
-        "on_time_daily": kpis.on_time_performance(delay, as_of),
-        "clearance_daily": kpis.clearance_metrics(lag, as_of),
+        "on_time_daily": kpis.on_time_source(clean_s, clean_m, as_of),
+        "clearance_daily": kpis.clearance_source(clean_c, clean_m, as_of),
     }
 
 
