@@ -32,8 +32,14 @@ def container_visit_history(clean_movements: DataFrame) -> DataFrame:
     summaries (at most one row per day) gives each day's offset and the last
     departure of the box's previous day with visits.
     """
-    visits = (clean_movements.select(*MOVEMENT_TYPED.fieldNames()).distinct()
-              .withColumn("_d", F.to_date("arrival_time")))
+    # A missing arrival day becomes the earliest date, which also sorts first,
+    # so the day is a plain join key and the rows keep their partitioning.
+    # One hash exchange on (box, day) serves the de-duplication, the numbering
+    # window and the per-day summary alike.
+    visits = (clean_movements.select(*MOVEMENT_TYPED.fieldNames())
+              .withColumn("_d", F.coalesce(F.to_date("arrival_time"),
+                                           F.lit("0001-01-01").cast("date")))
+              .repartition("container_id", "_d").dropDuplicates())
     order = [F.col(c).asc_nulls_first() for c in VISIT_ORDER]
     in_day = Window.partitionBy("container_id", "_d").orderBy(*order)
     numbered = (visits.withColumn("_rn", F.row_number().over(in_day))
@@ -41,14 +47,13 @@ def container_visit_history(clean_movements: DataFrame) -> DataFrame:
     days = numbered.groupBy("container_id", "_d").agg(
         F.count(F.lit(1)).alias("_n"),
         F.max(F.struct(*VISIT_ORDER)).alias("_last"))
-    by_day = Window.partitionBy("container_id").orderBy(F.col("_d").asc_nulls_first())
+    by_day = Window.partitionBy("container_id").orderBy("_d")
     days = days.select(
-        F.col("container_id").alias("_c"), F.col("_d").alias("_day"),
+        "container_id", "_d",
         F.coalesce(F.sum("_n").over(by_day.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"),
         F.lag("_last.departure_time").over(by_day).alias("_prev_day_dep"))
-    joined = numbered.join(days, (numbered.container_id == days._c)
-                           & numbered._d.eqNullSafe(days._day))
+    joined = numbered.join(days, ["container_id", "_d"])
     prev = F.when(F.col("_rn") == 1, F.col("_prev_day_dep")).otherwise(F.col("_lag"))
     return joined.select(
         "container_id", (F.col("_offset") + F.col("_rn")).cast("int").alias("visit_no"),
