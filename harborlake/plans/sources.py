@@ -27,10 +27,13 @@ def spread(df: DataFrame) -> DataFrame:
     table of real size) is returned untouched, so this adds no shuffle at
     scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the scan as planned.
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 @dataclass
