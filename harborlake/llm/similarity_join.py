@@ -3,8 +3,8 @@
 Every distinct word sequence is a node holding 64 min-hashes of its shingles.
 A run starts with all nodes in one bucket and splits it: the bucket draws a few
 of the 64 places at random and nodes agreeing in a drawn place share a child
-bucket.  Small buckets are compared by brute force; large ones link their
-members to a pivot, let go of those nearly equal to it, and split again.  Runs
+bucket.  Small buckets are compared by brute force; large ones link similar
+members to their centre, let go of those close to it, and split again.  Runs
 repeat until a pair at the threshold is met with the target probability.
 
 The links found so far only gather candidates: they are looser than the
@@ -31,7 +31,8 @@ PLACES = 64
 # Two min-hash signatures agree in a share of places that scatters by about 0.05
 # around the similarity, so candidates are linked this far below the threshold.
 SLACK = 0.2
-SMALL_BUCKET = 128
+SMALL_BUCKET = 512
+CENTRE_DRAW = 64
 BLOCK_TEXTS = 1024
 BLOCK_WORDS = 1 << 20
 _U = np.uint64
@@ -108,20 +109,37 @@ def _first_split(runs: int, threshold: float):
     return run
 
 
+def _centres(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per bucket the commonest value of every place among the drawn members.
+
+    Edited copies of one text agree with this centre more than with each other.
+    """
+    for batch in batches:
+        out = []
+        for members in batch.column("drawn"):
+            places = np.sort(_matrix(members.values, np.uint32, PLACES), axis=0)
+            same = np.zeros(places.shape, np.int32)
+            for k in range(1, len(places)):
+                same[k] = np.where(places[k] == places[k - 1], same[k - 1] + 1, 0)
+            out.append(places[same.argmax(axis=0), np.arange(PLACES)])
+        if out:
+            yield pa.record_batch([batch.column("path"), _fixed(np.stack(out))], names=["path", "centre"])
+
+
 def _next_split(threshold: float, loose: float):
-    """Links to the bucket's pivot (near set, path null) and children of those that stay."""
+    """Links to the bucket's centre (near set, path null) and children of those that stay."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places = _matrix(batch.column("places"), np.uint32, PLACES)
-            pivots = _matrix(batch.column("pivot_places"), np.uint32, PLACES)
-            agree = (places == pivots).mean(axis=1) if len(places) else np.zeros(0)
-            near = pa.array(np.flatnonzero(agree >= loose))
-            yield pa.record_batch([pa.nulls(len(near), pa.int64()), batch.column("node").take(near),
-                                   batch.column("pivot").take(near)], names=["path", "node", "near"])
-            # Whatever is similar to a node this close to the pivot was linked to the pivot too.
-            stay = np.flatnonzero(agree < loose + 0.8 * (1 - loose))
-            paths = batch.column("path").to_numpy().view(np.uint64)[stay]
-            rows, children = _split(paths, places[stay], threshold)
+            agree = (places == _matrix(batch.column("centre"), np.uint32, PLACES)).mean(axis=1)
+            paths = batch.column("path").to_numpy().view(np.uint64)
+            near = np.flatnonzero(agree >= loose)
+            yield pa.record_batch([pa.nulls(len(near), pa.int64()), batch.column("node").take(pa.array(near)),
+                                   _fixed(paths[near, None])], names=["path", "node", "near"])
+            # Distances add up: whatever is similar to a text this close to the centre was
+            # linked to the centre too, so the text can go.
+            stay = np.flatnonzero(agree < threshold)
+            rows, children = _split(paths[stay], places[stay], threshold)
             nodes = batch.column("node").take(pa.array(stay[rows]))
             yield pa.record_batch([pa.array(children.view(np.int64)), nodes,
                                    pa.nulls(len(nodes), pa.binary())], names=["path", "node", "near"])
@@ -186,24 +204,26 @@ def _gathered(nodes: DataFrame, threshold: float, recall: float) -> DataFrame:
     loose = threshold - SLACK
     nodes_only = nodes.select("node", "places")
     level = nodes_only.mapInArrow(_first_split(runs_needed(recall), threshold), "path long, node binary")
-    links = None
+    links = small = None
     while True:
         level = stored(level, "buckets")
-        sizes = level.groupBy("path").agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("pivot")) \
-            .where("size > 1")
+        sizes = level.groupBy("path").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
         shared = stored(level.join(sizes, "path").join(nodes_only, "node"), "shared")
-        small = (shared.where(F.col("size") <= SMALL_BUCKET)
-                 .groupBy("path").agg(F.collect_list(F.struct("node", "places")).alias("members"))
-                 .select("members").mapInArrow(_brute_force(loose), "a binary, b binary"))
-        links = small if links is None else links.union(small)
+        few = shared.where(F.col("size") <= SMALL_BUCKET)
+        small = few if small is None else small.union(few)
         large = shared.where(F.col("size") > SMALL_BUCKET)
         if large.isEmpty():
-            return links
-        pivots = large.where(F.col("node") == F.col("pivot")) \
-            .select("path", F.col("places").alias("pivot_places"))
-        step = stored(large.join(pivots, "path")
+            compared = (small.groupBy("path").agg(F.collect_list(F.struct("node", "places")).alias("members"))
+                        .select("members").mapInArrow(_brute_force(loose), "a binary, b binary"))
+            return compared if links is None else compared.union(links)
+        # About CENTRE_DRAW members, drawn by hash, are enough to find a bucket's centre.
+        drawn = F.pmod(F.xxhash64("node", "path"), F.col("size")) < CENTRE_DRAW
+        centres = (large.where(drawn).groupBy("path").agg(F.collect_list("places").alias("drawn"))
+                   .mapInArrow(_centres, "path long, centre binary"))
+        step = stored(large.join(centres, "path").select("path", "node", "places", "centre")
                       .mapInArrow(_next_split(threshold, loose), "path long, node binary, near binary"), "splits")
-        links = links.union(step.where("near is not null and near != node").select("near", "node"))
+        central = step.where("near is not null").select("near", "node")
+        links = central if links is None else links.union(central)
         level = step.where("near is null").select("path", "node")
 
 
