@@ -25,7 +25,7 @@ from harborlake.llm.words import _LOWER, byte_chunks, mix, span_hashes, word_spa
 CLASSES = 32
 BUCKETS = 1 << 12
 FEATURES = 5
-BATCH = 4096
+BATCH = 16384
 RATE = 0.5
 # Words looked up inside the tasks; the counts of all others are joined.
 COMMON_WORDS = 1 << 18
@@ -65,15 +65,15 @@ def _features(hashes: np.ndarray, classes: np.ndarray, ranges: np.ndarray) -> np
     w1, w2 = back(hashes, 1, END), back(hashes, 2, END)
     c1, c2, c3 = (back(classes, k, CLASSES - 1) for k in (1, 2, 3))
     contexts = (w1, w2, mix(w1) + w2, c1 * _U(CLASSES * CLASSES) + c2 * _U(CLASSES) + c3, np.zeros_like(w1))
-    return np.stack([(mix(x + _U(k)) % _U(BUCKETS)).astype(np.int64) + k * BUCKETS
-                     for k, x in enumerate(contexts)], axis=1)
+    return np.stack([(mix(x + _U(k)) & _U(BUCKETS - 1)).astype(np.int32) + np.int32(k * BUCKETS)
+                     for k, x in enumerate(contexts)])
 
 
 def _log_odds(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Log probability of every class for each row of features."""
-    z = weights[rows[:, 0]]
+    """Log probability of every class for each column of features."""
+    z = weights.take(rows[0], axis=0)
     for k in range(1, FEATURES):
-        z += weights[rows[:, k]]
+        z += weights.take(rows[k], axis=0)
     z -= z.max(axis=1, keepdims=True)
     return z - np.log(np.exp(z).sum(axis=1, keepdims=True))
 
@@ -83,25 +83,24 @@ def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     weights = np.zeros((FEATURES * BUCKETS, CLASSES), np.float32)
     squares = np.full(len(weights), 1e-3, np.float32)
     met = np.zeros(len(weights), np.float32)
+    columns = np.arange(CLASSES)
     for batch in batches:
         for _, hashes, classes, ranges in _tokens(batch.column("text")):
             rows = _features(hashes, classes, ranges)
             # Strided batches mix the texts of the chunk.
-            steps = math.ceil(len(rows) / BATCH)
+            steps = math.ceil(len(classes) / BATCH)
             for k in range(steps):
-                x, y = rows[k::steps], classes[k::steps]
+                x, y = rows[:, k::steps], classes[k::steps]
                 slope = -np.exp(_log_odds(weights, x))
                 slope[np.arange(len(y)), y] += 1
                 for f in range(FEATURES):
-                    order = np.argsort(x[:, f], kind="stable")
-                    where = x[order, f]
-                    first = np.flatnonzero(np.concatenate([[True], where[1:] != where[:-1]]))
-                    where = where[first]
-                    count = np.diff(np.append(first, len(order))).astype(np.float32)
-                    total = np.add.reduceat(slope[order], first, axis=0)
-                    squares[where] += (total * total).sum(axis=1)
-                    weights[where] += RATE * total / np.sqrt(squares[where])[:, None]
-                    met[where] += count
+                    part = slice(f * BUCKETS, (f + 1) * BUCKETS)
+                    bucket = x[f].astype(np.int64) - part.start
+                    total = np.bincount((bucket[:, None] * CLASSES + columns).ravel(), slope.ravel(),
+                                        BUCKETS * CLASSES).reshape(BUCKETS, CLASSES).astype(np.float32)
+                    squares[part] += np.einsum("ij,ij->i", total, total)
+                    weights[part] += total * (RATE / np.sqrt(squares[part]))[:, None]
+                    met[part] += np.bincount(bucket, minlength=BUCKETS)
     if met.any():
         parts = np.array_split(np.arange(len(weights)), 64)
         yield pa.record_batch([
@@ -151,7 +150,7 @@ def _score(model):
                 token = np.zeros(len(hashes))
                 for low in range(0, len(hashes), BATCH):
                     part = slice(low, low + BATCH)
-                    odds = _log_odds(weights, features[part])
+                    odds = _log_odds(weights, features[:, part])
                     token[part] = odds[np.arange(len(odds)), classes[part]]
                 token = token / math.log(10) - log_sizes[classes]
                 at = np.minimum(np.searchsorted(common, hashes), max(len(common) - 1, 0))
