@@ -78,35 +78,45 @@ def _log_odds(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return z - np.log(np.exp(z).sum(axis=1, keepdims=True))
 
 
-def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Weights and feature counts after one pass over the task's texts, in slices."""
+def _start(log_sizes: np.ndarray) -> np.ndarray:
+    """Weights before training: every class as likely as it is frequent, whatever the context."""
     weights = np.zeros((FEATURES * BUCKETS, CLASSES), np.float32)
-    squares = np.full(len(weights), 1e-3, np.float32)
-    met = np.zeros(len(weights), np.float32)
-    columns = np.arange(CLASSES)
-    for batch in batches:
-        for _, hashes, classes, ranges in _tokens(batch.column("text")):
-            rows = _features(hashes, classes, ranges)
-            # Strided batches mix the texts of the chunk.
-            steps = math.ceil(len(classes) / BATCH)
-            for k in range(steps):
-                x, y = rows[:, k::steps], classes[k::steps]
-                slope = -np.exp(_log_odds(weights, x))
-                slope[np.arange(len(y)), y] += 1
-                for f in range(FEATURES):
-                    part = slice(f * BUCKETS, (f + 1) * BUCKETS)
-                    bucket = x[f].astype(np.int64) - part.start
-                    total = np.bincount((bucket[:, None] * CLASSES + columns).ravel(), slope.ravel(),
-                                        BUCKETS * CLASSES).reshape(BUCKETS, CLASSES).astype(np.float32)
-                    squares[part] += np.einsum("ij,ij->i", total, total)
-                    weights[part] += total * (RATE / np.sqrt(squares[part]))[:, None]
-                    met[part] += np.bincount(bucket, minlength=BUCKETS)
-    if met.any():
-        parts = np.array_split(np.arange(len(weights)), 64)
-        yield pa.record_batch([
-            pa.array(np.arange(len(parts), dtype=np.int32)),
-            pa.array([(weights[p] * met[p, None]).tobytes() for p in parts], pa.binary()),
-            pa.array([met[p].tobytes() for p in parts], pa.binary())], names=["part", "weights", "met"])
+    one = np.zeros(1, np.uint64)
+    weights[_features(one, one, np.array([0, 1]))[-1]] = log_sizes * math.log(10)
+    return weights
+
+
+def _train(start: np.ndarray):
+    """Weights and feature counts after one pass over a task's texts, in slices."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = start.copy()
+        squares = np.full(len(weights), 1e-3, np.float32)
+        met = np.zeros(len(weights), np.float32)
+        columns = np.arange(CLASSES)
+        for batch in batches:
+            for _, hashes, classes, ranges in _tokens(batch.column("text")):
+                rows = _features(hashes, classes, ranges)
+                # Strided batches mix the texts of the chunk.
+                steps = math.ceil(len(classes) / BATCH)
+                for k in range(steps):
+                    x, y = rows[:, k::steps], classes[k::steps]
+                    slope = -np.exp(_log_odds(weights, x))
+                    slope[np.arange(len(y)), y] += 1
+                    for f in range(FEATURES):
+                        part = slice(f * BUCKETS, (f + 1) * BUCKETS)
+                        bucket = x[f].astype(np.int64) - part.start
+                        total = np.bincount((bucket[:, None] * CLASSES + columns).ravel(), slope.ravel(),
+                                            BUCKETS * CLASSES).reshape(BUCKETS, CLASSES).astype(np.float32)
+                        squares[part] += np.einsum("ij,ij->i", total, total)
+                        weights[part] += total * (RATE / np.sqrt(squares[part]))[:, None]
+                        met[part] += np.bincount(bucket, minlength=BUCKETS)
+        if met.any():
+            parts = np.array_split(np.arange(len(weights)), 64)
+            yield pa.record_batch([
+                pa.array(np.arange(len(parts), dtype=np.int32)),
+                pa.array([(weights[p] * met[p, None]).tobytes() for p in parts], pa.binary()),
+                pa.array([met[p].tobytes() for p in parts], pa.binary())], names=["part", "weights", "met"])
+    return run
 
 
 def _average(table: pa.Table) -> pa.Table:
@@ -200,8 +210,8 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     common = counts.where(F.floor(4 * F.log2("n")) >= F.lit(float(least))).select("word", "n").toPandas()
     words = common["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(words)
-    weights = np.zeros((FEATURES * BUCKETS, CLASSES), np.float32)
-    parts = (train.mapInArrow(_train, "part int, weights binary, met binary")
+    weights = _start(log_sizes)
+    parts = (train.mapInArrow(_train(weights), "part int, weights binary, met binary")
              .groupBy("part").applyInArrow(_average, "part int, weights binary").collect())
     if parts:
         weights = np.frombuffer(b"".join(bytes(r.weights) for r in sorted(parts, key=lambda r: r.part)), np.float32) \

@@ -98,7 +98,7 @@ def binomial_tail(k: str, n: str, p: float) -> Column:
     total = (f"aggregate(sequence(1L, greatest(1L, least({k}, 4000L))), named_struct('t', 1D, 's', 1D), (a, i) -> "
              f"named_struct('t', a.t * ({k} - i + 1) / ({n} - {k} + i) * {odds}D, "
              f"'s', a.s + a.t * ({k} - i + 1) / ({n} - {k} + i) * {odds}D), "
-             f"a -> a.s + a.t / greatest(1e-9D, 1D - {k} / ({n} - {k} + 1D) * {odds}D))")
+             f"a -> a.s + if({k} <= 4000, 0D, a.t) / greatest(1e-9D, 1D - {k} / ({n} - {k} + 1D) * {odds}D))")
     return F.expr(f"if({k} >= {n} * {p}D, 1D, least(1D, {top} * {total}))")
 
 
