@@ -17,10 +17,10 @@ NULL_TOKENS = ("NULL", "null", "")
 
 # The one accepted time layout, yyyy-MM-dd HH:mm:ss with padded fields and a
 # 00-23 hour; the cast then rejects impossible calendar dates.
-TIMESTAMP_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+TIMESTAMP_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 # A plain decimal number: optional sign, digits, optional fraction.
-NUMBER_LAYOUT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+NUMBER_LAYOUT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def nullify(c: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
@@ -55,16 +55,29 @@ def hour_boundaries(start: Column, end: Column) -> Column:
 
 def whole_minutes(start: Column, end: Column) -> Column:
     """Minutes from ``start`` to ``end``, rounded toward zero."""
-    return _diff("MINUTE", start, end)
+    return _whole(start, end, 60)
 
 
 def whole_hours(start: Column, end: Column) -> Column:
     """Hours from ``start`` to ``end``, rounded toward zero."""
-    return _diff("HOUR", start, end)
+    return _whole(start, end, 3600)
 
 
-def _diff(unit: str, start: Column, end: Column) -> Column:
-    return F.timestamp_diff(unit, start, end).cast("long")
+def _clock_micros(c: Column) -> Column:
+    seconds = F.hour(c) * 3600 + F.minute(c) * 60 + F.extract(F.lit("SECOND"), c)
+    return (seconds * 1_000_000).cast("long")
+
+
+def _whole(start: Column, end: Column, seconds: int) -> Column:
+    """Whole units between two zone-less times, from their dates and clock readings.
+
+    A built-in difference would go through the session's time zone and lose or
+    gain an hour where its clocks change.
+    """
+    micros = (F.datediff(F.to_date(end), F.to_date(start)).cast("long") * 86_400_000_000
+              + _clock_micros(end) - _clock_micros(start))
+    unit = seconds * 1_000_000
+    return ((micros - micros % unit) / unit).cast("long")
 
 
 def timestamp_literal(value: str | dt.datetime) -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from harborlake.functions.scalar import whole_hours, whole_minutes
 from harborlake.schemas import MOVEMENT_TYPED
 
 # Booking number used by senders when the real booking is unknown; it links nothing.
@@ -59,7 +60,7 @@ def container_visit_history(clean_movements: DataFrame) -> DataFrame:
         "container_id", (F.col("_offset") + F.col("_rn")).cast("int").alias("visit_no"),
         "terminal_id", "shipment_id", "arrival_time", "departure_time",
         prev.alias("prev_departure"),
-        F.timestamp_diff("HOUR", prev, F.col("arrival_time")).cast("long").alias("gap_hours"),
+        whole_hours(prev, F.col("arrival_time")).alias("gap_hours"),
         "dwell_hours")
 
 
@@ -102,7 +103,7 @@ def customs_hold_to_release(clean_customs: DataFrame) -> DataFrame:
     out = holds.join(released, "container_id", "left")
     return out.select(
         "container_id", "first_hold", "released",
-        F.timestamp_diff("HOUR", F.col("first_hold"), F.col("released")).cast("long").alias("hold_hours"),
+        whole_hours(F.col("first_hold"), F.col("released")).alias("hold_hours"),
         F.col("released").isNull().alias("still_held"))
 
 
@@ -184,6 +185,6 @@ def shipment_schedule_changes(clean_shipments_landed: DataFrame) -> DataFrame:
     return (agg.where(F.col("distinct_etas") >= 2)
             .select("shipment_id", F.col("first.eta").alias("first_eta"),
                     F.col("last.eta").alias("last_eta"),
-                    F.timestamp_diff("MINUTE", F.col("first.eta"), F.col("last.eta"))
+                    whole_minutes(F.col("first.eta"), F.col("last.eta"))
                     .cast("long").alias("shift_minutes"),
                     "distinct_etas"))

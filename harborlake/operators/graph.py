@@ -20,7 +20,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def port_network_reachability(clean_shipments: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def port_network_reachability(clean_shipments: DataFrame) -> DataFrame:
     """Every (from_port, to_port) reachable by one or more legs, with the fewest legs
     and the number of distinct legs leaving from_port."""
     legs = (clean_shipments.where(F.col("origin_port").isNotNull()
@@ -32,7 +32,7 @@ def port_network_reachability(clean_shipments: DataFrame, max_rounds: int | None
                                F.lit(1).alias("hops")))
     frontier = reached
     rounds = 1
-    while max_rounds is None or rounds < max_rounds:
+    while True:
         step = (frontier.join(legs, frontier.to_port == legs.src)
                 .select("from_port", F.col("dst").alias("to_port"))
                 .distinct()

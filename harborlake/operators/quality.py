@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from harborlake.functions import timestamp_literal
+from harborlake.functions.scalar import whole_hours
 
 # Separator and NULL marker of the row fingerprint text (unit separator, \N).
 UNIT_SEPARATOR = "\u001f"
@@ -140,7 +141,7 @@ def late_landed_rows(typed_movements_landed: DataFrame, threshold_hours: int = 4
     m = typed_movements_landed.where(end.isNotNull()).select(
         "terminal_id", F.to_date("arrival_time").alias("arrival_date"),
         (F.col("landed_at") > F.timestamp_add("HOUR", F.lit(threshold_hours), end)).alias("late"),
-        F.timestamp_diff("HOUR", end, F.col("landed_at")).alias("lag"))
+        whole_hours(end, F.col("landed_at")).alias("lag"))
     agg = m.groupBy("terminal_id", "arrival_date").agg(
         F.count_if("late").alias("late_rows"),
         F.max(F.when(F.col("late"), F.col("lag"))).cast("long").alias("max_lag_hours"),

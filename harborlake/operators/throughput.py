@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from harborlake.functions import timestamp_literal
+from harborlake.functions.scalar import whole_hours
 
 
 def _nse(a: Column, b: Column) -> Column:
@@ -109,7 +110,7 @@ def yard_inventory_at(clean_movements: DataFrame, at: str) -> DataFrame:
     return agg.select(
         "terminal_id", "container_id", F.col("last.arrival_time").alias("arrived"),
         F.col("last.departure_time").alias("due_out"),
-        F.timestamp_diff("HOUR", F.col("last.arrival_time"), t).cast("long").alias("hours_on_terminal"),
+        whole_hours(F.col("last.arrival_time"), t).alias("hours_on_terminal"),
         "movements")
 
 

@@ -373,10 +373,13 @@ def run_once(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.run_once(spark, store, _lines(spark, source_dir), AS_OF, NOW)
 
 
-def run_history(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_history(spark: SparkSession, source_dir: str, step: str | None = None,
+                since: str | None = None) -> DataFrame:
+    """The log of one incremental run: step, target, start, end, state and rows written,
+    optionally of one step or from a start time onward."""
     store = _run_store(spark, source_dir, "history")
     jobs.run_once(spark, store, _lines(spark, source_dir), AS_OF, NOW)
-    return history.run_history(spark, store).drop("started_at", "ended_at", "run_id")
+    return history.run_history(spark, store, step, since)
 
 
 def pending_changes(spark: SparkSession, source_dir: str) -> DataFrame:

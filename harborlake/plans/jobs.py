@@ -28,7 +28,7 @@ from harborlake.plans.history import RunLog, now_utc
 from harborlake.plans.sources import spread
 from harborlake.session import shared_dir
 from harborlake.sources.landing import parse_feed_files
-from harborlake.sources.tables import LAYER_TABLES, Store
+from harborlake.sources.tables import LAYER_TABLES, LOADED_FILES, Store, file_stream
 from harborlake.sources.tables import exists as store_exists
 
 LINEAGE = ("file_name", "landed_at")
@@ -105,7 +105,6 @@ def load_files(lines: DataFrame, feed: S.Feed, loaded_names: DataFrame,
     return int(obs.get.get("rows", 0)), rejected
 
 
-LOADED_FILES_SCHEMA = "file_name string, landed_at timestamp_ntz, row_count bigint, batch_id bigint"
 
 
 def index_loaded_files(spark: SparkSession, store: Store, feed: S.Feed) -> None:
@@ -125,11 +124,11 @@ def index_loaded_files(spark: SparkSession, store: Store, feed: S.Feed) -> None:
          .withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(target))
 
-    stream = (spark.readStream.schema(LAYER_TABLES[feed.raw_table][1])
-              .option("maxFileAge", MAX_FILE_AGE).parquet(store.path(feed.raw_table))
+    stream = (file_stream(spark).schema(LAYER_TABLES[feed.raw_table][1])
+              .parquet(store.path(feed.raw_table))
               .select("file_name", "landed_at"))
     query = (stream.writeStream.foreachBatch(index)
-             .option("checkpointLocation", store.checkpoint(f"index_{feed.name}"))
+             .option("checkpointLocation", store.checkpoint(spark, f"index_{feed.name}"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -139,7 +138,7 @@ def loaded_file_names(spark: SparkSession, store: Store, feed: S.Feed) -> DataFr
     path = store.path(f"loaded_{feed.name}")
     if not store_exists(spark, path):
         return spark.createDataFrame([], "file_name string")
-    return spark.read.schema(LOADED_FILES_SCHEMA).parquet(path).select("file_name")
+    return spark.read.schema(LOADED_FILES).parquet(path).select("file_name")
 
 
 def load_new_files(spark: SparkSession, store: Store, lines: DataFrame,
@@ -158,11 +157,6 @@ def load_new_files(spark: SparkSession, store: Store, lines: DataFrame,
     return result
 
 
-# A file source skips files older than this relative to the newest one; raw
-# tables keep files for years, so the limit is set far out.
-MAX_FILE_AGE = "36500d"
-
-
 def _observed(query, name: str) -> dict:
     """Sum the metrics a streaming query observed under ``name`` over this run."""
     totals: dict = {}
@@ -192,11 +186,11 @@ def _increment(spark: SparkSession, store: Store, source: str, target: str, step
     """
     if not store.exists(spark, source):
         return {}
-    stream = (spark.readStream.schema(LAYER_TABLES[source][1])
-              .option("maxFileAge", MAX_FILE_AGE).parquet(store.path(source)))
+    stream = (file_stream(spark).schema(LAYER_TABLES[source][1])
+              .parquet(store.path(source)))
     out = transform(stream).observe(step, *metrics)
     writer = (out.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", store.checkpoint(step)))
+              .option("checkpointLocation", store.checkpoint(spark, step)))
     if partition:
         writer = writer.partitionBy(partition)
     query = writer.trigger(availableNow=True).start(store.path(target))
@@ -356,56 +350,37 @@ def run_once(spark: SparkSession, store: Store, lines: DataFrame, as_of: str, no
     log = log or RunLog(spark, store)
     written: dict[str, int] = {}
 
-    def phase(step: str, targets, fn):
+    def phase(step: str, items, target, work, summary):
+        """Do ``work`` for all items at once; each records its own outcome as soon as it is known."""
         def one(item):
             started = now_utc()
             try:
-                return started, fn(item)
+                result = work(item)
             except Exception as exc:
-                log.record(step, targets(item), started, "FAILED", None, str(exc)[:500])
+                log.record(step, target(item), started, "FAILED", None, str(exc))
                 raise
+            log.record(step, target(item), started, "SUCCEEDED", *summary(result))
+            return result
         try:
-            return _each_feed(one, list(feeds)) if fn is not None else []
+            return zip(items, _each_feed(one, items))
         finally:
             log.flush()
 
-    for feed, (started, (n, rejected)) in zip(feeds, phase(
-            "load", lambda f: f.raw_table, lambda f: load_new_files(spark, store, lines, f))):
+    for feed, (n, _) in phase(
+            "load", list(feeds), lambda f: f.raw_table, lambda f: load_new_files(spark, store, lines, f),
+            lambda r: (r[0], ("rejected: " + ", ".join(r[1])) if r[1] else None)):
         written[feed.raw_table] = n
-        log.record("load", feed.raw_table, started, "SUCCEEDED", n,
-                   ("rejected: " + ", ".join(rejected)) if rejected else None)
-    log.flush()
-    for feed, (started, n) in zip(feeds, phase(
-            "type", lambda f: f"typed_{f.name}", lambda f: type_new_rows(spark, store, f))):
+    for feed, n in phase("type", list(feeds), lambda f: f"typed_{f.name}",
+                         lambda f: type_new_rows(spark, store, f), lambda n: (n,)):
         written[f"typed_{feed.name}"] = n
-        log.record("type", f"typed_{feed.name}", started, "SUCCEEDED", n)
-    log.flush()
-    for feed, (started, (clean, error)) in zip(feeds, phase(
-            "split", lambda f: f"routed_{f.name}", lambda f: split_new_rows(spark, store, f, now))):
+    for feed, (clean, error) in phase("split", list(feeds), lambda f: f"routed_{f.name}",
+                                      lambda f: split_new_rows(spark, store, f, now), lambda r: (sum(r),)):
         written[f"clean_{feed.name}"] = clean
         written[f"error_{feed.name}"] = error
-        log.record("split", f"routed_{feed.name}", started, "SUCCEEDED", clean + error)
-    log.flush()
     sources = kpi_sources(clean_from_store(spark, store, S.MOVEMENTS),
                           clean_from_store(spark, store, S.SHIPMENTS),
                           clean_from_store(spark, store, S.CUSTOMS), as_of)
-    names = list(sources)
-
-    def refresh(name):
-        started = now_utc()
-        try:
-            return started, refresh_kpi(spark, store, name, sources[name], as_of, now)
-        except Exception as exc:
-            log.record("refresh", name, started, "FAILED", None, str(exc)[:500])
-            raise
-    try:
-        with ThreadPoolExecutor(max_workers=len(names)) as pool:
-            results = list(pool.map(refresh, names))
-    finally:
-        log.flush()
-    for name, (started, n) in zip(names, results):
-        written[name] = n
-        log.record("refresh", name, started, "SUCCEEDED", n)
-    log.flush()
+    written |= phase("refresh", list(sources), lambda name: name,
+                     lambda name: refresh_kpi(spark, store, name, sources[name], as_of, now), lambda n: (n,))
     rows = [(t, int(written.get(t, 0))) for t in RUN_TARGETS]
     return spark.createDataFrame(rows, "target string, rows_written bigint")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -43,8 +42,9 @@ def build_session(master: str | None = None, app: str = "harborlake",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job state.
 
-    Taken from the session (``spark.checkpoint.dir``).  Only when the session
-    names none, as in a local test, a fresh temporary folder is set.
+    Taken from the session (``spark.checkpoint.dir``).  A local session that names
+    none gets a fresh temporary folder; on a cluster the setting is required,
+    because executors do not see each other's disks.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -52,6 +52,8 @@ def shared_dir(spark: SparkSession) -> str:
         current = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
             "spark.checkpoint.dir", None)
         if not current:
+            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             current = tempfile.mkdtemp(prefix="harborlake-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir()
@@ -64,8 +66,6 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     """A new, empty folder below the shared folder for one job run."""
     base = shared_dir(spark)
     path = f"{base}/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
     return path

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from harborlake import schemas as S
 from harborlake.functions import nullify
 from harborlake.sources.landing import whole_name
+from harborlake.sources.tables import file_stream
 
 CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"',
                "multiLine": "true", "mode": "FAILFAST", "nullValue": "",
@@ -70,7 +71,7 @@ def list_landing_files(spark: SparkSession, landing: str, with_checksum: bool =
 
 def start_csv_ingest(spark: SparkSession, landing: str, feed: S.Feed, raw_table: str,
                      checkpoint: str, available_now: bool = True,
-                     interval: str | None = None, max_file_age: str = "3650d") -> StreamingQuery:
+                     interval: str | None = None) -> StreamingQuery:
     """Append each newly landed file of ``feed`` to the raw table, once.
 
     The file source's log remembers which files were taken, so reruns and
@@ -78,7 +79,7 @@ def start_csv_ingest(spark: SparkSession, landing: str, feed: S.Feed, raw_table:
     of it becomes visible, and the next run retries it.  Files are tracked by
     path, so a corrected file must land under a new name.
     """
-    reader = spark.readStream.schema(_text_schema(feed)).option("maxFileAge", max_file_age)
+    reader = file_stream(spark).schema(_text_schema(feed))
     for k, v in CSV_OPTIONS.items():
         reader = reader.option(k, v)
     rows = _with_lineage(reader.csv(landing), feed)

@@ -7,12 +7,12 @@ missing table still has the right columns.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from harborlake import schemas as S
 
@@ -22,22 +22,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def _local(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return None if "://" in path else path
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A stream reader for files of any age.
+
+    By default the file source passes over files a week older than the newest
+    one, which loses restored files and those copied with their old dates.
+    """
+    return spark.readStream.option("maxFileAge", "36500d")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    local = _local(path)
-    if local is not None:
-        return os.path.exists(local)
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(jpath)
 
 
+RESETS = "reset string"
+LOADED_FILES = "file_name string, landed_at timestamp_ntz, row_count bigint, batch_id bigint"
+
 # Every table of the store: layer, name and declared schema.
 LAYER_TABLES: dict[str, tuple[str, T.StructType]] = {
     "movement_feed": ("bronze", S.MOVEMENT_RAW),
@@ -85,26 +88,44 @@ class Store:
     def exists(self, spark: SparkSession, name: str) -> bool:
         return exists(spark, self.path(name))
 
-    def checkpoint(self, step: str) -> str:
-        """Checkpoint folder of one incremental step (its progress and offsets)."""
-        return f"{self.root.rstrip('/')}/_checkpoints/{step}"
+    def checkpoint(self, spark: SparkSession, step: str) -> str:
+        """Checkpoint folder of one incremental step (its progress and offsets).
+
+        Every reset of the store starts new ones, so no step goes on from
+        progress made over rows that are gone.
+        """
+        resets = self.path("resets")
+        made = spark.read.schema(RESETS).parquet(resets).count() if exists(spark, resets) else 0
+        return f"{self.root.rstrip('/')}/_checkpoints/{f'{made}/' if made else ''}{step}"
 
 
 def create_layer_tables(spark: SparkSession, store: Store, replace: bool = False,
                         names: list[str] | None = None) -> DataFrame:
-    """Create the declared tables of ``store``; with ``replace`` empty them.
+    """Create the declared tables of ``store``; with ``replace`` reset the whole store.
 
-    Idempotent: an existing table is left as it is unless ``replace`` is set.
+    Idempotent: an existing table is left as it is unless ``replace`` is set.  A
+    reset empties every table together with the index of loaded files and the
+    progress of all steps, so the next run starts as the first one did; only the
+    run history stays.  If it is stopped half-way, it has to be repeated.
     Returns one row per table: name, layer, path, column list and whether it
     was created by this call.
     """
+    if replace and names:
+        raise ValueError("a reset covers the whole store; its tables depend on each other")
+    if replace:
+        for feed in S.FEEDS:
+            index = store.path(f"loaded_{feed.name}")
+            if exists(spark, index):
+                spark.createDataFrame([], LOADED_FILES).write.mode("overwrite") \
+                    .option("partitionOverwriteMode", "static").parquet(index)
+        spark.range(1).selectExpr("uuid() as reset").write.mode("append").parquet(store.path("resets"))
     rows = []
     for name in names or list(LAYER_TABLES):
         layer, schema = LAYER_TABLES[name]
         made = False
         if replace or not store.exists(spark, name):
             empty = spark.createDataFrame([], schema)
-            writer = empty.write.mode("overwrite")
+            writer = empty.write.mode("overwrite").option("partitionOverwriteMode", "static")
             if name.startswith("routed_"):
                 writer = writer.partitionBy("route")
             writer.parquet(store.path(name))

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from harborlake import schemas as S
 from harborlake.operators import kpis, silver
-from harborlake.sources.tables import LAYER_TABLES
+from harborlake.sources.tables import LAYER_TABLES, file_stream
 
 LINEAGE = ("file_name", "landed_at")
 
@@ -37,7 +37,7 @@ def _trigger(writer, available_now: bool, interval: str | None):
 
 def raw_stream(spark: SparkSession, folder: str, feed: S.Feed,
                max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(feed.raw_schema)
+    reader = file_stream(spark).schema(feed.raw_schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
@@ -46,7 +46,7 @@ def raw_stream(spark: SparkSession, folder: str, feed: S.Feed,
 def routed_stream(spark: SparkSession, folder: str, feed: S.Feed, route: str = "clean",
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Rows of one route from a routed folder written by a split stream."""
-    reader = spark.readStream.schema(LAYER_TABLES[f"routed_{feed.name}"][1])
+    reader = file_stream(spark).schema(LAYER_TABLES[f"routed_{feed.name}"][1])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder).where(F.col("route") == route)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from harborlake import schemas as S
 from harborlake.plans import history, jobs
 from harborlake.sources.landing import landing_file_inventory
-from harborlake.sources.tables import Store
+from harborlake.sources.tables import LAYER_TABLES, Store, create_layer_tables
 from tests import edge_files as E
 
 D = dt.date
@@ -116,3 +116,26 @@ def test_backfill_replaces_every_day(spark, store):
     jobs.backfill_throughput(spark, store, m, "2024-03-05 00:00:00")
     thr = _throughput(spark, store)
     assert thr[("T2", D(2024, 2, 20))] == 1 and thr[("T1", D(2024, 3, 1))] == 3
+
+
+def test_reset_then_run_equals_a_first_run(spark, store):
+    lines = E.lines_frame(spark)
+    first = _counts(jobs.run_once(spark, store, lines, E.AS_OF, E.NOW))
+    create_layer_tables(spark, store, replace=True)
+    assert all(jobs.read(spark, store, name).isEmpty() for name in LAYER_TABLES)
+    assert _counts(jobs.run_once(spark, store, lines, E.AS_OF, E.NOW)) == first
+
+
+def test_a_failing_feed_leaves_the_others_in_the_history(spark, store, monkeypatch):
+    work = jobs.type_new_rows
+
+    def typed(spark, store, feed):
+        if feed is S.CUSTOMS:
+            raise ValueError("made up for this test")
+        return work(spark, store, feed)
+
+    monkeypatch.setattr(jobs, "type_new_rows", typed)
+    with pytest.raises(ValueError):
+        jobs.run_once(spark, store, E.lines_frame(spark), E.AS_OF, E.NOW)
+    steps = {r.target: r.state for r in history.run_history(spark, store, step="type").collect()}
+    assert steps == {"typed_movements": "SUCCEEDED", "typed_shipments": "SUCCEEDED", "typed_customs": "FAILED"}
