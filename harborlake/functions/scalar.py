@@ -53,6 +53,11 @@ def hour_boundaries(start: Column, end: Column) -> Column:
             + F.hour(end) - F.hour(start)).cast("long")
 
 
+def hour_number(c: Column) -> Column:
+    """Clock hours since 1970 as a whole number, independent of the session time zone."""
+    return hour_boundaries(F.lit("1970-01-01").cast("timestamp_ntz"), c)
+
+
 def whole_minutes(start: Column, end: Column) -> Column:
     """Minutes from ``start`` to ``end``, rounded toward zero."""
     return _whole(start, end, 60)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from harborlake.functions.scalar import whole_hours, whole_minutes
+from harborlake.functions.scalar import hour_number, whole_hours, whole_minutes
 from harborlake.schemas import MOVEMENT_TYPED
 
 # Booking number used by senders when the real booking is unknown; it links nothing.
@@ -28,34 +28,34 @@ def container_visit_history(clean_movements: DataFrame) -> DataFrame:
     """Each distinct clean movement numbered per container in time order, with the
     previous departure and the gap in whole hours (toward zero).
 
-    Numbering is split by arrival day so no box's visits must meet in one task:
-    visits are numbered within (box, day); a window per box over the per-day
-    summaries (at most one row per day) gives each day's offset and the last
-    departure of the box's previous day with visits.
+    Numbering is split by arrival hour so no box's visits must meet in one task:
+    visits are numbered within (box, hour); a window per box over the per-hour
+    summaries (at most one row per hour) gives each hour's offset and the last
+    departure of the box's previous hour with visits.
     """
-    # A missing arrival day becomes the earliest date, which also sorts first,
-    # so the day is a plain join key and the rows keep their partitioning.
-    # One hash exchange on (box, day) serves the de-duplication, the numbering
-    # window and the per-day summary alike.
+    # A missing arrival becomes the least hour, which also sorts first, so the
+    # hour is a plain join key and the rows keep their partitioning.  One hash
+    # exchange on (box, hour) serves the de-duplication, the numbering window
+    # and the per-hour summary alike.
     visits = (clean_movements.select(*MOVEMENT_TYPED.fieldNames())
-              .withColumn("_d", F.coalesce(F.to_date("arrival_time"),
-                                           F.lit("0001-01-01").cast("date")))
-              .repartition("container_id", "_d").dropDuplicates())
+              .withColumn("_h", F.coalesce(hour_number(F.col("arrival_time")),
+                                           F.lit(-(1 << 62))))
+              .repartition("container_id", "_h").dropDuplicates())
     order = [F.col(c).asc_nulls_first() for c in VISIT_ORDER]
-    in_day = Window.partitionBy("container_id", "_d").orderBy(*order)
-    numbered = (visits.withColumn("_rn", F.row_number().over(in_day))
-                .withColumn("_lag", F.lag("departure_time").over(in_day)))
-    days = numbered.groupBy("container_id", "_d").agg(
+    in_hour = Window.partitionBy("container_id", "_h").orderBy(*order)
+    numbered = (visits.withColumn("_rn", F.row_number().over(in_hour))
+                .withColumn("_lag", F.lag("departure_time").over(in_hour)))
+    hours = numbered.groupBy("container_id", "_h").agg(
         F.count(F.lit(1)).alias("_n"),
         F.max(F.struct(*VISIT_ORDER)).alias("_last"))
-    by_day = Window.partitionBy("container_id").orderBy("_d")
-    days = days.select(
-        "container_id", "_d",
-        F.coalesce(F.sum("_n").over(by_day.rowsBetween(Window.unboundedPreceding, -1)),
+    by_hour = Window.partitionBy("container_id").orderBy("_h")
+    hours = hours.select(
+        "container_id", "_h",
+        F.coalesce(F.sum("_n").over(by_hour.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"),
-        F.lag("_last.departure_time").over(by_day).alias("_prev_day_dep"))
-    joined = numbered.join(days, ["container_id", "_d"])
-    prev = F.when(F.col("_rn") == 1, F.col("_prev_day_dep")).otherwise(F.col("_lag"))
+        F.lag("_last.departure_time").over(by_hour).alias("_prev_hour_dep"))
+    joined = numbered.join(hours, ["container_id", "_h"])
+    prev = F.when(F.col("_rn") == 1, F.col("_prev_hour_dep")).otherwise(F.col("_lag"))
     return joined.select(
         "container_id", (F.col("_offset") + F.col("_rn")).cast("int").alias("visit_no"),
         "terminal_id", "shipment_id", "arrival_time", "departure_time",

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from harborlake.functions import (hour_boundaries, lookback_start, percentage, rounded_ratio,
                                   whole_minutes)
+from harborlake.functions.scalar import hour_number
 
 # Decisions more than this many hour boundaries after arrival count as delayed.
 CLEARANCE_SLA_HOURS = 24
@@ -62,25 +63,20 @@ def on_time_performance(arrival_delay: DataFrame, as_of: str | None,
                           percentage(F.col("on_time_shipments"), F.col("total_shipments")))
 
 
-def _day_number(ts) -> F.Column:
-    return F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date"))
-
-
 def latest_arrival_asof(events: DataFrame, arrivals: DataFrame, key: str, event_time: str,
                         arrival_time: str = "arrival_time",
                         out: str = "arrival_time") -> DataFrame:
     """As-of join: for each events row, the latest arrival of its key at or before it.
 
-    Work is bucketed by (key, day), so a key holding a large share of all rows
-    is spread over its days instead of landing in one task:
+    Work is bucketed by (key, hour), so a key holding a large share of all rows
+    is spread over its hours instead of landing in one task:
 
-    1. arrivals are reduced to their latest time per (key, day) (a partial
-       aggregate), and a window per key over those daily rows, which number
-       at most the days in the data, gives the latest arrival on any earlier
-       day;
-    2. that value enters each (key, day) holding events as one synthetic
-       arrival at the start of the day;
-    3. per (key, day), events and arrivals are ordered by time (arrivals
+    1. arrivals are reduced to their latest time per (key, hour) (a partial
+       aggregate), and a window per key over those rows, which number at most
+       the hours in the data, gives the latest arrival in any earlier hour;
+    2. that value enters each (key, hour) holding events as one synthetic
+       arrival ahead of all others;
+    3. per (key, hour), events and arrivals are ordered by time (arrivals
        before events on ties) and a running ``last(ignorenulls)`` carries the
        latest arrival forward to every event.
 
@@ -89,28 +85,28 @@ def latest_arrival_asof(events: DataFrame, arrivals: DataFrame, key: str, event_
     ev_cols = events.columns
     ar = (arrivals.where(F.col(arrival_time).isNotNull() & F.col(key).isNotNull())
           .select(key, F.col(arrival_time).alias("_t")))
-    daily = ar.groupBy(key, F.to_date("_t").alias("_d")).agg(F.max("_t").alias("_day_max"))
-    event_days = (events.where(F.col(key).isNotNull())
-                  .select(key, F.to_date(event_time).alias("_d")).distinct()
-                  .withColumn("_day_max", F.lit(None).cast("timestamp_ntz")))
-    days = daily.withColumn("_ev", F.lit(False)).unionByName(event_days.withColumn("_ev", F.lit(True)))
-    earlier = (Window.partitionBy(key).orderBy(_day_number(F.col("_d")))
+    hourly = ar.groupBy(key, hour_number(F.col("_t")).alias("_h")).agg(F.max("_t").alias("_hour_max"))
+    event_hours = (events.where(F.col(key).isNotNull())
+                  .select(key, hour_number(F.col(event_time)).alias("_h")).distinct()
+                  .withColumn("_hour_max", F.lit(None).cast("timestamp_ntz")))
+    hours_ = hourly.withColumn("_ev", F.lit(False)).unionByName(event_hours.withColumn("_ev", F.lit(True)))
+    earlier = (Window.partitionBy(key).orderBy("_h")
                .rangeBetween(Window.unboundedPreceding, -1))
-    carried = (days.withColumn("_prior", F.max("_day_max").over(earlier))
+    carried = (hours_.withColumn("_prior", F.max("_hour_max").over(earlier))
                .where(F.col("_ev") & F.col("_prior").isNotNull())
-               .select(key, "_d", F.col("_d").cast("timestamp_ntz").alias("_t"),
+               .select(key, "_h", F.lit(None).cast("timestamp_ntz").alias("_t"),
                        F.col("_prior").alias("_arr"), F.lit(-1).alias("_kind")))
-    real = ar.select(key, F.to_date("_t").alias("_d"), "_t", F.col("_t").alias("_arr"),
+    real = ar.select(key, hour_number(F.col("_t")).alias("_h"), "_t", F.col("_t").alias("_arr"),
                      F.lit(0).alias("_kind"))
     others = [c for c in ev_cols if c != key]
     nulls = [F.lit(None).cast(events.schema[c].dataType).alias(c) for c in others]
-    ev = events.select(*ev_cols, F.to_date(event_time).alias("_d"),
+    ev = events.select(*ev_cols, hour_number(F.col(event_time)).alias("_h"),
                        F.col(event_time).alias("_t"),
                        F.lit(None).cast("timestamp_ntz").alias("_arr"), F.lit(1).alias("_kind"))
-    both = ev.unionByName(carried.select(*nulls, key, "_d", "_t", "_arr", "_kind"),
+    both = ev.unionByName(carried.select(*nulls, key, "_h", "_t", "_arr", "_kind"),
                           allowMissingColumns=False) \
-        .unionByName(real.select(*nulls, key, "_d", "_t", "_arr", "_kind"))
-    w = (Window.partitionBy(key, "_d").orderBy("_t", "_kind")
+        .unionByName(real.select(*nulls, key, "_h", "_t", "_arr", "_kind"))
+    w = (Window.partitionBy(key, "_h").orderBy(F.col("_t").asc_nulls_first(), "_kind")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (both.withColumn(out, F.last("_arr", ignorenulls=True).over(w))
             .where(F.col("_kind") == 1)

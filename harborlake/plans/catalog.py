@@ -46,28 +46,43 @@ def _silver3(spark, source_dir):
 
 # Typing and validation -------------------------------------------------------
 
+def _typed(spark: SparkSession, source_dir: str, feed: S.Feed) -> DataFrame:
+    """Run the typing step over the raw feed; its table without the lineage columns."""
+    store = Store(new_run_dir(spark, f"type-{feed.name}"), source_dir)
+    jobs.type_new_rows(spark, store, feed)
+    return jobs.read(spark, store, f"typed_{feed.name}").drop(*jobs.LINEAGE)
+
+
+def _split(spark: SparkSession, source_dir: str, feed: S.Feed) -> DataFrame:
+    """Run the typing and the splitting step; clean and error rows as stored."""
+    store = Store(new_run_dir(spark, f"split-{feed.name}"), source_dir)
+    jobs.type_new_rows(spark, store, feed)
+    jobs.split_new_rows(spark, store, feed, NOW)
+    return jobs.read(spark, store, f"routed_{feed.name}").drop(*jobs.LINEAGE)
+
+
 def type_movements(spark: SparkSession, source_dir: str) -> DataFrame:
-    return layers(spark, source_dir).typed(S.MOVEMENTS)
+    return _typed(spark, source_dir, S.MOVEMENTS)
 
 
 def type_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return layers(spark, source_dir).typed(S.SHIPMENTS)
+    return _typed(spark, source_dir, S.SHIPMENTS)
 
 
 def type_customs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return layers(spark, source_dir).typed(S.CUSTOMS)
+    return _typed(spark, source_dir, S.CUSTOMS)
 
 
 def split_movements(spark: SparkSession, source_dir: str) -> DataFrame:
-    return layers(spark, source_dir).routed(S.MOVEMENTS)
+    return _split(spark, source_dir, S.MOVEMENTS)
 
 
 def split_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return layers(spark, source_dir).routed(S.SHIPMENTS)
+    return _split(spark, source_dir, S.SHIPMENTS)
 
 
 def split_customs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return layers(spark, source_dir).routed(S.CUSTOMS)
+    return _split(spark, source_dir, S.CUSTOMS)
 
 
 # Star schema and reports -----------------------------------------------------
@@ -289,11 +304,10 @@ def _lines(spark, source_dir):
 
 
 def _load(spark: SparkSession, source_dir: str, feed: S.Feed) -> DataFrame:
-    out = new_run_dir(spark, f"load-{feed.name}")
-    target = f"{out}/{feed.raw_table}.parquet"
-    existing = read_table(spark, source_dir, feed.raw_table).select("file_name")
-    jobs.load_files(_lines(spark, source_dir), feed, existing, target)
-    return spark.read.schema(feed.raw_schema).parquet(target)
+    """Load the files that the raw feed does not hold yet; the rows that came in."""
+    store = Store(new_run_dir(spark, f"load-{feed.name}"), source_dir)
+    jobs.load_new_files(spark, store, _lines(spark, source_dir), feed)
+    return Store(store.root).read(spark, feed.raw_table)
 
 
 def load_movement_files(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -318,8 +332,9 @@ KPI_SOURCES = ("throughput_daily", "on_time_daily", "clearance_daily")
 
 
 def _store_with(spark: SparkSession, source_dir: str, name: str, tables) -> Store:
-    """A new store below the shared folder holding the given tables of ``source_dir``."""
-    store = Store(new_run_dir(spark, name))
+    """A new store below the shared folder that holds copies of the named tables of
+    ``source_dir`` and reads its raw feeds in place."""
+    store = Store(new_run_dir(spark, name), source_dir)
     with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
         list(pool.map(lambda t: jobs.import_table(spark, store, t, read_table(spark, source_dir, t)),
                       tables))
@@ -355,7 +370,7 @@ def backfill_daily_throughput(spark: SparkSession, source_dir: str) -> DataFrame
 
 def build_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Split the raw feeds into a new store, then rebuild the star schema from one
-    pinned snapshot of its clean rows; returns the fact as written."""
+    snapshot of its clean rows; returns the fact as written."""
     store = Store(new_run_dir(spark, "star"))
     L = layers(spark, source_dir)
     jobs.split_all(spark, store, {f.name: L.raw(f) for f in S.FEEDS}, NOW)
@@ -364,8 +379,7 @@ def build_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _run_store(spark: SparkSession, source_dir: str, name: str) -> Store:
-    return _store_with(spark, source_dir, name,
-                       [f.raw_table for f in S.FEEDS] + list(KPI_SOURCES))
+    return _store_with(spark, source_dir, name, KPI_SOURCES)
 
 
 def run_once(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -405,11 +419,11 @@ def pending_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def create_layer_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Create every layer table in a new store, take over the stored raw and KPI
-    tables, and list each table with its row count."""
-    store = Store(new_run_dir(spark, "layers"))
+    """Create every layer table in a new store over the given raw feeds, take over the
+    KPI tables, and list each table with its row count."""
+    store = Store(new_run_dir(spark, "layers"), source_dir)
     listing = tables.create_layer_tables(spark, store)
-    for t in [f.raw_table for f in S.FEEDS] + list(KPI_SOURCES):
+    for t in KPI_SOURCES:
         jobs.import_table(spark, store, t, read_table(spark, source_dir, t))
     counts = spark.createDataFrame(
         [(t, jobs.read(spark, store, t).count()) for t in tables.LAYER_TABLES],

@@ -2,8 +2,8 @@
 backfill, the star schema and the whole incremental run.
 
 Exactly-once across reruns: a load takes only landed files the raw table
-does not name yet (every row carries its landed file's name) and appends
-whole files; typing and splitting are Structured Streaming steps run to the
+does not name yet (every row carries its landed file's name) and its rows
+appear all at once; typing and splitting are Structured Streaming steps run to the
 end of their input, whose checkpoints remember which files they took, so
 each run reads only new files.  Clean and error rows of a
 split are one dataset partitioned by route and commit in one write.  KPI
@@ -15,6 +15,7 @@ never reads the partitions it replaces.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -25,10 +26,9 @@ from harborlake import schemas as S
 from harborlake.operators import kpis, silver, star
 from harborlake.operators.merge import upsert
 from harborlake.plans.history import RunLog, now_utc
-from harborlake.plans.sources import spread
 from harborlake.session import shared_dir
 from harborlake.sources.landing import parse_feed_files
-from harborlake.sources.tables import LAYER_TABLES, LOADED_FILES, Store, file_stream
+from harborlake.sources.tables import LAYER_TABLES, LOADED_FILES, Store, move
 from harborlake.sources.tables import exists as store_exists
 
 LINEAGE = ("file_name", "landed_at")
@@ -54,9 +54,11 @@ def _partition(name: str) -> str | None:
 
 
 def read(spark: SparkSession, store: Store, name: str) -> DataFrame:
-    """A store table with its declared column order, spread over the cores when
-    it is stored as fewer files than cores."""
-    return spread(store.read(spark, name).select(*LAYER_TABLES[name][1].fieldNames()))
+    """A store table with its declared column order.
+
+    The frame reads the files that are there now, whatever is appended later.
+    """
+    return store.read(spark, name).select(*LAYER_TABLES[name][1].fieldNames())
 
 
 def write(df: DataFrame, store: Store, name: str, mode: str = "overwrite") -> None:
@@ -91,22 +93,6 @@ def _cut(df: DataFrame) -> DataFrame:
 
 # Loads -----------------------------------------------------------------------
 
-def load_files(lines: DataFrame, feed: S.Feed, loaded_names: DataFrame,
-               target: str) -> tuple[int, list[str]]:
-    """Append the rows of the feed's new, well-formed landed files to ``target``.
-
-    Files named in ``loaded_names`` are skipped; malformed files load nothing
-    and are returned by name.
-    """
-    rows, bad = parse_feed_files(lines, feed, loaded_names)
-    rows, obs = _counted(rows, f"load_{feed.name}")
-    rows.write.mode("append").parquet(target)
-    rejected = sorted(r.file_name for r in bad.collect())
-    return int(obs.get.get("rows", 0)), rejected
-
-
-
-
 def index_loaded_files(spark: SparkSession, store: Store, feed: S.Feed) -> None:
     """Bring the feed's index of loaded file names up to date with its raw table.
 
@@ -114,7 +100,8 @@ def index_loaded_files(spark: SparkSession, store: Store, feed: S.Feed) -> None:
     indexed and appends one row per file name; each micro-batch overwrites
     its own ``batch_id`` partition, so a replayed batch writes the same rows.
     """
-    if not store.exists(spark, feed.raw_table):
+    stream = store.stream(spark, feed.raw_table)
+    if stream is None:
         return
     target = store.path(f"loaded_{feed.name}")
 
@@ -124,10 +111,7 @@ def index_loaded_files(spark: SparkSession, store: Store, feed: S.Feed) -> None:
          .withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(target))
 
-    stream = (file_stream(spark).schema(LAYER_TABLES[feed.raw_table][1])
-              .parquet(store.path(feed.raw_table))
-              .select("file_name", "landed_at"))
-    query = (stream.writeStream.foreachBatch(index)
+    query = (stream.select("file_name", "landed_at").writeStream.foreachBatch(index)
              .option("checkpointLocation", store.checkpoint(spark, f"index_{feed.name}"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -142,19 +126,40 @@ def loaded_file_names(spark: SparkSession, store: Store, feed: S.Feed) -> DataFr
 
 
 def load_new_files(spark: SparkSession, store: Store, lines: DataFrame,
-                   feed: S.Feed) -> tuple[int, list[str]]:
+                   feed: S.Feed) -> tuple[int, int]:
     """Load the feed's new landed files into the store's raw table.
 
+    Returns the rows loaded and the number of malformed files, which load
+    nothing and are listed by :func:`rejected_files`.
+
     The index of loaded names is caught up first (it reads only raw files it
     has not seen), so the skip test costs one row per file rather than a scan
-    of the raw table, and a stop between an append and its indexing is
-    repaired before anything loads again.
+    of the raw table.  A load is written to a folder that readers pass over and
+    takes its place in the table by one renaming: a stopped load leaves no row
+    behind, and a stop before the indexing is repaired by the next load.
     """
     index_loaded_files(spark, store, feed)
-    result = load_files(lines, feed, loaded_file_names(spark, store, feed),
-                        store.path(feed.raw_table))
+    rejected = store.path(f"rejected_{feed.name}")
+
+    def keep(names: DataFrame) -> DataFrame:
+        names.write.mode("overwrite").parquet(rejected)
+        return rejected_files(spark, store, feed)
+
+    rows, bad = parse_feed_files(lines, feed, loaded_file_names(spark, store, feed), keep)
+    rows, obs = _counted(rows, f"load_{feed.name}")
+    table, load = store.path(feed.raw_table), uuid.uuid4().hex
+    rows.write.parquet(f"{table}/_load-{load}")
+    move(spark, f"{table}/_load-{load}", f"{table}/load-{load}")
     index_loaded_files(spark, store, feed)
-    return result
+    return int(obs.get.get("rows", 0)), bad.count()
+
+
+def rejected_files(spark: SparkSession, store: Store, feed: S.Feed) -> DataFrame:
+    """Names (file_name) of the malformed files that the feed's last load left out."""
+    path = store.path(f"rejected_{feed.name}")
+    if not store_exists(spark, path):
+        return spark.createDataFrame([], "file_name string")
+    return spark.read.schema("file_name string").parquet(path)
 
 
 def _observed(query, name: str) -> dict:
@@ -184,10 +189,9 @@ def _increment(spark: SparkSession, store: Store, source: str, target: str, step
     whole or not at all, so a rerun after a stop repeats no row and loses
     none, and each run reads only new files, however large the source grows.
     """
-    if not store.exists(spark, source):
+    stream = store.stream(spark, source)
+    if stream is None:
         return {}
-    stream = (file_stream(spark).schema(LAYER_TABLES[source][1])
-              .parquet(store.path(source)))
     out = transform(stream).observe(step, *metrics)
     writer = (out.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", store.checkpoint(spark, step)))
@@ -275,14 +279,6 @@ def backfill_throughput(spark: SparkSession, store: Store, clean_m: DataFrame, n
 
 # Star schema ------------------------------------------------------------------
 
-def pinned(spark: SparkSession, df: DataFrame, path: str, schema) -> DataFrame:
-    """Re-read exactly the files ``df`` reads now, so later appends are not seen."""
-    files = df.inputFiles()
-    if not files:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(*files)
-
-
 def build_star_schema(spark: SparkSession, store: Store, clean_m: DataFrame, clean_s: DataFrame,
                       clean_c: DataFrame) -> dict[str, int]:
     """Replace the three dimensions and the fact from one snapshot of clean rows."""
@@ -312,13 +308,8 @@ def split_all(spark: SparkSession, store: Store, raw: dict[str, DataFrame], now:
 
 
 def build_star_schema_from_store(spark: SparkSession, store: Store) -> dict[str, int]:
-    snap = {}
-    for feed in S.FEEDS:
-        name = f"routed_{feed.name}"
-        df = read(spark, store, name)
-        snap[feed.name] = silver.clean_rows(
-            pinned(spark, df, store.path(name), LAYER_TABLES[name][1])).drop(*LINEAGE)
-    return build_star_schema(spark, store, snap["movements"], snap["shipments"], snap["customs"])
+    """The star schema from the clean rows as they are now; one frame per feed serves all four tables."""
+    return build_star_schema(spark, store, *[clean_from_store(spark, store, feed) for feed in S.FEEDS])
 
 
 # The whole incremental run ------------------------------------------------------
@@ -368,7 +359,7 @@ def run_once(spark: SparkSession, store: Store, lines: DataFrame, as_of: str, no
 
     for feed, (n, _) in phase(
             "load", list(feeds), lambda f: f.raw_table, lambda f: load_new_files(spark, store, lines, f),
-            lambda r: (r[0], ("rejected: " + ", ".join(r[1])) if r[1] else None)):
+            lambda r: (r[0], f"{r[1]} malformed files left out" if r[1] else None)):
         written[feed.raw_table] = n
     for feed, n in phase("type", list(feeds), lambda f: f"typed_{f.name}",
                          lambda f: type_new_rows(spark, store, f), lambda n: (n,)):

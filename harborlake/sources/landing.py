@@ -11,6 +11,8 @@ lines ever need to meet in one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,18 +60,21 @@ def records(lines: DataFrame) -> DataFrame:
 
 
 def parse_feed_files(lines: DataFrame, feed: S.Feed,
-                     loaded_names: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+                     loaded_names: DataFrame | None = None,
+                     keep: Callable[[DataFrame], DataFrame] = lambda names: names,
+                     ) -> tuple[DataFrame, DataFrame]:
     """Rows of the feed's new, well-formed files and the names of its malformed files.
 
     ``loaded_names`` (one column, file_name) lists files already loaded; they
-    are skipped even when their content changed.
+    are skipped even when their content changed.  ``keep`` may store the names of
+    the malformed files and return them reread, so that they are looked for once.
     """
     mine = lines.where(F.col("file_name").rlike(whole_name(feed.pattern)))
     if loaded_names is not None:
         mine = mine.join(loaded_names.select("file_name").distinct(), "file_name", "left_anti")
     recs = records(mine)
     width = len(feed.columns)
-    bad = recs.where(F.size("fields") != width).select("file_name").distinct()
+    bad = keep(recs.where(F.size("fields") != width).select("file_name").distinct())
     good = recs.join(bad, "file_name", "left_anti")
     rows = good.select(*[nullify(F.col("fields")[i]).alias(c) for i, c in enumerate(feed.columns)],
                        "file_name", F.col("landed_at").cast("timestamp_ntz").alias("landed_at"))

@@ -8,6 +8,7 @@ missing table still has the right columns.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder another name in one step."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.rename(path(source), path(target)):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 RESETS = "reset string"
 LOADED_FILES = "file_name string, landed_at timestamp_ntz, row_count bigint, batch_id bigint"
 
@@ -67,9 +76,14 @@ LAYER_TABLES: dict[str, tuple[str, T.StructType]] = {
 
 @dataclass(frozen=True)
 class Store:
-    """Locations of the layer tables below one root folder."""
+    """Locations of the layer tables below one root folder.
+
+    ``given`` may name a folder of raw tables kept elsewhere: the store reads them
+    in place, together with the rows it loads itself, and never writes there.
+    """
 
     root: str
+    given: str | None = None
 
     def path(self, name: str) -> str:
         layer = LAYER_TABLES[name][0] if name in LAYER_TABLES else "state"
@@ -78,12 +92,31 @@ class Store:
     def schema(self, name: str) -> T.StructType:
         return LAYER_TABLES[name][1]
 
+    def _places(self, spark: SparkSession, name: str) -> list[str]:
+        given = [f"{self.given.rstrip('/')}/{name}.parquet"] if self.given and self._raw(name) else []
+        return [path for path in [*given, self.path(name)] if exists(spark, path)]
+
+    @staticmethod
+    def _raw(name: str) -> bool:
+        """Raw tables hold a folder per load."""
+        return LAYER_TABLES[name][0] == "bronze"
+
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """The table's rows, or an empty frame with its schema when never written."""
-        path = self.path(name)
-        if exists(spark, path):
-            return spark.read.schema(self.schema(name)).parquet(path)
-        return spark.createDataFrame([], self.schema(name))
+        places = self._places(spark, name)
+        if not places:
+            return spark.createDataFrame([], self.schema(name))
+        return (spark.read.schema(self.schema(name)).option("recursiveFileLookup", self._raw(name))
+                .parquet(*places))
+
+    def stream(self, spark: SparkSession, name: str) -> DataFrame | None:
+        """The table as a stream of the files that keep coming in; None before its first."""
+        if self.given and self._raw(name) and not self.exists(spark, name):
+            # A stream keeps its number of folders from its first run on.
+            spark.createDataFrame([], self.schema(name)).write.parquet(self.path(name))
+        parts = [file_stream(spark).schema(self.schema(name)).option("recursiveFileLookup", self._raw(name))
+                 .parquet(path) for path in self._places(spark, name)]
+        return reduce(DataFrame.unionByName, parts) if parts else None
 
     def exists(self, spark: SparkSession, name: str) -> bool:
         return exists(spark, self.path(name))

@@ -72,7 +72,8 @@ def test_new_late_copied_stray_and_malformed_files(spark, store):
         lines, {"movements": jobs.read(spark, store, "movement_feed")}).collect()}
     assert inventory == {"container_movement_2.csv": "new", "container_movement_1_copy.csv": "new",
                          "notes.csv": "ignored", "container_movement_3.csv": "malformed"}
-    n, rejected = jobs.load_new_files(spark, store, lines, S.MOVEMENTS)
+    n, _ = jobs.load_new_files(spark, store, lines, S.MOVEMENTS)
+    rejected = [r.file_name for r in jobs.rejected_files(spark, store, S.MOVEMENTS).collect()]
     assert n == 2 + 11 and rejected == ["container_movement_3.csv"]
     pending_a = sorted(map(tuple, jobs.pending_changes(spark, store, S.MOVEMENTS).collect()), key=repr)
     pending_b = sorted(map(tuple, jobs.pending_changes(spark, store, S.MOVEMENTS).collect()), key=repr)
@@ -89,7 +90,7 @@ def test_new_late_copied_stray_and_malformed_files(spark, store):
     fixed = {"container_movement_3.csv": "\n".join([header, "C30,S1,T1,2024-03-01 13:00:00,"
                                                              "2024-03-01 15:00:00,yard,G1,K1,100"])}
     n, rejected = jobs.load_new_files(spark, store, E.lines_frame(spark, fixed), S.MOVEMENTS)
-    assert (n, rejected) == (1, [])
+    assert (n, rejected) == (1, 0)
 
 
 def test_refresh_twice_equals_once_and_keeps_old_days(spark, store):
@@ -139,3 +140,35 @@ def test_a_failing_feed_leaves_the_others_in_the_history(spark, store, monkeypat
         jobs.run_once(spark, store, E.lines_frame(spark), E.AS_OF, E.NOW)
     steps = {r.target: r.state for r in history.run_history(spark, store, step="type").collect()}
     assert steps == {"typed_movements": "SUCCEEDED", "typed_shipments": "SUCCEEDED", "typed_customs": "FAILED"}
+
+
+def test_a_stopped_load_leaves_nothing_and_is_repeated_whole(spark, store, monkeypatch):
+    lines = E.lines_frame(spark)
+
+    def stop(*args):
+        raise OSError("made up for this test")
+
+    with monkeypatch.context() as m:
+        m.setattr(jobs, "move", stop)
+        with pytest.raises(OSError):
+            jobs.load_new_files(spark, store, lines, S.MOVEMENTS)
+    assert jobs.read(spark, store, "movement_feed").isEmpty()
+    assert jobs.type_new_rows(spark, store, S.MOVEMENTS) == 0
+    assert jobs.load_new_files(spark, store, lines, S.MOVEMENTS) == (11, 0)
+    assert jobs.load_new_files(spark, store, lines, S.MOVEMENTS) == (0, 0)
+    assert jobs.type_new_rows(spark, store, S.MOVEMENTS) == 11
+
+
+def test_raw_tables_kept_elsewhere_are_read_in_place(spark, tmp_path):
+    jobs.load_new_files(spark, Store(str(tmp_path / "first")), E.lines_frame(spark), S.MOVEMENTS)
+    given = tmp_path / "given"
+    jobs.read(spark, Store(str(tmp_path / "first")), "movement_feed").write.parquet(str(given / "movement_feed.parquet"))
+    store = Store(str(tmp_path / "second"), str(given))
+    header, row = E.MOVEMENTS.split("\n")[:2]
+    # A made-up new file beside the ones that the given table holds.
+    files = {**E.FILES, "container_movement_9.csv": f"{header}\n{row}"}
+    for loaded, typed in ((1, 12), (0, 0)):
+        assert jobs.load_new_files(spark, store, E.lines_frame(spark, files), S.MOVEMENTS) == (loaded, 0)
+        assert jobs.type_new_rows(spark, store, S.MOVEMENTS) == typed
+        assert sum(jobs.split_new_rows(spark, store, S.MOVEMENTS, E.NOW)) == typed
+    assert Store(store.root).read(spark, "movement_feed").count() == 1
