@@ -458,7 +458,7 @@ def weight_anomaly_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def terminal_load_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    daily = throughput.throughput_rolling_7day(_cm(spark, source_dir))
+    daily = kpis.daily_throughput(_cm(spark, source_dir)).withColumnRenamed("container_count", "day_count")
     return models.terminal_load_forecast(daily, AS_OF)
 
 
