@@ -27,6 +27,8 @@ from harborlake.llm.common import stored
 MAGIC = b"\x1f\x8b\x08"
 VERSION = b"WARC/1."
 READ_BYTES = 1 << 18
+# Deflate level: the fastest takes a third of the default's time for a little more space.
+LEVEL = 1
 
 
 def open_store(path: str) -> tuple[fs.FileSystem, str]:
@@ -52,7 +54,7 @@ def record(name: str, url: str, payload: bytes, refers_to: str | None, date: str
     if refers_to:
         head += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
                  f"WARC-Refers-To: <{refers_to}>"]
-    packer = zlib.compressobj(6, zlib.DEFLATED, 31)
+    packer = zlib.compressobj(LEVEL, zlib.DEFLATED, 31)
     return packer.compress("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n") + packer.flush()
 
 
