@@ -29,6 +29,7 @@ VERSION = b"WARC/1."
 READ_BYTES = 1 << 18
 # Deflate level: the fastest takes a third of the default's time for a little more space.
 LEVEL = 1
+MOST_TASKS = 20_000
 
 
 def open_store(path: str) -> tuple[fs.FileSystem, str]:
@@ -188,9 +189,12 @@ def read_archives(files: DataFrame, split_bytes: int = 32 << 20) -> DataFrame:
 
     Bytes that belong to no record are passed over.
     """
+    # The table of ranges is tiny beside what it stands for, so the number of tasks is set
+    # from the bytes to read; left open, it would be merged into one task.
+    parts = files.agg(F.sum(F.ceil(F.col("n_bytes") / split_bytes))).first()[0] or 1
     ranges = (files.where("n_bytes > 0").select("file", F.explode(F.sequence(
         F.lit(0).cast("long"), F.col("n_bytes") - 1, F.lit(split_bytes).cast("long"))).alias("start"))
-        .withColumn("end", F.col("start") + split_bytes).repartition("file", "start"))
+        .withColumn("end", F.col("start") + split_bytes).repartition(max(1, min(int(parts), MOST_TASKS)), "file", "start"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.schema([(x, pa.string()) for x in ("record_id", "record_type", "url", "refers_to")] + [
