@@ -1,7 +1,7 @@
 """Named queries over a folder of raw feed and KPI tables.
 
 Every function takes ``(spark, source_dir)``: ``source_dir`` holds the raw
-feeds (``movement_feed``, ``shipment_feed``, ``customs_feed``), the landing
+feeds (``movement_feed``, ``shipment_feed``, ``customs_feed``, ``reefer_feed``), the landing
 area (``landing_lines``) and the stored KPI tables as Parquet.  Each returns a
 lazy DataFrame; jobs that must write (loads, refreshes, the star schema,
 streams) do so below the session's shared folder and return what they wrote.
@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harborlake import schemas as S
-from harborlake.operators import (approx, containers, graph, kpis, models, quality, star,
-                                   throughput)
+from harborlake.operators import (approx, containers, graph, kpis, models, quality, star, stays,
+                                   throughput, visits)
 from harborlake.plans import history, jobs
 from harborlake.plans.sources import FeedLayers
 from harborlake.session import new_run_dir
@@ -234,6 +234,44 @@ def shipment_schedule_changes(spark: SparkSession, source_dir: str) -> DataFrame
     return containers.shipment_schedule_changes(layers(spark, source_dir).clean_shipments(True))
 
 
+# Visits, stays and booking versions --------------------------------------------
+
+def container_visit_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    L = layers(spark, source_dir)
+    return visits.container_visit_outcomes(L.clean_movements(), L.clean_shipments(True), L.clean_customs())
+
+
+def booking_release_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    return visits.booking_release_status(container_visit_outcomes(spark, source_dir))
+
+
+def customs_scan_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    L = layers(spark, source_dir)
+    return visits.customs_scan_backlog(L.clean_customs(), L.clean_movements(), OCCUPANCY_FROM[:10], OCCUPANCY_TO[:10])
+
+
+def shipment_dimension_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    L = layers(spark, source_dir)
+    resent = quality.resent_file_detection([(S.SHIPMENTS.name, L.raw(S.SHIPMENTS), S.SHIPMENTS.columns)])
+    return visits.shipment_dimension_history(L.clean_shipments(True), resent)
+
+
+def containers_in_two_places(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stays.containers_in_two_places(_cm(spark, source_dir))
+
+
+def _plug_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stays.plug_sessions(read_table(spark, source_dir, "reefer_feed"))
+
+
+def reefer_plug_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stays.reefer_plug_occupancy(_plug_sessions(spark, source_dir), OCCUPANCY_FROM, OCCUPANCY_TO)
+
+
+def reefer_power_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stays.reefer_power_gaps(_cm(spark, source_dir), _plug_sessions(spark, source_dir))
+
+
 # Data quality ----------------------------------------------------------------
 
 def _raw_feeds(spark, source_dir):
@@ -387,6 +425,10 @@ def run_once(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.run_once(spark, store, _lines(spark, source_dir), AS_OF, NOW)
 
 
+def reprocess_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.reprocess_history(spark, _run_store(spark, source_dir, "reprocess"), NOW)
+
+
 def run_history(spark: SparkSession, source_dir: str, step: str | None = None,
                 since: str | None = None) -> DataFrame:
     """The log of one incremental run: step, target, start, end, state and rows written,

@@ -28,7 +28,7 @@ from harborlake.operators.merge import upsert
 from harborlake.plans.history import RunLog, now_utc
 from harborlake.session import shared_dir
 from harborlake.sources.landing import parse_feed_files
-from harborlake.sources.tables import LAYER_TABLES, LOADED_FILES, Store, move
+from harborlake.sources.tables import LAYER_TABLES, LOADED_FILES, Store, create_layer_tables, move
 from harborlake.sources.tables import exists as store_exists
 
 LINEAGE = ("file_name", "landed_at")
@@ -312,6 +312,35 @@ def build_star_schema_from_store(spark: SparkSession, store: Store) -> dict[str,
     return build_star_schema(spark, store, *[clean_from_store(spark, store, feed) for feed in S.FEEDS])
 
 
+def reprocess_history(spark: SparkSession, store: Store, now: str) -> DataFrame:
+    """Empty every table below the raw feeds and rebuild them all from the whole raw history.
+
+    The progress of all steps goes with the rows, so each raw row is typed and split
+    once again and later incremental runs go on from there.  The KPI tables get every
+    day, stamped with ``now``.  If it is stopped, it has to be repeated.  Returns the
+    number of rows per table.
+    """
+    create_layer_tables(spark, store, replace=True, keep_raw=True)
+
+    def rebuild(feed: S.Feed) -> dict[str, int]:
+        typed = type_new_rows(spark, store, feed)
+        clean, error = split_new_rows(spark, store, feed, now)
+        return {f"typed_{feed.name}": typed, f"clean_{feed.name}": clean, f"error_{feed.name}": error}
+    rows: dict[str, int] = {}
+    for counts in _each_feed(rebuild, S.FEEDS):
+        rows |= counts
+    clean_m, clean_s, clean_c = (clean_from_store(spark, store, feed) for feed in S.FEEDS)
+    rows |= build_star_schema(spark, store, clean_m, clean_s, clean_c)
+    every_day = {
+        "throughput_daily": kpis.daily_throughput(clean_m),
+        "on_time_daily": kpis.on_time_performance(kpis.shipment_arrival_delay(clean_s, clean_m), None),
+        "clearance_daily": kpis.clearance_metrics(kpis.customs_clearance_lag(clean_c, clean_m), None)}
+    for name, df in every_day.items():
+        import_table(spark, store, name, df.withColumn("last_updated_ts", F.lit(now).cast("timestamp_ntz")))
+        rows[name] = read(spark, store, name).count()
+    return spark.createDataFrame(list(rows.items()), "target string, row_count bigint")
+
+
 # The whole incremental run ------------------------------------------------------
 
 RUN_TARGETS = ("movement_feed", "shipment_feed", "customs_feed",

@@ -630,3 +630,18 @@ src_o AS ({_ON_TIME_SRC}),
 src_c AS ({_CLEARANCE_SRC})
 """ + "\nUNION ALL\n".join(
     f"SELECT '{t}' AS target, CAST({q} AS BIGINT) AS rows_written" for t, q in _TARGET_ROWS)
+
+# Rows per table after every table was rebuilt from the whole raw history.
+REPROCESS_HISTORY = "\nUNION ALL\n".join(
+    f"SELECT '{target}' AS target, count(*) AS row_count FROM ({statement}) t" for target, statement in (
+        ("typed_movements", TYPE_MOVEMENTS), ("typed_shipments", TYPE_SHIPMENTS), ("typed_customs", TYPE_CUSTOMS),
+        ("clean_movements", CLEAN + "SELECT * FROM cm"), ("clean_shipments", CLEAN + "SELECT * FROM cs"),
+        ("clean_customs", CLEAN + "SELECT * FROM cc"),
+        ("error_movements", f"SELECT * FROM ({SPLIT_MOVEMENTS}) s WHERE route = 'error'"),
+        ("error_shipments", f"SELECT * FROM ({SPLIT_SHIPMENTS}) s WHERE route = 'error'"),
+        ("error_customs", f"SELECT * FROM ({SPLIT_CUSTOMS}) s WHERE route = 'error'"),
+        ("dim_container", DIM_CONTAINER), ("dim_shipment", DIM_SHIPMENT), ("dim_terminal", DIM_TERMINAL),
+        ("fact_container_movement", CLEAN + "SELECT * FROM fact"),
+        ("throughput_daily", CLEAN + "SELECT DISTINCT terminal_id, CAST(arrival_time AS DATE) FROM cm"),
+        ("on_time_daily", CLEAN + "SELECT DISTINCT CAST(actual_eta AS DATE) FROM delay"),
+        ("clearance_daily", CLEAN + "SELECT DISTINCT CAST(clearance_time AS DATE) FROM cc")))

@@ -133,13 +133,13 @@ class Store:
 
 
 def create_layer_tables(spark: SparkSession, store: Store, replace: bool = False,
-                        names: list[str] | None = None) -> DataFrame:
+                        names: list[str] | None = None, keep_raw: bool = False) -> DataFrame:
     """Create the declared tables of ``store``; with ``replace`` reset the whole store.
 
     Idempotent: an existing table is left as it is unless ``replace`` is set.  A
     reset empties every table together with the index of loaded files and the
     progress of all steps, so the next run starts as the first one did; only the
-    run history stays.  If it is stopped half-way, it has to be repeated.
+    run history stays, and the raw feeds with ``keep_raw``.  If it is stopped half-way, it has to be repeated.
     Returns one row per table: name, layer, path, column list and whether it
     was created by this call.
     """
@@ -156,7 +156,7 @@ def create_layer_tables(spark: SparkSession, store: Store, replace: bool = False
     for name in names or list(LAYER_TABLES):
         layer, schema = LAYER_TABLES[name]
         made = False
-        if replace or not store.exists(spark, name):
+        if (replace and not (keep_raw and layer == "bronze")) or not store.exists(spark, name):
             empty = spark.createDataFrame([], schema)
             writer = empty.write.mode("overwrite").option("partitionOverwriteMode", "static")
             if name.startswith("routed_"):

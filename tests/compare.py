@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("movement_feed", "shipment_feed", "customs_feed", "landing_lines",
+TABLES = ("movement_feed", "shipment_feed", "customs_feed", "reefer_feed", "landing_lines",
           "throughput_daily", "on_time_daily", "clearance_daily")
 
 

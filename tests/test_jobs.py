@@ -13,6 +13,7 @@ from harborlake.plans import history, jobs
 from harborlake.sources.landing import landing_file_inventory
 from harborlake.sources.tables import LAYER_TABLES, Store, create_layer_tables
 from tests import edge_files as E
+from tests.conftest import data_dir
 
 D = dt.date
 
@@ -172,3 +173,13 @@ def test_raw_tables_kept_elsewhere_are_read_in_place(spark, tmp_path):
         assert jobs.type_new_rows(spark, store, S.MOVEMENTS) == typed
         assert sum(jobs.split_new_rows(spark, store, S.MOVEMENTS, E.NOW)) == typed
     assert Store(store.root).read(spark, "movement_feed").count() == 1
+
+
+def test_reprocessing_rebuilds_everything_and_leaves_nothing_to_do(spark, tmp_path):
+    store = Store(str(tmp_path / "again"), data_dir("sf0.001"))
+    first = sorted(jobs.reprocess_history(spark, store, E.NOW).collect())
+    assert sorted(jobs.reprocess_history(spark, store, E.NOW).collect()) == first
+    assert [jobs.type_new_rows(spark, store, f) for f in S.FEEDS] == [0, 0, 0]
+    assert [jobs.split_new_rows(spark, store, f, E.NOW) for f in S.FEEDS] == [(0, 0)] * 3
+    stamps = jobs.read(spark, store, "throughput_daily").select("last_updated_ts").distinct().collect()
+    assert [str(r[0]) for r in stamps] == [E.NOW]
