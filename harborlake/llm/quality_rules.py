@@ -146,11 +146,11 @@ def judged(measures: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> Da
             .drop("__stratum", "__cuts"))
 
 
-def _learned(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
-    counts = stored(measured(docs.select("doc_id", "lang", "text")).drop("text"), "measures")
+def _learned(measures: DataFrame, labels: DataFrame) -> DataFrame:
+    """The cut-offs learned from the measured documents that have a label."""
     marks = labels.where("doc_id is not null and quality is not null") \
         .groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
-    return counts, stored(fit_cutoffs(counts.join(marks, "doc_id")), "cutoffs")
+    return stored(fit_cutoffs(measures.select("doc_id", "lang", "__measures").join(marks, "doc_id")), "cutoffs")
 
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -160,12 +160,13 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     labelled twice counts as good only if both say so.  Null and empty texts have no words
     and fail.  Repeated rows are judged alike.  Other columns are ignored.
     """
-    counts, cutoffs = _learned(docs, labels)
-    return judged(counts, cutoffs).select(
+    counts = stored(measured(docs.select("doc_id", "lang", "text")).drop("text"), "measures")
+    return judged(counts, _learned(counts, labels)).select(
         "doc_id", "__measures.*", F.col("__failed").alias("base_failed"), F.col("__kept").alias("kept"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass, with all their columns; see :func:`quality_verdicts`."""
-    _, cutoffs = _learned(docs, labels)
-    return judged(measured(docs), cutoffs).where("__kept").drop("__measures", "__failed", "__kept")
+    # Stored with their texts: measuring costs far more than writing and reading them.
+    counts = stored(measured(docs), "measures")
+    return judged(counts, _learned(counts, labels)).where("__kept").drop("__measures", "__failed", "__kept")
