@@ -1,4 +1,4 @@
-"""Keyed upsert of a source into a target, composed from joins.
+"""Keyed upsert of a source into a target by one full outer join.
 
 Matches overwrite the value columns and take the stamp; source keys with no
 stored row are inserted with the stamp; every other stored row is kept exactly.
@@ -36,17 +36,10 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], values: Se
     src = source.select(*[F.col(k).alias(f"_src_{k}") for k in keys],
                         *[F.col(v).alias(f"_src_{v}") for v in values],
                         F.lit(True).alias("_hit"))
-    joined = target.join(src, _match(target, src, keys, null_safe), "left")
-    hit = F.col("_hit").isNotNull()
-    stamp_now = timestamp_literal(now)
-    updated = joined.select(
-        *[F.col(k) for k in keys],
-        *[F.when(hit, F.col(f"_src_{v}")).otherwise(F.col(v)).alias(v) for v in values],
-        F.when(hit, stamp_now).otherwise(F.col(stamp)).alias(stamp),
-        hit.alias("_changed"))
-    stored_keys = target.select(*[F.col(k).alias(f"_src_{k}") for k in keys]).distinct()
-    fresh = source.join(stored_keys, _match(source, stored_keys, keys, null_safe), "left_anti")
-    inserted = fresh.select(*keys, *values, stamp_now.alias(stamp), F.lit(True).alias("_changed"))
-    out = updated.unionByName(inserted)
-    extra = [F.col("_changed").alias(changed)] if changed else []
-    return out.select(*[c for c in target.columns], *extra)
+    joined = target.withColumn("_stored", F.lit(True)).join(src, _match(target, src, keys, null_safe), "full_outer")
+    hit, stored = F.col("_hit").isNotNull(), F.col("_stored").isNotNull()
+    out = {k: F.when(stored, F.col(k)).otherwise(F.col(f"_src_{k}")) for k in keys}
+    out |= {v: F.when(hit, F.col(f"_src_{v}")).otherwise(F.col(v)) for v in values}
+    out[stamp] = F.when(hit, timestamp_literal(now)).otherwise(F.col(stamp))
+    marks = [hit.alias(changed)] if changed else []
+    return joined.select(*[out[c].alias(c) for c in target.columns], *marks)

@@ -357,16 +357,19 @@ def _each_feed(fn, feeds: Sequence[S.Feed]) -> list:
         return list(pool.map(fn, feeds))
 
 
-def run_once(spark: SparkSession, store: Store, lines: DataFrame, as_of: str, now: str,
-             feeds: Sequence[S.Feed] = S.FEEDS, log: RunLog | None = None) -> DataFrame:
+def run_once(spark: SparkSession, store: Store, lines: DataFrame, as_of: str | None = None,
+             now: str | None = None, feeds: Sequence[S.Feed] = S.FEEDS, log: RunLog | None = None) -> DataFrame:
     """Load new files, type, split, then refresh the three KPI tables.
 
     Each step commits on its own and is recorded in the run history, so a
     failed step leaves earlier steps in place and a rerun resumes where the
     last one stopped.  Within a phase the feeds run concurrently; the KPIs
     start only after all three splits, since two of them join across feeds.
+    ``now`` is the current time (UTC) and ``as_of`` its date unless given.
     Returns rows written per target.
     """
+    now = now or f"{now_utc():%Y-%m-%d %H:%M:%S}"
+    as_of = as_of or now[:10]
     log = log or RunLog(spark, store)
     written: dict[str, int] = {}
 
