@@ -1,8 +1,9 @@
-"""Removal of boilerplate lines by the number of distinct sites they appear on.
+"""Removal of repeated lines by the number of distinct sites or documents they appear in.
 
 One sketch of sites per line, merged by aggregation, tells clear cases apart;
-lines whose estimate is close to the limit get an exact distinct count.  Of a
-line that spread over enough sites the first occurrence stays.
+lines whose estimate is close to the limit get an exact distinct count.  Long
+lines are never alike by chance, so a second document is enough for them.  Of a
+line that spread far enough the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -17,33 +18,45 @@ LOG_K = 10
 MARGIN = 4 * 1.04 / 2 ** (LOG_K / 2)
 
 
-def _lines(docs: DataFrame, id_col: str, site_col: str, text_col: str, min_words: int) -> DataFrame:
-    """One row per line of ``min_words`` words or more: key, site, place (doc, text_hash, line number)."""
+def _lines(docs: DataFrame, id_col: str, site_col: str, text_col: str, min_sites: int, min_words: int,
+           short_sites: int, long_words: int) -> DataFrame:
+    """One row per line: key, limit, site (of long lines: document), place (doc, text_hash, line number)."""
     rows = identified(docs.withColumn("__pair", F.struct(F.col(id_col), F.col(site_col))), "__pair", text_col)
     line = F.btrim(F.col("line"), F.lit(SEPARATORS))
+    site = F.coalesce(F.concat(F.lit("s"), F.col(f"doc.{site_col}").cast("string")), F.lit(""))
+    document = F.concat_ws(" ", "text_hash", F.col(f"doc.{id_col}").cast("string"))
     return (rows.select("doc", "text_hash", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-            .where(F.size(words(F.col("line"))) >= min_words)
+            .withColumn("size", F.size(words(F.col("line"))))
+            .where((F.col("size") >= min_words) | F.col("line").rlike(r"\p{L}"))
             .select(F.struct(F.xxhash64(line).alias("a"), F.xxhash64(F.lit(1), line).alias("b")).alias("key"),
-                    F.coalesce(F.concat(F.lit("s"), F.col(f"doc.{site_col}").cast("string")), F.lit("")).alias("site"),
+                    F.when(F.col("size") >= long_words, 2).when(F.col("size") >= min_words, min_sites)
+                    .otherwise(short_sites).alias("limit"),
+                    F.when(F.col("size") >= long_words, document).otherwise(site).alias("site"),
                     F.struct(F.col(f"doc.{id_col}").isNull().alias("no_id"), F.col(f"doc.{id_col}").alias("doc"),
                              "text_hash", "at").alias("place")))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", site_col: str = "source", text_col: str = "text",
-                   min_sites: int = 3, min_words: int = 4) -> DataFrame:
+                   min_sites: int = 3, min_words: int = 4, short_sites: int = 10, long_words: int = 20) -> DataFrame:
     """(doc, text_hash, lines): the 0-based numbers of the lines to remove from each document.
 
-    A line counts if it has ``min_words`` words or more, compared without the white space
-    around it; it is boilerplate if ``min_sites`` different sites have it (null is a site of
-    its own).  Its occurrence with the least (id, line number) stays; null ids come last.
+    Lines are compared without the white space around them.  A line is a repeat if
+    ``min_sites`` different sites have it (null is a site of its own).  One of fewer than
+    ``min_words`` words needs ``short_sites`` sites and a letter, so that rules and brackets
+    stay; one of ``long_words`` words or more needs only two documents, of whatever site.
+    The occurrence with the least (id, line number) stays; null ids come last.
     """
-    lines = stored(_lines(docs, id_col, site_col, text_col, min_words), "lines")
-    spread = lines.groupBy("key").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(LOG_K))).alias("sites"), F.min("place").alias("first"))
-    near = F.abs(F.col("sites") - min_sites) <= F.greatest(F.lit(1.0), F.lit(MARGIN * min_sites))
-    spread = stored(spread.where(near | (F.col("sites") > min_sites)).withColumn("near", near), "spread")
-    exact = (lines.join(spread.where("near").select("key"), "key").select("key", "site").distinct()
-             .groupBy("key").agg(F.count(F.lit(1)).alias("exact")).where(F.col("exact") >= min_sites))
+    lines = stored(_lines(docs, id_col, site_col, text_col, min_sites, min_words, short_sites, long_words), "lines")
+    limit = F.col("limit")
+    # Two different sites need no sketch: the least and the greatest name differ.
+    spread = lines.groupBy("key", "limit").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.when(limit != 2, F.col("site")), F.lit(LOG_K))).alias("sites"),
+        (F.min("site") != F.max("site")).alias("two"), F.min("place").alias("first"))
+    near = (limit != 2) & (F.abs(F.col("sites") - limit) <= F.greatest(F.lit(1.0), MARGIN * limit))
+    above = F.when(limit == 2, F.col("two")).otherwise(F.col("sites") > limit)
+    spread = stored(spread.where(near | above).withColumn("near", near), "spread")
+    exact = (lines.join(spread.where("near").select("key"), "key").select("key", "limit", "site").distinct()
+             .groupBy("key", "limit").agg(F.count(F.lit(1)).alias("exact")).where("exact >= limit"))
     widespread = (spread.where("not near").select("key", "first")
                   .union(spread.where("near").join(exact, "key").select("key", "first")))
     return (lines.join(widespread, "key").where("place != first")
@@ -51,14 +64,15 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", site_col: str = "sou
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", site_col: str = "source",
-                           text_col: str = "text", min_sites: int = 3, min_words: int = 4) -> DataFrame:
-    """``docs`` with boilerplate lines cut from the text and their number as ``__removed``.
+                           text_col: str = "text", min_sites: int = 3, min_words: int = 4,
+                           short_sites: int = 10, long_words: int = 20) -> DataFrame:
+    """``docs`` with repeated lines cut from the text and their number as ``__removed``.
 
     All rows and columns stay; texts that lose nothing, null ones included, stay as they
     are.  A text may end up empty.  Rows equal in id and text are cut alike.  See
     :func:`repeated_lines` for what is removed.
     """
-    gone = repeated_lines(docs, id_col, site_col, text_col, min_sites, min_words).select(
+    gone = repeated_lines(docs, id_col, site_col, text_col, min_sites, min_words, short_sites, long_words).select(
         F.col("doc").alias("__doc"), F.col("text_hash").alias("__hash"), F.col("lines").alias("__gone"))
     text = F.coalesce(docs[text_col], F.lit(""))
     return (docs.join(gone.hint("shuffle_hash"), docs[id_col].eqNullSafe(F.col("__doc"))
@@ -71,7 +85,7 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", site_col: st
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """Documents (doc_id, text, source, n_chars, ...) without boilerplate lines.
+    """Documents (doc_id, text, source, n_chars, ...) without repeated lines.
 
     ``n_chars`` is brought up to date.  Documents left without a word by it are dropped:
     everything they said stays elsewhere.
