@@ -1,121 +1,87 @@
-"""Search for benchmark items inside documents by SimHash and exact comparison.
+"""Search for benchmark items inside documents by rare shingles and exact comparison.
 
-Where a document shares a five-word shingle with the benchmark, windows as long
-as the items are laid at both ends of the shared stretch.  Windows and items get
-64-bit SimHash fingerprints of their words; an index over 12 blocks of the bits
-finds every item within a Hamming distance of 11, because 11 differing bits
-leave one block untouched.  Found pairs are compared exactly by the weighted
-Jaccard similarity of their shingles.
+A window similar enough to an item holds most of its five-word shingles, so it
+holds one of the item's rarest few.  Documents that share one of those are
+compared with the item: windows as long as the item are laid at each shingle the
+two share, which is where the best window starts, and those with enough shared
+shingles are compared exactly by weighted Jaccard similarity.  Nothing is missed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from harborlake.llm.common import identified, stored, without, words
 
 SHINGLE = 5
-RADIUS = 11
-BLOCKS = RADIUS + 1
 _GRAMS = ("if(size({w}) < 5, array(), transform(sequence(0, size({w}) - 5), "
           "i -> xxhash64({w}[i], {w}[i + 1], {w}[i + 2], {w}[i + 3], {w}[i + 4])))")
 
 
 def _with_grams(rows: DataFrame) -> DataFrame:
-    """Columns ``words`` and ``grams`` (hashes of all runs of five words) from ``text``."""
-    return rows.withColumn("words", words(F.col("text"))).withColumn("grams", F.expr(_GRAMS.format(w="words")))
+    """Columns ``grams`` (hashes of all runs of five words of ``text``) and ``n_grams``."""
+    return (rows.withColumn("words", words(F.col("text")))
+            .withColumns({"grams": F.expr(_GRAMS.format(w="words")),
+                          "n_grams": F.greatest(F.size("words") - (SHINGLE - 1), F.lit(0))}).drop("words"))
 
 
-def _fingerprints(windows: DataFrame, keys: list[str]) -> DataFrame:
-    """A 64-bit SimHash per row of ``keys`` over the column ``words``.
-
-    Bit counts are kept two to a number, in its upper and lower half.
-    """
-    pair = F.lit(1 | 1 << 32)
-    h = F.col("h")
-    sums = [F.sum(F.shiftrightunsigned(h, k).bitwiseAND(pair)).alias(f"c{k}") for k in range(32)]
-    counted = (windows.select(*keys, F.explode("words").alias("word"))
-               .withColumn("h", F.xxhash64("word")).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *sums))
-    bits = F.lit(0).cast("long")
-    for k in range(32):
-        low, high = F.col(f"c{k}").bitwiseAND(F.lit(2**32 - 1)), F.shiftrightunsigned(F.col(f"c{k}"), 32)
-        for count, place in ((low, k), (high, k + 32)):
-            one = F.lit(1 << place if place < 63 else -(1 << 63))
-            bits = bits.bitwiseOR(F.when(2 * count > F.col("n"), one).otherwise(F.lit(0).cast("long")))
-    # Stored, so that the long expression is worked out once and not copied into each block.
-    return stored(counted.select(*keys, F.col("n").alias("n_words"), bits.alias("bits")), "fingerprints")
-
-
-def _blocks(rows: DataFrame) -> DataFrame:
-    """One row per block of the fingerprint: its number and its value."""
-    edges = [64 * k // BLOCKS for k in range(BLOCKS + 1)]
-    parts = [F.shiftrightunsigned("bits", low).bitwiseAND(F.lit((1 << high - low) - 1))
-             for low, high in zip(edges, edges[1:])]
-    return rows.select("*", F.posexplode(F.array(*parts)).alias("block", "value"))
-
-
-def weighted_similarity(a: str, b: str) -> Column:
-    """Weighted Jaccard similarity of two arrays of shingles, weighed by how often each occurs."""
-    both = (f"aggregate(array_intersect({a}, {b}), 0L, (s, g) -> s + "
-            f"least(size(filter({a}, x -> x = g)), size(filter({b}, x -> x = g))))")
-    return F.expr(f"{both} / (size({a}) + size({b}) - {both})")
+def _rarest(items: DataFrame, shared: DataFrame, threshold: float) -> DataFrame:
+    """(item, gram): of each item so many of its rarest shingles that no similar window lacks them all."""
+    often = shared.groupBy("gram").agg(F.count(F.lit(1)).alias("often"))
+    copies = (items.select("item", "n_grams", F.explode("grams").alias("gram"))
+              .groupBy("item", "n_grams", "gram").agg(F.count(F.lit(1)).alias("copies")))
+    before = F.sum("copies").over(Window.partitionBy("item").orderBy(F.coalesce("often", F.lit(0)), "gram")
+                                  .rowsBetween(Window.unboundedPreceding, -1))
+    return (copies.join(often, "gram", "left").withColumn("before", F.coalesce(before, F.lit(0)))
+            .where(F.col("before") <= F.col("n_grams") - F.ceil(threshold * F.col("n_grams") - 1e-9))
+            .select("item", "gram"))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_id: str = "item_id", item_text: str = "text", threshold: float = 0.8) -> DataFrame:
     """(doc, text_hash, item, similarity, start, n_words): items found in documents.
 
-    An item is in a document if a window of as many words has a weighted shingle
-    similarity of ``threshold`` or more; the best window's first word and size are given.
-    Items of fewer than five words have no shingle and are never found.  Null texts are
-    empty, null ids are ids of their own, items with equal ids and texts are one.  Other
-    columns are ignored.
+    An item is in a document if a window of as many words, or the whole document where that
+    is shorter, has a weighted shingle similarity of ``threshold`` or more; the best window's
+    first word and size are given.  Items of fewer than five words have no shingle and are
+    never found.  Null texts are empty, null ids are ids of their own, items with equal ids
+    and texts are one.  Other columns are ignored.
     """
-    items = identified(items, item_id, item_text).withColumnRenamed("doc", "item").distinct()
-    items = stored(_with_grams(items).where("size(grams) > 0"), "items")
+    # Structs as keys, because a null inside a struct equals another one.
+    items = identified(items, item_id, item_text).distinct()
+    items = stored(_with_grams(items).where("n_grams > 0")
+                   .select(F.struct("doc", "text_hash").alias("item"), "grams", "n_grams"), "items")
     known = stored(items.select(F.explode_outer("grams").alias("gram")).distinct(), "known")
-    rows = identified(docs, id_col, text_col)
     # The plain explode adds a test for empty arrays, which would work out the words per shingle again.
-    shared = stored(_with_grams(rows).select("doc", "text_hash", F.posexplode_outer("grams").alias("at", "gram"))
-                    .join(known, "gram").select("doc", "text_hash", "at").distinct(), "shared")
-    along = Window.partitionBy("doc", "text_hash").orderBy("at")
-    ends = (shared.withColumn("starts", F.coalesce(F.lag("at").over(along) != F.col("at") - 1, F.lit(True)))
-            .withColumn("stops", F.coalesce(F.lead("at").over(along) != F.col("at") + 1, F.lit(True)))
-            .groupBy("doc", "text_hash").agg(
-                F.collect_list(F.when(F.col("starts"), F.col("at"))).alias("starts"),
-                F.collect_list(F.when(F.col("stops"), F.col("at") + SHINGLE)).alias("stops"))
-            .withColumnsRenamed({"doc": "d", "text_hash": "h"}))
-    touched = (rows.join(ends.hint("shuffle_hash"), F.col("doc").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("h")))
-               .dropDuplicates(["doc", "text_hash"]).drop("d", "h"))
-    # Distinct item lengths, at most one number per length up to the longest item.
-    sizes = F.array(*[F.lit(r.size) for r in items.select(F.size("words").alias("size")).distinct().collect()])
-    spots = F.array_distinct(F.flatten(F.transform(sizes.cast("array<int>"), lambda size: F.transform(
-        F.concat("starts", F.transform("stops", lambda stop: stop - size)),
-        lambda start: F.struct(start.alias("start"), size.alias("size"))))))
-    places = (_with_grams(touched).withColumn("spot", F.explode_outer(F.filter(
-                  spots, lambda s: (s.start >= 0) & (s.start + s.size <= F.size("words")))))
-              .where("spot is not null")
-              .select("doc", "text_hash", "spot.*", F.expr("slice(words, spot.start + 1, spot.size)").alias("words"),
-                      F.expr(f"slice(grams, spot.start + 1, spot.size - {SHINGLE - 1})").alias("grams"))
-              .withColumn("content", F.struct(F.xxhash64("words").alias("a"), F.xxhash64(F.lit(1), "words").alias("b"))))
-    places = stored(places, "windows")
-    windows = stored(places.groupBy("content").agg(F.first("words").alias("words"), F.first("grams").alias("grams")),
-                     "contents")
-    near = (_blocks(_fingerprints(windows, ["content"]))
-            .join(_blocks(_fingerprints(items, ["item", "text_hash"])).withColumnRenamed("bits", "item_bits"),
-                  ["n_words", "block", "value"])
-            .where(F.bit_count(F.col("bits").bitwiseXOR(F.col("item_bits"))) <= RADIUS)
-            .select("content", "item", "text_hash").distinct())
-    found = (near.join(windows.select("content", "grams"), "content")
-             .join(items.select(F.col("item").alias("i"), F.col("text_hash").alias("h"), F.col("grams").alias("item_grams")),
-                   F.col("item").eqNullSafe(F.col("i")) & (F.col("text_hash") == F.col("h")))
-             .select("content", "item", weighted_similarity("grams", "item_grams").alias("similarity"))
+    shared = stored(_with_grams(identified(docs, id_col, text_col))
+                    .select(F.struct("doc", "text_hash").alias("doc"), F.col("n_grams").alias("length"),
+                            F.posexplode_outer("grams").alias("at", "gram"))
+                    .join(known, "gram").distinct(), "shared")
+    pairs = shared.select("doc", "gram").join(_rarest(items, shared, threshold), "gram").select("doc", "item").distinct()
+    spots = shared.groupBy("doc", "length").agg(F.array_sort(F.collect_list(F.struct("at", "gram"))).alias("spots"))
+    hits = (pairs.join(spots, "doc").join(items, "item")
+            .withColumn("hits", F.expr("filter(spots, x -> array_contains(grams, x.gram))")).drop("spots")
+            .withColumn("size", F.least("n_grams", "length"))
+            .withColumn("least", F.ceil(threshold * (F.col("n_grams") + F.col("size")) / (1 + threshold) - 1e-9).cast("int"))
+            .where("size(hits) >= least"))
+    # A window moved on to its first shared shingle loses none, unless the document ends before.
+    starts = F.expr("""array_distinct(transform(filter(sequence(0, size(hits) - least),
+        i -> hits[i + least - 1].at < least(hits[i].at, length - size) + size),
+        i -> least(hits[i].at, length - size)))""")
+    last = F.expr("if(hits[size(hits) - least].at >= length - size, array(length - size), array())")
+    windows = (hits.withColumn("start", F.explode(F.array_union(starts, last)))
+               .withColumn("inside", F.expr("transform(filter(hits, x -> x.at >= start and x.at < start + size), x -> x.gram)")))
+    both = F.expr("""if(size(array_distinct(grams)) = size(grams), size(array_distinct(inside)),
+        aggregate(array_distinct(inside), 0, (s, g) -> s +
+            least(size(filter(inside, x -> x = g)), size(filter(grams, x -> x = g)))))""")
+    found = (windows.withColumn("both", both)
+             .withColumn("similarity", F.col("both") / (F.col("n_grams") + F.col("size") - F.col("both")))
              .where(F.col("similarity") >= threshold))
-    best = F.max_by(F.struct("similarity", "start", F.col("size").alias("n_words")), F.struct("similarity", -F.col("start")))
-    return (places.select("doc", "text_hash", "start", "size", "content").join(found, "content")
-            .groupBy("doc", "text_hash", "item").agg(best.alias("best"))
-            .select("doc", "text_hash", "item", "best.*"))
+    best = F.max_by(F.struct("similarity", "start", (F.col("size") + SHINGLE - 1).alias("n_words")),
+                    F.struct("similarity", -F.col("start")))
+    return (found.groupBy("doc", F.col("item.doc").alias("name")).agg(best.alias("best"))
+            .select("doc.doc", "doc.text_hash", F.col("name").alias("item"), "best.*"))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
