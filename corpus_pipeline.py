@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harborlake.llm.common import stored, without
+from harborlake.llm.common import one_of_each, stored, without
 from harborlake.llm.decontamination import drop_contaminated
 from harborlake.llm.line_dedup import drop_repeated_lines
 from harborlake.llm.mixing import with_taken_words
@@ -33,8 +33,8 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each class of near duplicates."""
-    return without(docs, similar_texts(docs).where(~F.col("first")))
+    """The first document of each class of near duplicates, once where its row is repeated."""
+    return one_of_each(without(docs, similar_texts(docs).where(~F.col("first"))))
 
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

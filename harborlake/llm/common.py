@@ -45,3 +45,9 @@ def without(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id",
     return docs.join(gone.hint("shuffle_hash"),
                      docs[id_col].eqNullSafe(F.col("__doc")) & (F.xxhash64(text) == F.col("__hash")),
                      "left_anti")
+
+
+def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one row of those equal in id and text (null texts are empty); all columns stay."""
+    return (docs.withColumn("__hash", F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))))
+            .dropDuplicates([id_col, "__hash"]).drop("__hash"))
