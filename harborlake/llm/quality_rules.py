@@ -1,11 +1,11 @@
 """Document quality rules whose cut-offs come with a bound on false rejections.
 
 Each rule rejects documents whose ratio lies above a cut-off.  Cut-offs are
-chosen per rule and language on labelled documents: going from mild to strict,
-a cut-off is allowed while the exact binomial bound proves, jointly over all
-rules and languages, that it rejects no more than a given share of good
-documents; of the allowed ones, the one that sorts the labelled documents best
-is taken.  A language with too few labels to prove anything gets no cut-off.
+chosen per rule and language on labelled documents: going from mild to strict
+with all rules at once, cut-offs are allowed while the exact binomial bound
+proves, jointly over all languages, that together they reject no more than a
+given share of good documents; of the allowed ones, the one of each rule that
+sorts the labelled documents best is taken.  A language with too few labels to prove anything gets no cut-off.
 """
 
 from __future__ import annotations
@@ -106,26 +106,30 @@ def fit_cutoffs(judged: DataFrame, stratum: str = "lang", max_false: float = 0.0
                 risk: float = 0.05) -> DataFrame:
     """(stratum, cutoffs) from labelled documents: columns ``stratum``, ``good``, ``__measures``.
 
-    With probability 1 - ``risk`` no rule rejects more than ``max_false`` of the good
-    documents of any stratum.
+    With probability 1 - ``risk`` the rules together reject no more than ``max_false`` of the
+    good documents of any stratum.
     """
     rules = _rules(F.col("__measures"))
-    grid = F.explode(F.array(*[F.struct(F.lit(name).alias("rule"), value.cast("double").alias("value"),
-                                        F.array(*map(F.lit, cuts)).alias("cuts"))
-                               for name, (value, cuts) in rules.items()]))
-    tried = (judged.where("good is not null").select(F.col(stratum).alias("stratum"), "good", grid.alias("r"))
+    grid = F.array(*[F.struct(F.lit(name).alias("rule"), value.cast("double").alias("value"),
+                              F.array(*map(F.lit, cuts)).alias("cuts")) for name, (value, cuts) in rules.items()])
+    marked = judged.where("good is not null").select(F.col(stratum).alias("stratum"), "good", grid.alias("rules"))
+    tried = (marked.select("stratum", "good", F.explode("rules").alias("r"))
              .select("stratum", "good", "r.rule", "r.value", F.posexplode("r.cuts").alias("step", "cut"))
              .groupBy("stratum", "rule", "step", "cut").agg(
-                 F.count_if("good").alias("n"), F.count_if(F.col("good") & (F.col("value") > F.col("cut"))).alias("k"),
                  F.count_if(F.col("good") == (F.col("value") > F.col("cut"))).alias("wrong"),
                  F.count_if(~F.col("good")).alias("bad")))
-    tests = tried.select(F.count_distinct(F.struct("stratum", "rule")).alias("tests"))
-    proven = (tried.withColumn("tail", binomial_tail("k", "n", max_false)).crossJoin(F.broadcast(tests))
-              .withColumn("fails", F.col("tail") > F.lit(risk) / F.col("tests")))
+    # A step sets every rule to its cut-off of that number, or to its last one.
+    steps = F.sequence(F.lit(0), F.lit(max(len(cuts) for _, cuts in rules.values()) - 1))
+    together = (marked.where("good").select("stratum", "rules", F.explode(steps).alias("step"))
+                .groupBy("stratum", "step").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.expr(
+                    "exists(rules, r -> r.value > r.cuts[least(step, size(r.cuts) - 1)])")).alias("k")))
+    tests = together.select(F.count_distinct(F.struct("stratum")).alias("tests"))
     # Tests go from mild to strict and stop at the first failure, which needs no further correction.
-    stop = proven.groupBy("stratum", "rule").agg(F.min(F.when(F.col("fails"), F.col("step"))).alias("stop"))
-    allowed = (proven.join(stop.withColumnsRenamed({"stratum": "s", "rule": "r"}),
-                           F.col("stratum").eqNullSafe(F.col("s")) & (F.col("rule") == F.col("r")))
+    # Milder cut-offs of single rules reject only documents that the tested step rejects too.
+    stop = (together.withColumn("tail", binomial_tail("k", "n", max_false)).crossJoin(F.broadcast(tests))
+            .groupBy(F.col("stratum").alias("s"))
+            .agg(F.min(F.when(F.col("tail") > F.lit(risk) / F.col("tests"), F.col("step"))).alias("stop")))
+    allowed = (tried.join(stop, F.col("stratum").eqNullSafe(F.col("s")))
                .where("(stop is null or step < stop) and wrong < bad"))
     best = allowed.groupBy("stratum", "rule").agg(F.min_by("cut", F.struct("wrong", "step")).alias("cut"))
     return best.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cut"))).alias("cutoffs"))
