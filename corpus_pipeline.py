@@ -28,8 +28,11 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that many sources share."""
-    return drop_repeated_lines(docs)
+    """Documents without repeated lines.
+
+    Near duplicates go first: without the lines they share, their rests would no longer be alike.
+    """
+    return drop_repeated_lines(near_duplicates(spark, docs, sf_dir))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
