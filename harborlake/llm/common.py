@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harborlake.session import new_run_dir
@@ -10,6 +14,25 @@ from harborlake.session import new_run_dir
 # Characters that separate words: blank, tab, line feed, vertical tab, form feed, return.
 SEPARATORS = " \t\n\x0b\x0c\r"
 
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
+
+@contextmanager
+def passing_files(spark: SparkSession) -> Iterator[None]:
+    """Deletes at its end what :func:`stored` wrote inside the block.
+
+    Results that read those files must have been written by then.
+    """
+    made: list[str] = []
+    token = _passing.set(made)
+    try:
+        yield
+    finally:
+        _passing.reset(token)
+        for path in made:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once below the session's shared folder and read back.
@@ -17,7 +40,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Cuts the lineage: a lost executor re-reads the files instead of repeating
     the work, and an expensive Python stage runs exactly once.
     """
-    path = new_run_dir(df.sparkSession, name) + "/data"
+    folder = new_run_dir(df.sparkSession, name)
+    if (made := _passing.get()) is not None:
+        made.append(folder)
+    path = folder + "/data"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -47,7 +73,12 @@ def without(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id",
                      "left_anti")
 
 
-def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row of those equal in id and text (null texts are empty); all columns stay."""
-    return (docs.withColumn("__hash", F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))))
-            .dropDuplicates([id_col, "__hash"]).drop("__hash"))
+def first_of_each(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` without those named by ``dropped``, and with one row of those equal in id and text.
+
+    Null texts are empty.  Repeated rows are reduced before the join, which then needs no
+    second shuffle of the texts.
+    """
+    key = F.struct(F.col(id_col).alias("doc"), F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("text_hash"))
+    gone = dropped.select(F.struct("doc", "text_hash").alias("__key")).distinct()
+    return docs.withColumn("__key", key).dropDuplicates(["__key"]).join(gone, "__key", "left_anti").drop("__key")

@@ -25,19 +25,21 @@ def _lines(docs: DataFrame, id_col: str, site_col: str, text_col: str, min_sites
     line = F.btrim(F.col("line"), F.lit(SEPARATORS))
     site = F.coalesce(F.concat(F.lit("s"), F.col(f"doc.{site_col}").cast("string")), F.lit(""))
     document = F.concat_ws(" ", "text_hash", F.col(f"doc.{id_col}").cast("string"))
-    return (rows.select("doc", "text_hash", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    return (rows.withColumn("n_words", F.size(words(F.col("text"))))
+            .select("doc", "text_hash", "n_words", F.posexplode(F.split("text", "\n")).alias("at", "line"))
             .withColumn("size", F.size(words(F.col("line"))))
             .where((F.col("size") >= min_words) | F.col("line").rlike(r"\p{L}"))
             .select(F.struct(F.xxhash64(line).alias("a"), F.xxhash64(F.lit(1), line).alias("b")).alias("key"),
                     F.when(F.col("size") >= long_words, 2).when(F.col("size") >= min_words, min_sites)
                     .otherwise(short_sites).alias("limit"),
-                    F.when(F.col("size") >= long_words, document).otherwise(site).alias("site"),
+                    F.when(F.col("size") >= long_words, document).otherwise(site).alias("site"), "size",
                     F.struct(F.col(f"doc.{id_col}").isNull().alias("no_id"), F.col(f"doc.{id_col}").alias("doc"),
-                             "text_hash", "at").alias("place")))
+                             "text_hash", "at", "n_words").alias("place")))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", site_col: str = "source", text_col: str = "text",
-                   min_sites: int = 3, min_words: int = 4, short_sites: int = 10, long_words: int = 20) -> DataFrame:
+                   min_sites: int = 3, min_words: int = 4, short_sites: int = 10, long_words: int = 20,
+                   whole_copies: float = 1.0) -> DataFrame:
     """(doc, text_hash, lines): the 0-based numbers of the lines to remove from each document.
 
     Lines are compared without the white space around them.  A line is a repeat if
@@ -45,6 +47,10 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", site_col: str = "sou
     ``min_words`` words needs ``short_sites`` sites and a letter, so that rules and brackets
     stay; one of ``long_words`` words or more needs only two documents, of whatever site.
     The occurrence with the least (id, line number) stays; null ids come last.
+
+    A document that has repeats in common with an earlier one loses none of them if they are more
+    than ``whole_copies`` of all words of the two: it is a copy to be dropped as a whole, which is
+    easy to see only as long as the document is whole.
     """
     lines = stored(_lines(docs, id_col, site_col, text_col, min_sites, min_words, short_sites, long_words), "lines")
     limit = F.col("limit")
@@ -59,20 +65,27 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", site_col: str = "sou
              .groupBy("key", "limit").agg(F.count(F.lit(1)).alias("exact")).where("exact >= limit"))
     widespread = (spread.where("not near").select("key", "first")
                   .union(spread.where("near").join(exact, "key").select("key", "first")))
-    return (lines.join(widespread, "key").where("place != first")
-            .groupBy("place.doc", "place.text_hash").agg(F.collect_set("place.at").alias("lines")))
+    repeats = lines.join(widespread, "key").where("place != first")
+    own, other, shared = F.first("place.n_words"), F.first("first.n_words"), F.sum("size")
+    by_origin = repeats.groupBy(F.struct("place.no_id", "place.doc", "place.text_hash").alias("of"),
+                                F.struct("first.no_id", "first.doc", "first.text_hash").alias("origin")).agg(
+        F.collect_set("place.at").alias("lines"), (shared > whole_copies * (own + other - shared)).alias("copy"))
+    return (by_origin.groupBy("of").agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("lines"),
+                                        F.bool_or(F.col("copy") & (F.col("of") != F.col("origin"))).alias("copy"))
+            .where("not copy").select("of.doc", "of.text_hash", "lines"))
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", site_col: str = "source",
                            text_col: str = "text", min_sites: int = 3, min_words: int = 4,
-                           short_sites: int = 10, long_words: int = 20) -> DataFrame:
+                           short_sites: int = 10, long_words: int = 20, whole_copies: float = 1.0) -> DataFrame:
     """``docs`` with repeated lines cut from the text and their number as ``__removed``.
 
     All rows and columns stay; texts that lose nothing, null ones included, stay as they
     are.  A text may end up empty.  Rows equal in id and text are cut alike.  See
     :func:`repeated_lines` for what is removed.
     """
-    gone = repeated_lines(docs, id_col, site_col, text_col, min_sites, min_words, short_sites, long_words).select(
+    gone = repeated_lines(docs, id_col, site_col, text_col, min_sites, min_words, short_sites, long_words,
+                          whole_copies).select(
         F.col("doc").alias("__doc"), F.col("text_hash").alias("__hash"), F.col("lines").alias("__gone"))
     text = F.coalesce(docs[text_col], F.lit(""))
     return (docs.join(gone.hint("shuffle_hash"), docs[id_col].eqNullSafe(F.col("__doc"))
@@ -84,13 +97,14 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", site_col: st
             .drop("__doc", "__hash", "__gone", "__lines"))
 
 
-def drop_repeated_lines(docs: DataFrame) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, whole_copies: float = 0.5) -> DataFrame:
     """Documents (doc_id, text, source, n_chars, ...) without repeated lines.
 
     ``n_chars`` is brought up to date.  Documents left without a word by it are dropped:
-    everything they said stays elsewhere.
+    everything they said stays elsewhere.  Copies that share more than ``whole_copies`` of
+    their words with the original, line by line, stay whole for the search of near duplicates.
     """
-    return (without_repeated_lines(docs)
+    return (without_repeated_lines(docs, whole_copies=whole_copies)
             .where((F.col("__removed") == 0) | (F.translate("text", SEPARATORS, "") != ""))
             .withColumn("n_chars", F.when(F.col("__removed") == 0, F.col("n_chars"))
                         .otherwise(F.char_length("text").cast("long")))

@@ -2,9 +2,9 @@
 
 Every source gets a budget of words.  Whole copies of the source fill what they
 can; the rest is a subset-sum problem over the histogram of document lengths:
-an even share of each length first, then a bounded-knapsack dynamic programme
-for the words still open.  Its answer is a number of documents per length, and a
-seeded hash picks that many documents.
+a seeded draw gives every length its even share, and a bounded-knapsack dynamic
+programme fits the last few documents to the words still open.  Its answer is a
+number of documents per length, and a seeded hash picks that many documents.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
 MOST_COPIES = 2.0
 SLOTS = 1024
+# Documents that the draw leaves to the exact part.
+LAST = 16
 SEED = 17
 
 
@@ -44,27 +46,34 @@ def targets(sizes: list[tuple[object, int]], weights: tuple[float, ...] = WEIGHT
     return out
 
 
-def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many documents of each length (over 0) to take to come as near ``budget`` as possible.
+def _even_share(counts: np.ndarray, number: float, start: float) -> np.ndarray:
+    """``number`` documents spread evenly over all, counted on from one length to the next."""
+    marks = np.floor(np.concatenate([[0], np.cumsum(counts)]) * (number / counts.sum()) + start)
+    return np.minimum(np.diff(marks).astype(np.int64), counts)
 
-    The budget is met exactly wherever the dynamic programme can reach it, and never exceeded.
+
+def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int = SEED) -> np.ndarray:
+    """How many documents of each length (over 0, rising) to take to come as near ``budget`` as possible.
+
+    Any run of lengths gives its share of documents but for one or two, before the last
+    ``LAST`` are chosen.  The budget is met exactly wherever those can reach it, and never exceeded.
     """
-    total = int((lengths * counts).sum())
-    take = np.minimum(counts, (counts * (min(budget, total) / max(total, 1))).astype(np.int64))
+    total, rng = int((lengths * counts).sum()), np.random.default_rng(seed)
+    if budget >= total:
+        return counts.copy()
+    take = _even_share(counts, max(0.0, counts.sum() * budget / total - LAST), rng.random())
     left = budget - int((lengths * take).sum())
-    longest = int(lengths.max(initial=0))
-    for k in np.argsort(-lengths, kind="stable"):
-        # Leave at least twice the longest document to the exact part.
-        more = min(int(counts[k] - take[k]), max(0, left - 2 * longest) // int(lengths[k]))
-        take[k] += more
-        left -= more * int(lengths[k])
-    if left <= 0:
-        return take
+    while left < 0:
+        # The shortest document that makes room enough, or else the longest taken.
+        taken = np.flatnonzero(take)
+        k = taken[min(int(np.searchsorted(lengths[taken], -left)), len(taken) - 1)]
+        take[k] -= 1
+        left += int(lengths[k])
     reached = np.zeros(left + 1, bool)
     reached[0] = True
     via_item = np.zeros(left + 1, np.int32)
     items = []
-    for k in np.argsort(-lengths, kind="stable"):
+    for k in rng.permutation(np.flatnonzero(counts > take)):
         spare, part = min(int(counts[k] - take[k]), left // int(lengths[k])), 1
         while spare and not reached[left]:
             part = min(part, spare)
@@ -86,7 +95,7 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
 
 def _plans(budgets: dict[str | None, tuple[float, int]]):
     def run(groups: pd.DataFrame) -> pd.DataFrame:
-        source = groups["source"].iloc[0]
+        source, groups = groups["source"].iloc[0], groups.sort_values("size")
         target, size = budgets[None if pd.isna(source) else source]
         copies = int(target // size) if size else 0
         lengths, counts = groups["size"].to_numpy(np.int64), groups["n"].to_numpy(np.int64)
