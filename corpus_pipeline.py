@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harborlake.llm.common import one_of_each, stored, without
+from harborlake.llm.common import first_of_each, passing_files
 from harborlake.llm.decontamination import drop_contaminated
 from harborlake.llm.line_dedup import drop_repeated_lines
 from harborlake.llm.mixing import with_taken_words
 from harborlake.llm.quality_rules import keep_good
 from harborlake.llm.similarity_join import similar_texts
+from harborlake.session import new_run_dir
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -28,16 +29,13 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without repeated lines.
-
-    Near duplicates go first: without the lines they share, their rests would no longer be alike.
-    """
-    return drop_repeated_lines(near_duplicates(spark, docs, sf_dir))
+    """Documents without repeated lines; near copies stay whole, so that the next stage finds them."""
+    return drop_repeated_lines(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each class of near duplicates, once where its row is repeated."""
-    return one_of_each(without(docs, similar_texts(docs).where(~F.col("first"))))
+    return first_of_each(docs, similar_texts(docs).where(~F.col("first")))
 
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,8 +58,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents below ``sf_dir``."""
+    """All stages over the documents below ``sf_dir``; only the stages' results stay in the shared folder."""
     docs = _table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        path = new_run_dir(spark, name) + "/data"
+        with passing_files(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
     return docs
