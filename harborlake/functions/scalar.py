@@ -7,9 +7,9 @@ whole-stage code generation and never leaves the JVM.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Field values that the CSV format turns into NULL (exact, case-sensitive).
@@ -28,11 +28,6 @@ def nullify(c: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
     return F.when(~c.isin(*tokens), c)
 
 
-def nullify_columns(df: DataFrame, columns: Iterable[str],
-                    tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
-    return df.withColumns({c: nullify(F.col(c), tokens) for c in columns})
-
-
 def parse_timestamp(c: Column) -> Column:
     """Zone-less timestamp from exactly ``yyyy-MM-dd HH:mm:ss``; NULL otherwise."""
     return F.when(c.rlike(TIMESTAMP_LAYOUT), c.try_cast("timestamp_ntz"))
@@ -92,13 +87,6 @@ def timestamp_literal(value: str | dt.datetime) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
-def shift(c: Column, unit: str, n: int) -> Column:
-    """``c`` moved by ``n`` units: DAY keeps a date a date; HOUR and MINUTE move a timestamp."""
-    if unit.upper() == "DAY":
-        return F.date_add(c, n)
-    return F.timestamp_add(unit.upper(), F.lit(n), c)
-
-
 def lookback_start(as_of: str | dt.date, days: int = 1) -> Column:
     """Midnight ``days`` days before the as-of date, as a zone-less timestamp."""
     return F.date_sub(F.lit(str(as_of)).cast("date"), days).cast("timestamp_ntz")

@@ -178,7 +178,3 @@ def throughput_reconciliation(stored: DataFrame, recount: DataFrame) -> DataFram
                      stored_c.alias("stored_count"), recount_c.alias("recount"),
                      (recount_c - stored_c).alias("difference"))
             .where(F.col("difference") != 0))
-
-
-def stamped(df: DataFrame, now: str, name: str = "last_updated_ts") -> DataFrame:
-    return df.withColumn(name, timestamp_literal(now))

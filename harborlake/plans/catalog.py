@@ -14,18 +14,20 @@ model training cutoff and the occupancy window.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harborlake import schemas as S
-from harborlake.operators import (approx, containers, graph, kpis, models, quality, star, stays,
+from harborlake.operators import (approx, containers, graph, kpis, models, quality, silver, star, stays,
                                    throughput, visits)
 from harborlake.plans import history, jobs
 from harborlake.plans.sources import FeedLayers
 from harborlake.session import new_run_dir
-from harborlake.sources import landing, tables
+from harborlake.sources import archive, landing, tables
 from harborlake.sources.tables import Store, read_table
+from harborlake.streaming import jobs as streams
 
 AS_OF = "2025-10-31"
 NOW = "2025-10-31 06:00:00"
@@ -450,16 +452,70 @@ def pending_changes(spark: SparkSession, source_dir: str) -> DataFrame:
         jobs.type_new_rows(spark, store, feed)
     for feed in S.FEEDS:
         jobs.load_new_files(spark, store, lines, feed)
-    out = None
-    for feed in S.FEEDS:
-        rows = jobs.pending_changes(spark, store, feed, "typed")
-        text = F.concat_ws("\u001f", *[F.coalesce(F.col(c), F.lit("\\N")) for c in feed.columns])
-        part = rows.select(F.lit(feed.name).alias("feed"), "file_name", "landed_at",
-                           text.alias("row_text"))
-        out = part if out is None else out.unionByName(part)
+    return reduce(DataFrame.unionByName, [_as_text(jobs.pending_changes(spark, store, feed, "typed"), feed.name)
+                                          for feed in S.FEEDS])
+
+
+def _as_text(rows: DataFrame, feed: str) -> DataFrame:
+    """Raw rows of any feed in the same columns: the values but for the lineage joined to one text."""
+    values = [F.coalesce(F.col(c), F.lit("\\N")) for c in rows.columns if c not in jobs.LINEAGE]
+    return rows.select(F.lit(feed).alias("feed"), "file_name", "landed_at", F.concat_ws("\u001f", *values).alias("row_text"))
+
+
+def quarantine_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repair the quarantined rows of all feeds and count them by old and new reason (NULL: clean now)."""
+    store = Store(new_run_dir(spark, "repair"), source_dir)
+    jobs.repair_all(spark, store, NOW)
+    return reduce(DataFrame.unionByName, [
+        store.read(spark, f"repaired_{feed.name}").groupBy("old_reason", F.col("error_reason").alias("new_reason"))
+        .agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(feed.name).alias("feed"), "old_reason", "new_reason", "row_count")
+        for feed in S.FEEDS])
+
+
+def restore_raw_archive(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Archive the raw feeds as CSV files, fill empty raw tables from those, and give back their rows."""
+    run, feeds = new_run_dir(spark, "archive"), {feed.name: feed.raw_table for feed in S.FEEDS} | {"reefers": "reefer_feed"}
+    out = []
+    for name, table in feeds.items():
+        rows = read_table(spark, source_dir, table)
+        archive.write_archive(rows, f"{run}/csv/{table}")
+        out.append(_as_text(archive.restore_table(spark, f"{run}/csv/{table}", rows.columns, f"{run}/restored/{table}"), name))
+    return reduce(DataFrame.unionByName, out)
+
+
+# Streams -------------------------------------------------------------------------
+
+def _split_stream(spark: SparkSession, source_dir: str, feed: S.Feed, run: str) -> str:
+    """The folder of the feed's routed rows, split by a stream that has read the whole feed."""
+    out = f"{run}/routed-{feed.name}"
+    streams.start_split(spark, f"{source_dir.rstrip('/')}/{feed.raw_table}.parquet", out, f"{run}/_checkpoints/{feed.name}",
+                        NOW, feed).awaitTermination()
     return out
 
 
+def streaming_movement_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Movements as typed and routed by the continuous job."""
+    return streams.read_routed(spark, _split_stream(spark, source_dir, S.MOVEMENTS, new_run_dir(spark, "stream-split"))) \
+        .drop(*jobs.LINEAGE)
+
+
+def streaming_terminal_throughput(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Throughput per terminal and day as the continuous job keeps it."""
+    run = new_run_dir(spark, "stream-throughput")
+    clean = streams.routed_stream(spark, _split_stream(spark, source_dir, S.MOVEMENTS, run), S.MOVEMENTS)
+    streams.start_terminal_throughput(clean, f"{run}/throughput", f"{run}/_checkpoints/throughput").awaitTermination()
+    return streams.current_throughput(spark, f"{run}/throughput")
+
+
+def clearance_sla_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Decisions made too late, as alerted by the continuous job over movements that were split once."""
+    run = new_run_dir(spark, "stream-alerts")
+    movements = silver.clean_rows(streams.read_routed(spark, _split_stream(spark, source_dir, S.MOVEMENTS, run)))
+    decisions = streams.routed_stream(spark, _split_stream(spark, source_dir, S.CUSTOMS, run), S.CUSTOMS)
+    streams.start_clearance_alerts(decisions, movements, f"{run}/alerts", f"{run}/_checkpoints/alerts").awaitTermination()
+    return streams.read_alerts(spark, f"{run}/alerts")
+
+
 def create_layer_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Create every layer table in a new store over the given raw feeds, take over the
     KPI tables, and list each table with its row count."""

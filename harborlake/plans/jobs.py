@@ -18,6 +18,7 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from harborlake import schemas as S
 from harborlake.operators import kpis, silver, star
 from harborlake.operators.merge import upsert
+from harborlake.operators.repair import repaired_text
 from harborlake.plans.history import RunLog, now_utc
 from harborlake.session import shared_dir
 from harborlake.sources.landing import parse_feed_files
@@ -48,7 +50,7 @@ KPI_TABLES = {
 def _partition(name: str) -> str | None:
     if name in KPI_TABLES:
         return KPI_TABLES[name][2]
-    if name.startswith("routed_"):
+    if "route" in LAYER_TABLES[name][1].fieldNames():
         return "route"
     return None
 
@@ -56,9 +58,17 @@ def _partition(name: str) -> str | None:
 def read(spark: SparkSession, store: Store, name: str) -> DataFrame:
     """A store table with its declared column order.
 
-    The frame reads the files that are there now, whatever is appended later.
+    The frame reads the files that are there now, whatever is appended later.  In a routed
+    table, rows that :func:`repair_quarantine` has looked at again count as it left them.
     """
-    return store.read(spark, name).select(*LAYER_TABLES[name][1].fieldNames())
+    columns = LAYER_TABLES[name][1].fieldNames()
+    rows = store.read(spark, name).select(*columns)
+    repaired = name.replace("routed_", "repaired_")
+    if repaired == name or not store.exists(spark, repaired):
+        return rows
+    again = store.read(spark, repaired).select(*columns)
+    waiting = rows.where("route = 'error'").join(again.select("file_name").distinct(), "file_name", "left_anti")
+    return rows.where("route = 'clean'").unionByName(waiting).unionByName(again)
 
 
 def write(df: DataFrame, store: Store, name: str, mode: str = "overwrite") -> None:
@@ -93,36 +103,46 @@ def _cut(df: DataFrame) -> DataFrame:
 
 # Loads -----------------------------------------------------------------------
 
-def index_loaded_files(spark: SparkSession, store: Store, feed: S.Feed) -> None:
-    """Bring the feed's index of loaded file names up to date with its raw table.
+def _index_files(spark: SparkSession, store: Store, table: str, name: str) -> None:
+    """Bring index ``name``, a row per landed file in ``table``, up to date.
 
-    A checkpointed ``availableNow`` stream reads only raw files it has not
+    A checkpointed ``availableNow`` stream reads only files it has not
     indexed and appends one row per file name; each micro-batch overwrites
     its own ``batch_id`` partition, so a replayed batch writes the same rows.
     """
-    stream = store.stream(spark, feed.raw_table)
+    stream = store.stream(spark, table)
     if stream is None:
         return
-    target = store.path(f"loaded_{feed.name}")
+    target = store.path(name)
 
     def index(batch: DataFrame, batch_id: int) -> None:
         (batch.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"),
-                                        F.count(F.lit(1)).alias("row_count"))
+                                        F.count(F.lit(1)).alias("row_count"),
+                                        F.collect_set("path").alias("paths"))
          .withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(target))
 
-    query = (stream.select("file_name", "landed_at").writeStream.foreachBatch(index)
-             .option("checkpointLocation", store.checkpoint(spark, f"index_{feed.name}"))
+    query = (stream.select("file_name", "landed_at", F.input_file_name().alias("path")).writeStream.foreachBatch(index)
+             .option("checkpointLocation", store.checkpoint(spark, f"index_{name}"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
+def index_loaded_files(spark: SparkSession, store: Store, feed: S.Feed) -> None:
+    """Bring the feed's index of loaded file names up to date with its raw table."""
+    _index_files(spark, store, feed.raw_table, f"loaded_{feed.name}")
+
+
+def _indexed(spark: SparkSession, store: Store, name: str) -> DataFrame:
+    path = store.path(name)
+    if not store_exists(spark, path):
+        return spark.createDataFrame([], LOADED_FILES)
+    return spark.read.schema(LOADED_FILES).parquet(path)
+
+
 def loaded_file_names(spark: SparkSession, store: Store, feed: S.Feed) -> DataFrame:
     """Names of the files the feed's raw table holds, from the index (one row per file)."""
-    path = store.path(f"loaded_{feed.name}")
-    if not store_exists(spark, path):
-        return spark.createDataFrame([], "file_name string")
-    return spark.read.schema(LOADED_FILES).parquet(path).select("file_name")
+    return _indexed(spark, store, f"loaded_{feed.name}").select("file_name")
 
 
 def load_new_files(spark: SparkSession, store: Store, lines: DataFrame,
@@ -231,10 +251,54 @@ def clean_from_store(spark: SparkSession, store: Store, feed: S.Feed,
 
 def pending_changes(spark: SparkSession, store: Store, feed: S.Feed,
                     consumer: str = "typed") -> DataFrame:
-    """Raw rows the consumer step ('typed' or 'routed') has not taken yet; reads only."""
-    upstream = read(spark, store, feed.raw_table if consumer == "typed" else f"typed_{feed.name}")
-    done = read(spark, store, f"{consumer}_{feed.name}").select("file_name").distinct()
-    return upstream.join(done, "file_name", "left_anti")
+    """Rows that the consumer step ('typed' or 'routed') has not taken yet; takes none.
+
+    Two indexes with a row per landed file, each brought up to date from new files alone,
+    tell which files are pending; only the Parquet files that hold those are read.
+    """
+    table, name = (feed.raw_table, f"loaded_{feed.name}") if consumer == "typed" else \
+        (f"typed_{feed.name}", f"files_typed_{feed.name}")
+    _index_files(spark, store, table, name)
+    _index_files(spark, store, f"{consumer}_{feed.name}", f"files_{consumer}_{feed.name}")
+    pending = _indexed(spark, store, name).join(
+        _indexed(spark, store, f"files_{consumer}_{feed.name}").select("file_name").distinct(), "file_name", "left_anti")
+    paths = [unquote(r.path) for r in pending.select(F.explode("paths").alias("path")).distinct().collect()]
+    schema = LAYER_TABLES[table][1]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths).join(pending.select("file_name").distinct(), "file_name", "left_semi") \
+        .select(*schema.fieldNames())
+
+
+# Quarantine ----------------------------------------------------------------------
+
+def repair_quarantine(spark: SparkSession, store: Store, feed: S.Feed, now: str) -> int:
+    """Look at the feed's quarantined rows again after repairs to their raw text.
+
+    Rows that now pass become clean, the others stay errors with their new reason; from
+    then on :func:`read` gives them as such.  Every raw file is taken once, as in the other
+    incremental steps, so a second run repairs nothing.  Returns the number of rows that passed.
+    """
+    typed, split = silver.TYPERS[feed.name], silver.SPLITTERS[feed.name]
+
+    def again(raw: DataFrame) -> DataFrame:
+        kept = ("_raw", *LINEAGE)
+        failed = split(typed(raw.withColumn("_raw", F.struct(*feed.columns)), kept), now, kept).where("route = 'error'")
+        text = repaired_text(failed.select("_raw.*", F.col("error_reason").alias("old_reason"), *LINEAGE))
+        return split(typed(text, ("old_reason", *LINEAGE)), now, ("old_reason", *LINEAGE))
+
+    got = _increment(spark, store, feed.raw_table, f"repaired_{feed.name}", f"repair_{feed.name}", again,
+                     [F.count_if(F.col("route") == "clean").alias("clean")], partition="route")
+    return int(got.get("clean", 0))
+
+
+def repair_all(spark: SparkSession, store: Store, now: str) -> dict[str, int]:
+    """Bring all feeds' typing and splitting up to date, then repair their quarantined rows."""
+    def one(feed: S.Feed) -> tuple[str, int]:
+        type_new_rows(spark, store, feed)
+        split_new_rows(spark, store, feed, now)
+        return feed.name, repair_quarantine(spark, store, feed, now)
+    return dict(_each_feed(one, S.FEEDS))
 
 
 # KPI refresh and backfill ------------------------------------------------------

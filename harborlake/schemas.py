@@ -50,6 +50,10 @@ def routed(typed: T.StructType) -> T.StructType:
     return struct(*[(f.name, f.dataType) for f in typed.fields], *ROUTE_FIELDS)
 
 
+def repaired(typed: T.StructType) -> T.StructType:
+    return struct(*[(f.name, f.dataType) for f in routed(typed).fields], ("old_reason", S), *LINEAGE)
+
+
 def with_error(typed: T.StructType) -> T.StructType:
     return struct(*[(f.name, f.dataType) for f in typed.fields],
                   ("error_logged_time", TS), ("error_reason", S))

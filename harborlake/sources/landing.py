@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from harborlake import schemas as S
 from harborlake.functions import nullify
 
-# A comma that is followed by an even number of double quotes lies outside quotes.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it.  A comma inside quotes belongs to the field; quotes that
+# are not closed reach to the end of the record.
+FIELD = r',([^",]*+(?:"[^"]*+(?:"|\z)[^",]*+)*+)'
 
 
 def whole_name(pattern: str) -> str:
@@ -34,7 +35,7 @@ def record_text(line: Column) -> Column:
 
 def split_fields(text: Column) -> Column:
     """Fields of one CSV record: enclosing quotes removed, doubled quotes undoubled."""
-    return F.transform(F.split(text, FIELD_SEPARATOR, -1), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD)), _unquote)
 
 
 def _unquote(x: Column) -> Column:

@@ -48,7 +48,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 RESETS = "reset string"
-LOADED_FILES = "file_name string, landed_at timestamp_ntz, row_count bigint, batch_id bigint"
+LOADED_FILES = "file_name string, landed_at timestamp_ntz, row_count bigint, paths array<string>, batch_id bigint"
 
 # Every table of the store: layer, name and declared schema.
 LAYER_TABLES: dict[str, tuple[str, T.StructType]] = {
@@ -64,6 +64,10 @@ LAYER_TABLES: dict[str, tuple[str, T.StructType]] = {
     "routed_movements": ("silver", S.struct(*[(f.name, f.dataType) for f in S.routed(S.MOVEMENT_TYPED).fields], *S.LINEAGE)),
     "routed_shipments": ("silver", S.struct(*[(f.name, f.dataType) for f in S.routed(S.SHIPMENT_TYPED).fields], *S.LINEAGE)),
     "routed_customs": ("silver", S.struct(*[(f.name, f.dataType) for f in S.routed(S.CUSTOMS_TYPED).fields], *S.LINEAGE)),
+    # What became of quarantined rows after repairs to their raw text; it takes the place of their error rows.
+    "repaired_movements": ("silver", S.repaired(S.MOVEMENT_TYPED)),
+    "repaired_shipments": ("silver", S.repaired(S.SHIPMENT_TYPED)),
+    "repaired_customs": ("silver", S.repaired(S.CUSTOMS_TYPED)),
     "dim_container": ("gold", S.DIM_CONTAINER),
     "dim_shipment": ("gold", S.DIM_SHIPMENT),
     "dim_terminal": ("gold", S.DIM_TERMINAL),
@@ -147,10 +151,10 @@ def create_layer_tables(spark: SparkSession, store: Store, replace: bool = False
         raise ValueError("a reset covers the whole store; its tables depend on each other")
     if replace:
         for feed in S.FEEDS:
-            index = store.path(f"loaded_{feed.name}")
-            if exists(spark, index):
-                spark.createDataFrame([], LOADED_FILES).write.mode("overwrite") \
-                    .option("partitionOverwriteMode", "static").parquet(index)
+            for index in (store.path(f"{kind}_{feed.name}") for kind in ("loaded", "files_typed", "files_routed")):
+                if exists(spark, index):
+                    spark.createDataFrame([], LOADED_FILES).write.mode("overwrite") \
+                        .option("partitionOverwriteMode", "static").parquet(index)
         spark.range(1).selectExpr("uuid() as reset").write.mode("append").parquet(store.path("resets"))
     rows = []
     for name in names or list(LAYER_TABLES):
@@ -159,24 +163,10 @@ def create_layer_tables(spark: SparkSession, store: Store, replace: bool = False
         if (replace and not (keep_raw and layer == "bronze")) or not store.exists(spark, name):
             empty = spark.createDataFrame([], schema)
             writer = empty.write.mode("overwrite").option("partitionOverwriteMode", "static")
-            if name.startswith("routed_"):
+            if "route" in schema.fieldNames():
                 writer = writer.partitionBy("route")
             writer.parquet(store.path(name))
             made = True
         rows.append((name, layer, store.path(name), ", ".join(f.name for f in schema.fields), made))
     return spark.createDataFrame(
         rows, "table_name string, layer string, path string, columns string, created boolean")
-
-
-def empty_like(df: DataFrame, extra: T.StructType | None = None) -> DataFrame:
-    """An empty frame with ``df``'s columns, plus ``extra`` columns when given."""
-    out = df.limit(0)
-    for f in (extra.fields if extra else []):
-        out = out.withColumn(f.name, F.lit(None).cast(f.dataType))
-    return out
-
-
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Columns of ``schema`` in its order, each cast to its declared type (missing ones NULL)."""
-    return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None))
-                       .cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -1,6 +1,6 @@
 """Continuous jobs over append-only Parquet folders.
 
-* ``start_movement_split`` types and routes raw movement rows.  Its file sink
+* ``start_split`` types and routes raw rows of one feed.  Its file sink
   partitions by route, so the clean and error rows of a micro-batch commit in
   one entry of the sink's metadata log, exactly once across restarts.
 * ``start_terminal_throughput`` keeps per-terminal, per-day counts in the
@@ -52,11 +52,11 @@ def routed_stream(spark: SparkSession, folder: str, feed: S.Feed, route: str = "
     return reader.parquet(folder).where(F.col("route") == route)
 
 
-def start_movement_split(spark: SparkSession, raw_folder: str, out_folder: str,
-                         checkpoint: str, now: str, max_files_per_trigger: int | None = None,
-                         available_now: bool = True, interval: str | None = None) -> StreamingQuery:
-    raw = raw_stream(spark, raw_folder, S.MOVEMENTS, max_files_per_trigger)
-    routed = silver.split_movements(silver.type_movements(raw, LINEAGE), now, LINEAGE)
+def start_split(spark: SparkSession, raw_folder: str, out_folder: str, checkpoint: str, now: str,
+                feed: S.Feed = S.MOVEMENTS, max_files_per_trigger: int | None = None,
+                available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+    raw = raw_stream(spark, raw_folder, feed, max_files_per_trigger)
+    routed = silver.SPLITTERS[feed.name](silver.TYPERS[feed.name](raw, LINEAGE), now, LINEAGE)
     writer = (routed.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).partitionBy("route"))
     return _trigger(writer, available_now, interval).start(out_folder)

@@ -30,12 +30,12 @@ def test_split_stream_restarts_without_loss_or_repeats(spark, tmp_path):
     first, second = raw.where("container_id < 'C4'"), raw.where("NOT container_id < 'C4' "
                                                                 "OR container_id IS NULL")
     first.write.mode("append").parquet(raw_dir)
-    jobs.start_movement_split(spark, raw_dir, out, ckpt, NOW, max_files_per_trigger=1).awaitTermination()
+    jobs.start_split(spark, raw_dir, out, ckpt, NOW, max_files_per_trigger=1).awaitTermination()
     # A restart with nothing new adds nothing.
-    jobs.start_movement_split(spark, raw_dir, out, ckpt, NOW).awaitTermination()
+    jobs.start_split(spark, raw_dir, out, ckpt, NOW).awaitTermination()
     assert jobs.read_routed(spark, out).count() == first.count()
     second.write.mode("append").parquet(raw_dir)
-    jobs.start_movement_split(spark, raw_dir, out, ckpt, NOW).awaitTermination()
+    jobs.start_split(spark, raw_dir, out, ckpt, NOW).awaitTermination()
     got = jobs.read_routed(spark, out)
     want = silver.split_movements(silver.type_movements(raw, jobs.LINEAGE), NOW, jobs.LINEAGE)
     assert _rows(got) == _rows(want.select(*got.columns))
@@ -47,7 +47,7 @@ def test_throughput_and_alert_streams_equal_batch(spark, tmp_path):
     m_raw.repartition(3).write.parquet(m_dir)
     c_raw.repartition(3).write.parquet(c_dir)
     m_routed, c_routed = str(tmp_path / "m_routed"), str(tmp_path / "c_routed")
-    jobs.start_movement_split(spark, m_dir, m_routed, str(tmp_path / "k1"), NOW,
+    jobs.start_split(spark, m_dir, m_routed, str(tmp_path / "k1"), NOW,
                               max_files_per_trigger=1).awaitTermination()
     c_stream = jobs.raw_stream(spark, c_dir, S.CUSTOMS, 1)
     routed = silver.split_customs(silver.type_customs(c_stream, jobs.LINEAGE), NOW, jobs.LINEAGE)
