@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from harborlake import schemas as S
 from harborlake.operators import (approx, containers, graph, kpis, models, quality, silver, star, stays,
                                    throughput, visits)
+from harborlake.operators.period_counts import boxes_in_periods
 from harborlake.plans import history, jobs
 from harborlake.plans.sources import FeedLayers
 from harborlake.session import new_run_dir
@@ -472,6 +473,15 @@ def quarantine_repair(spark: SparkSession, source_dir: str) -> DataFrame:
         for feed in S.FEEDS])
 
 
+def distinct_containers_any_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct boxes per terminal in the 7, 28 and 91 days up to each day, from stored daily summaries."""
+    store = Store(new_run_dir(spark, "periods"), source_dir)
+    jobs.type_new_rows(spark, store, S.MOVEMENTS)
+    jobs.split_new_rows(spark, store, S.MOVEMENTS, NOW)
+    jobs.summarize_boxes(spark, store)
+    return boxes_in_periods(jobs.box_summaries(spark, store))
+
+
 def restore_raw_archive(spark: SparkSession, source_dir: str) -> DataFrame:
     """Archive the raw feeds as CSV files, fill empty raw tables from those, and give back their rows."""
     run, feeds = new_run_dir(spark, "archive"), {feed.name: feed.raw_table for feed in S.FEEDS} | {"reefers": "reefer_feed"}

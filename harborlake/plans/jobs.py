@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from harborlake import schemas as S
 from harborlake.operators import kpis, silver, star
 from harborlake.operators.merge import upsert
+from harborlake.operators.period_counts import daily_sketches
 from harborlake.operators.repair import repaired_text
 from harborlake.plans.history import RunLog, now_utc
 from harborlake.session import shared_dir
@@ -301,6 +302,33 @@ def repair_all(spark: SparkSession, store: Store, now: str) -> dict[str, int]:
     return dict(_each_feed(one, S.FEEDS))
 
 
+# Summaries ------------------------------------------------------------------------
+
+def summarize_boxes(spark: SparkSession, store: Store) -> None:
+    """Add sketches of the clean movements that came since the last call, per terminal and day.
+
+    Each micro-batch has a partition of its own, so one that is repeated writes the same rows.
+    """
+    target = store.path("daily_boxes")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        (daily_sketches(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(target))
+
+    stream = store.stream(spark, "routed_movements")
+    if stream is not None:
+        (stream.where("route = 'clean'").writeStream.foreachBatch(add)
+         .option("checkpointLocation", store.checkpoint(spark, "daily_boxes"))
+         .trigger(availableNow=True).start().awaitTermination())
+
+
+def box_summaries(spark: SparkSession, store: Store) -> DataFrame:
+    """The stored sketches (terminal_id, event_date, boxes), several for days with late rows."""
+    schema, path = "terminal_id string, event_date date, boxes binary, batch_id bigint", store.path("daily_boxes")
+    rows = spark.read.schema(schema).parquet(path) if store_exists(spark, path) else spark.createDataFrame([], schema)
+    return rows.drop("batch_id")
+
+
 # KPI refresh and backfill ------------------------------------------------------
 
 def refresh_kpi(spark: SparkSession, store: Store, name: str, source: DataFrame,
