@@ -33,13 +33,10 @@ def _rules(m: Column) -> dict[str, tuple[Column, list[float]]]:
 
 
 def _windows() -> Column:
-    """All three-word windows as sorted numbers, so that equal ones lie side by side.
-
-    The number is the window's hash above its place, which takes only the bits that
-    the text needs.
-    """
-    return F.expr("""sort_array(if(size(__words) < 3, array(), transform(sequence(0, size(__words) - 3),
-        i -> (xxhash64(__words[i], __words[i + 1], __words[i + 2]) << __bits) | i)))""")
+    """All three-word windows as (hash, place), sorted so that equal ones lie side by side."""
+    return F.expr("""sort_array(if(size(__words) < 3, cast(array() as array<struct<h: bigint, i: int>>),
+        transform(sequence(0, size(__words) - 3),
+        i -> struct(xxhash64(__words[i], __words[i + 1], __words[i + 2]) as h, i as i))))""")
 
 
 def measured(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -56,12 +53,10 @@ def measured(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     size = F.char_length(text)
     return (docs.withColumn("__words", words(F.col(text_col)))
-            .withColumn("__bits", F.length(F.bin(F.size("__words"))) + F.size("__words") * 0)
             .withColumn("__windows", _windows())
             .withColumn("__again", F.expr("""array_sort(transform(filter(sequence(0, size(__windows)), j ->
-                (j > 0 and (get(__windows, j) >> __bits) = (get(__windows, j - 1) >> __bits))
-                or (get(__windows, j) >> __bits) = (get(__windows, j + 1) >> __bits)),
-                j -> __windows[j] & ((1L << __bits) - 1)))"""))
+                (j > 0 and get(__windows, j).h = get(__windows, j - 1).h) or get(__windows, j).h = get(__windows, j + 1).h),
+                j -> cast(__windows[j].i as bigint)))"""))
             .withColumn("__lines", F.filter(F.split(text, "\n"), lambda x: F.translate(x, SEPARATORS, "") != ""))
             .withColumn("__measures", F.struct(
                 F.size("__words").cast("long").alias("n_words"),
@@ -72,7 +67,7 @@ def measured(docs: DataFrame, text_col: str = "text") -> DataFrame:
                 (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long").alias("n_dup_lines"),
                 F.expr("""aggregate(__again, named_struct('n', 0L, 'last', -3L), (a, p) -> named_struct(
                     'n', a.n + least(3L, p - a.last), 'last', p), a -> a.n)""").alias("n_repeat_words")))
-            .drop("__words", "__bits", "__windows", "__again", "__lines"))
+            .drop("__words", "__windows", "__again", "__lines"))
 
 
 def base_failed(m: Column) -> Column:

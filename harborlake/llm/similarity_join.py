@@ -271,10 +271,10 @@ def _exact(threshold: float):
         block = table.column("block").to_numpy()[at]
         grams = table.column("grams").combine_chunks()
         tokens = [np.unique(grams[k].values.to_numpy(zero_copy_only=False)) for k in at]
-        sizes = np.array([len(t) for t in tokens], np.float32)
+        sizes = np.array([len(t) for t in tokens], np.float64)
         shared = _overlaps(tokens)
         # Written without a division, so that a pair exactly at the threshold counts.
-        linked = shared * np.float32(1 + threshold) >= np.float32(threshold) * (sizes[:, None] + sizes) - 1e-3
+        linked = shared.astype(np.float64) * (1 + threshold) >= threshold * (sizes[:, None] + sizes) - 1e-6
         np.fill_diagonal(linked, False)
         if i != j:
             linked &= block[:, None] != block
