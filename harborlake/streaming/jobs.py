@@ -37,7 +37,8 @@ def _trigger(writer, available_now: bool, interval: str | None):
 
 def raw_stream(spark: SparkSession, folder: str, feed: S.Feed,
                max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = file_stream(spark).schema(feed.raw_schema)
+    # The recursive lookup also takes a single file for a folder.
+    reader = file_stream(spark).schema(feed.raw_schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
