@@ -1,6 +1,6 @@
 """Graph queries over shipment legs and shared bookings, as iterated DataFrame joins.
 
-Both are breadth-first fixpoints: each round is one join and one aggregate
+All are breadth-first fixpoints: each round is one join and one aggregate
 over the current frontier, the loop stops when a round adds nothing, and the
 lineage is cut every round by a reliable checkpoint in the session's shared
 folder, so plans stay small and a lost executor recomputes one round only.
@@ -8,7 +8,7 @@ folder, so plans stay small and a lost executor recomputes one round only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from harborlake.operators.containers import PLACEHOLDER_BOOKING
@@ -50,6 +50,53 @@ def port_network_reachability(clean_shipments: DataFrame) -> DataFrame:
             .select("from_port", "to_port", F.col("hops").cast("int"), "via_count"))
 
 
+def timetable(booking_versions: DataFrame) -> DataFrame:
+    """Legs between different ports from the current booking versions: a leg leaves at eta and arrives at etd.
+
+    Legs that a later or equal departure between the same ports beats or equals are left
+    out.  One task sorts a pair of ports by its distinct departure times, which the span
+    of the timetable bounds, however many bookings there are.
+    """
+    legs = (booking_versions.where("is_current and origin_port <> destination_port")
+            .groupBy(F.col("origin_port").alias("port"), F.col("destination_port").alias("next_port"),
+                     F.col("eta").alias("time")).agg(F.min("etd").alias("arrival")))
+    later = Window.partitionBy("port", "next_port").orderBy(F.desc("time")).rowsBetween(Window.unboundedPreceding, -1)
+    return (legs.withColumn("later", F.min("arrival").over(later))
+            .where("later is null or arrival < later").drop("later"))
+
+
+def earliest_port_connections(legs: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """Earliest arrival per start day and pair of ports, by any number of legs and by one.
+
+    Each round takes every port reached earlier than before and looks up the best leg
+    to each next port from that time on: a running minimum over legs and arrivals in
+    order of time.  It ends when no port is reached earlier any more.
+    """
+    legs = _cut(legs)
+    routes = legs.select("port", "next_port").distinct()
+    key = ["start_date", "from_port", "port"]
+    day = F.explode(F.sequence(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
+    reached = _cut(routes.select(F.col("port").alias("from_port"), "port").distinct().withColumn("start_date", day)
+                   .select(*key, F.col("start_date").cast("timestamp_ntz").alias("arrival")))
+    # Legs come before arrivals of the same instant, so that changing at that instant is possible.
+    onward = (Window.partitionBy("port", "next_port").orderBy(F.desc("time"), F.col("start_date").isNotNull())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    direct, newer = None, reached
+    while direct is None or not newer.isEmpty():
+        waiting = newer.withColumnRenamed("arrival", "time").join(routes, "port")
+        found = (waiting.unionByName(legs, allowMissingColumns=True)
+                 .withColumn("arrival", F.min("arrival").over(onward))
+                 .where("start_date is not null and arrival is not null")
+                 .groupBy("start_date", "from_port", F.col("next_port").alias("port")).agg(F.min("arrival").alias("arrival")))
+        known = reached.withColumnRenamed("arrival", "known")
+        newer = _cut(found.join(known, key, "left").where("known is null or arrival < known").drop("known"))
+        if direct is None:
+            direct = newer.withColumnRenamed("arrival", "direct_arrival")
+        reached = _cut(known.join(newer, key, "full").select(*key, F.coalesce("arrival", "known").alias("arrival")))
+    return (reached.where("from_port <> port").join(direct, key, "left")
+            .select("start_date", "from_port", F.col("port").alias("to_port"), "arrival", "direct_arrival"))
+
+
 def container_co_travel_groups(clean_movements: DataFrame,
                                placeholder: str = PLACEHOLDER_BOOKING) -> DataFrame:
     """Connected components of boxes linked through shared bookings.

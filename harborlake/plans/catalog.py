@@ -26,7 +26,7 @@ from harborlake.operators.period_counts import boxes_in_periods
 from harborlake.plans import history, jobs
 from harborlake.plans.sources import FeedLayers
 from harborlake.session import new_run_dir
-from harborlake.sources import archive, landing, tables
+from harborlake.sources import archive, landing, layout, tables
 from harborlake.sources.tables import Store, read_table
 from harborlake.streaming import jobs as streams
 
@@ -259,6 +259,19 @@ def shipment_dimension_history(spark: SparkSession, source_dir: str) -> DataFram
     return visits.shipment_dimension_history(L.clean_shipments(True), resent)
 
 
+def earliest_port_connections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Earliest arrival between ports for cargo that may change vessels, per start day of the period."""
+    legs = graph.timetable(shipment_dimension_history(spark, source_dir))
+    return graph.earliest_port_connections(legs, OCCUPANCY_FROM[:10], OCCUPANCY_TO[:10])
+
+
+def container_lookup_layout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the clean movements for lookups by box and by day; what each lookup costs."""
+    folder = new_run_dir(spark, "lookup")
+    layout.write_grid(_cm(spark, source_dir), folder)
+    return reduce(DataFrame.unionByName, [layout.lookup_cost(spark, folder, name) for name in layout.LOOKUPS])
+
+
 def containers_in_two_places(spark: SparkSession, source_dir: str) -> DataFrame:
     return stays.containers_in_two_places(_cm(spark, source_dir))
 
@@ -517,6 +530,14 @@ def streaming_terminal_throughput(spark: SparkSession, source_dir: str) -> DataF
     return streams.current_throughput(spark, f"{run}/throughput")
 
 
+def live_container_positions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each box is, as the continuous job keeps it, with boxes that went silent marked."""
+    run = new_run_dir(spark, "stream-positions")
+    rows = streams.routed_stream(spark, _split_stream(spark, source_dir, S.MOVEMENTS, run), S.MOVEMENTS, None)
+    streams.start_positions(rows, f"{run}/positions", f"{run}/_checkpoints/positions").awaitTermination()
+    return streams.current_positions(spark, f"{run}/positions")
+
+
 def clearance_sla_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Decisions made too late, as alerted by the continuous job over movements that were split once."""
     run = new_run_dir(spark, "stream-alerts")

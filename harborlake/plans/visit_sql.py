@@ -6,7 +6,7 @@ compares rows pair by pair where the Spark queries aggregate and sweep.
 
 from __future__ import annotations
 
-from harborlake.plans.reference_sql import CLEAN, RESENT_FILE_DETECTION, _n, _ts
+from harborlake.plans.reference_sql import CLEAN, RESENT_FILE_DETECTION, ROUTED_MOVEMENTS, _n, _ts
 
 _SESSIONS = f""",
 sessions AS (SELECT * FROM (
@@ -119,3 +119,14 @@ sums AS (SELECT id, CAST(sum(greatest(gap, 0)) AS BIGINT) AS total, CAST(max(gre
 SELECT container_id, terminal_id, a AS arrival_time, d AS departure_time, total AS unpowered_seconds,
        longest AS longest_gap_seconds
 FROM stays JOIN sums ON sums.id = stays.id"""
+
+LIVE_CONTAINER_POSITIONS = f"""
+SELECT container_id, terminal_id, arrival_time, departure_time, last_report,
+       CASE WHEN departure_time IS NOT NULL THEN 'LEFT'
+            WHEN last_report < (SELECT max(landed_at) FROM movement_feed) - INTERVAL 14 DAY THEN 'SILENT'
+            ELSE 'PRESENT' END AS state
+FROM (SELECT *, max(landed_at) OVER (PARTITION BY container_id) AS last_report,
+             row_number() OVER (PARTITION BY container_id ORDER BY arrival_time DESC,
+               departure_time DESC NULLS LAST, terminal_id DESC NULLS LAST) AS rn
+      FROM ({ROUTED_MOVEMENTS}) r WHERE error_reason IS NULL OR error_reason = 'INVALID_DEPARTURE_TIME') p
+WHERE rn = 1"""

@@ -11,6 +11,9 @@
 * ``start_clearance_alerts`` joins each micro-batch of clean customs rows with
   the clean movements as they stand (the as-of join of the batch KPI) and
   writes the delayed decisions the same idempotent way.
+* ``start_positions`` keeps the latest place of every box in the state store.  It
+  takes maxima only, so the order of rows, their split into batches and repeated
+  batches change nothing.
 
 All take the checkpoint folder as an argument; use one below the session's
 shared folder so a restarted query on any machine resumes where it stopped.
@@ -44,13 +47,14 @@ def raw_stream(spark: SparkSession, folder: str, feed: S.Feed,
     return reader.parquet(folder)
 
 
-def routed_stream(spark: SparkSession, folder: str, feed: S.Feed, route: str = "clean",
+def routed_stream(spark: SparkSession, folder: str, feed: S.Feed, route: str | None = "clean",
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Rows of one route from a routed folder written by a split stream."""
+    """Rows of one route (None: of all) from a routed folder written by a split stream."""
     reader = file_stream(spark).schema(LAYER_TABLES[f"routed_{feed.name}"][1])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder).where(F.col("route") == route)
+    rows = reader.parquet(folder)
+    return rows if route is None else rows.where(F.col("route") == route)
 
 
 def start_split(spark: SparkSession, raw_folder: str, out_folder: str, checkpoint: str, now: str,
@@ -123,3 +127,34 @@ def read_alerts(spark: SparkSession, out_folder: str) -> DataFrame:
         "container_id string, clearance_status string, clearance_time timestamp_ntz, "
         "arrival_time timestamp_ntz, clearance_hours bigint, batch_id bigint"
     ).parquet(out_folder).select(*ALERT_COLUMNS)
+
+
+def start_positions(routed_movements: DataFrame, out_folder: str, checkpoint: str,
+                    available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+    """Keep each box's latest place from clean rows and those of boxes that have not left.
+
+    All other rows only tell how far the feed has come.
+    """
+    placed = (F.col("route") == "clean") | (F.col("error_reason") == "INVALID_DEPARTURE_TIME")
+    places = routed_movements.groupBy("container_id").agg(
+        F.max(F.when(placed, F.struct("arrival_time", "departure_time", "terminal_id"))).alias("place"),
+        F.max(F.when(placed, F.col("landed_at"))).alias("last_report"), F.max("landed_at").alias("heard"))
+    writer = (places.writeStream.outputMode("update").foreachBatch(_per_batch_writer(out_folder))
+              .option("checkpointLocation", checkpoint))
+    return _trigger(writer, available_now, interval).start()
+
+
+def current_positions(spark: SparkSession, out_folder: str, silent_days: int = 14) -> DataFrame:
+    """The board of boxes: LEFT, PRESENT, or SILENT when the feed has gone on for ``silent_days`` without them.
+
+    Silence is read off the newest row of the whole feed, so a box needs no row of its own to fall silent.
+    """
+    changes = spark.read.schema(
+        "container_id string, place struct<arrival_time timestamp_ntz, departure_time timestamp_ntz, terminal_id string>, "
+        "last_report timestamp_ntz, heard timestamp_ntz").parquet(out_folder)
+    boxes = changes.groupBy("container_id").agg(F.max("place").alias("place"), F.max("last_report").alias("last_report"))
+    silent = F.col("last_report") < F.timestamp_add("DAY", F.lit(-silent_days), F.col("newest"))
+    return (boxes.where("place is not null").join(F.broadcast(changes.agg(F.max("heard").alias("newest"))))
+            .select("container_id", "place.terminal_id", "place.arrival_time", "place.departure_time", "last_report",
+                    F.when(F.col("place.departure_time").isNotNull(), "LEFT").when(silent, "SILENT")
+                    .otherwise("PRESENT").alias("state")))
