@@ -1,11 +1,14 @@
 """Scoring of texts with a hashed maximum-entropy language model.
 
-A word's probability is that of its class in its context times its own within
-the class.  The class is read off the word's last letters, so unseen words have
-one too.  The class model is a softmax over hashed features of the last three
-words (n-grams and skips).  Every task runs gradient steps over its own share of
-the training texts, and the resulting weights are averaged, each feature by how
-often the task met it.  Word counts within classes use add-one smoothing.
+The words are the leaves' contents of a tree: a word's last letters choose its class,
+its hash the two branches below.  A text's context decides every branch by a softmax over
+hashed features of the last three words (n-grams and skips), so it tells apart words of
+one class too; within a leaf, which holds a 4,096th of the vocabulary, words count as
+often as they occur.  Unseen words have a leaf as well.
+
+Every task runs gradient steps over its own share of the training texts.  The resulting
+weights are averaged in two stages, each row by how often the task met it.  Their number
+grows with the vocabulary, up to 2**16 rows per feature: every task holds them all.
 """
 
 from __future__ import annotations
@@ -22,19 +25,26 @@ from pyspark.sql import functions as F
 from harborlake.llm.common import stored
 from harborlake.llm.words import _LOWER, byte_chunks, mix, span_hashes, word_spans
 
-CLASSES = 32
-BUCKETS = 1 << 12
-FEATURES = 5
-BATCH = 16384
+# Branches below each node, levels of the tree, and the nodes above each level.
+BRANCHES = 16
+LEVELS = 3
+NODES = (0, 1, 17, 273)
+LEAVES = BRANCHES ** LEVELS
+# Hashed features; one more has a row per node.
+FEATURES = 4
+BATCH = 32768
 RATE = 0.5
 # Words looked up inside the tasks; the counts of all others are joined.
 COMMON_WORDS = 1 << 18
+# Slices of the weights, and tasks whose weights are added first.
+SLICES = 128
+TOGETHER = 512
 END = np.uint64(0x5CA1AB1E)
 _U = np.uint64
 
 
 def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """(first text, hashes, classes, ranges) of the lower-cased words, each text closed by an end token."""
+    """(first text, hashes, leaves, ranges) of the lower-cased words, each text closed by an end token."""
     for first, data, offsets in byte_chunks(texts):
         data = _LOWER[data]
         starts, ends, ranges = word_spans(data, offsets)
@@ -42,18 +52,18 @@ def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.n
         last = data[ends - 1].astype(np.uint64) if len(ends) else np.zeros(0, np.uint64)
         second = np.where(ends - starts > 1, data[np.maximum(ends, 2) - 2], 0).astype(np.uint64) \
             if len(ends) else last
-        kinds = mix(last * _U(256) + second + _U(1)) % _U(CLASSES - 1)
+        kinds = mix(last * _U(256) + second + _U(1)) % _U(BRANCHES - 1)
         n = np.diff(ranges)
         total = np.concatenate([[0], np.cumsum(n + 1)])
         at = np.arange(len(words)) + np.repeat(np.arange(len(n)), n)
         hashes = np.full(total[-1], END)
-        classes = np.full(total[-1], CLASSES - 1)
-        hashes[at], classes[at] = words, kinds
-        yield first, hashes, classes, total
+        leaves = np.full(total[-1], LEAVES - 1)
+        hashes[at], leaves[at] = words, kinds * _U(256) + (mix(words) >> _U(56))
+        yield first, hashes, leaves, total
 
 
-def _features(hashes: np.ndarray, classes: np.ndarray, ranges: np.ndarray) -> np.ndarray:
-    """Weight rows of every token's context; places before the text count as ends."""
+def _examples(hashes: np.ndarray, leaves: np.ndarray, ranges: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Weight rows and branch taken, for every level of the tree and token; places before the text count as ends."""
     place = np.arange(len(hashes)) - np.repeat(ranges[:-1], np.diff(ranges))
 
     def back(values: np.ndarray, k: int, start: int) -> np.ndarray:
@@ -63,84 +73,95 @@ def _features(hashes: np.ndarray, classes: np.ndarray, ranges: np.ndarray) -> np
         return out
 
     w1, w2 = back(hashes, 1, END), back(hashes, 2, END)
-    c1, c2, c3 = (back(classes, k, CLASSES - 1) for k in (1, 2, 3))
-    contexts = (w1, w2, mix(w1) + w2, c1 * _U(CLASSES * CLASSES) + c2 * _U(CLASSES) + c3, np.zeros_like(w1))
-    return np.stack([(mix(x + _U(k)) & _U(BUCKETS - 1)).astype(np.int32) + np.int32(k * BUCKETS)
-                     for k, x in enumerate(contexts)])
+    c1, c2, c3 = (back(leaves >> 8, k, BRANCHES - 1) for k in (1, 2, 3))
+    contexts = [mix(x + _U(k)) for k, x in enumerate((w1, w2, mix(w1) + w2, (c1 * _U(BRANCHES) + c2) * _U(BRANCHES) + c3))]
+    rows = np.empty((FEATURES + 1, LEVELS, len(hashes)), np.int32)
+    branches = np.empty((LEVELS, len(hashes)), np.int8)
+    for level in range(LEVELS):
+        node = NODES[level] + (leaves >> 4 * (LEVELS - level))
+        branches[level] = leaves >> 4 * (LEVELS - 1 - level) & BRANCHES - 1
+        salt = mix(node.astype(np.uint64) + _U(1))
+        rows[0, level] = node
+        for k, context in enumerate(contexts):
+            rows[k + 1, level] = ((context ^ salt) & _U(size - 1)).astype(np.int32) + (NODES[-1] + k * size)
+    return rows.reshape(FEATURES + 1, -1), branches.ravel()
 
 
 def _log_odds(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Log probability of every class for each column of features."""
+    """Log probability of every branch for each column of features."""
     z = weights.take(rows[0], axis=0)
-    for k in range(1, FEATURES):
-        z += weights.take(rows[k], axis=0)
+    for row in rows[1:]:
+        z += weights.take(row, axis=0)
     z -= z.max(axis=1, keepdims=True)
     return z - np.log(np.exp(z).sum(axis=1, keepdims=True))
 
 
-def _start(log_sizes: np.ndarray) -> np.ndarray:
-    """Weights before training: every class as likely as it is frequent, whatever the context."""
-    weights = np.zeros((FEATURES * BUCKETS, CLASSES), np.float32)
-    one = np.zeros(1, np.uint64)
-    weights[_features(one, one, np.array([0, 1]))[-1]] = log_sizes * math.log(10)
+def _start(masses: np.ndarray, size: int) -> np.ndarray:
+    """Weights before training: every branch as likely as its leaves are frequent, whatever the context."""
+    weights = np.zeros((NODES[-1] + FEATURES * size, BRANCHES), np.float32)
+    for level in range(LEVELS):
+        below = masses.reshape(BRANCHES ** (level + 1), -1).sum(axis=1)
+        weights[NODES[level]:NODES[level + 1]] = np.log(below).reshape(-1, BRANCHES)
     return weights
 
 
-def _train(start: np.ndarray):
-    """Weights and feature counts after one pass over a task's texts, in slices."""
+def _step(rows: np.ndarray, slope: np.ndarray, weights: np.ndarray, squares: np.ndarray, met: np.ndarray) -> None:
+    """One gradient step of one feature's rows, in place."""
+    order = np.argsort((rows - rows.min()).astype(np.uint16), kind="stable")
+    rows = rows[order]
+    first = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
+    total, rows = np.add.reduceat(slope[order], first, axis=0), rows[first]
+    squares[rows] += np.einsum("ij,ij->i", total, total)
+    weights[rows] += total * (RATE / np.sqrt(squares[rows]))[:, None]
+    met[rows] += np.diff(first, append=len(order))
+
+
+def _train(masses: np.ndarray, size: int):
+    """Weights, times the rows' counts, and those counts after one pass over a task's texts, in slices."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = start.copy()
+        weights = _start(masses, size)
         squares = np.full(len(weights), 1e-3, np.float32)
         met = np.zeros(len(weights), np.float32)
-        columns = np.arange(CLASSES)
         for batch in batches:
-            for _, hashes, classes, ranges in _tokens(batch.column("text")):
-                rows = _features(hashes, classes, ranges)
+            for _, hashes, leaves, ranges in _tokens(batch.column("text")):
+                rows, branches = _examples(hashes, leaves, ranges, size)
                 # Strided batches mix the texts of the chunk.
-                steps = math.ceil(len(classes) / BATCH)
+                steps = math.ceil(len(branches) / BATCH)
                 for k in range(steps):
-                    x, y = rows[:, k::steps], classes[k::steps]
+                    x, y = rows[:, k::steps], branches[k::steps]
                     slope = -np.exp(_log_odds(weights, x))
                     slope[np.arange(len(y)), y] += 1
-                    for f in range(FEATURES):
-                        part = slice(f * BUCKETS, (f + 1) * BUCKETS)
-                        bucket = x[f].astype(np.int64) - part.start
-                        total = np.bincount((bucket[:, None] * CLASSES + columns).ravel(), slope.ravel(),
-                                            BUCKETS * CLASSES).reshape(BUCKETS, CLASSES).astype(np.float32)
-                        squares[part] += np.einsum("ij,ij->i", total, total)
-                        weights[part] += total * (RATE / np.sqrt(squares[part]))[:, None]
-                        met[part] += np.bincount(bucket, minlength=BUCKETS)
+                    for row in x:
+                        _step(row, slope, weights, squares, met)
         if met.any():
-            parts = np.array_split(np.arange(len(weights)), 64)
+            parts = np.array_split(np.arange(len(weights)), SLICES)
             yield pa.record_batch([
                 pa.array(np.arange(len(parts), dtype=np.int32)),
+                pa.array(np.full(len(parts), TaskContext.get().partitionId() // TOGETHER, np.int32)),
                 pa.array([(weights[p] * met[p, None]).tobytes() for p in parts], pa.binary()),
-                pa.array([met[p].tobytes() for p in parts], pa.binary())], names=["part", "weights", "met"])
+                pa.array([met[p].tobytes() for p in parts], pa.binary())], names=["part", "tasks", "weights", "met"])
     return run
 
 
-def _average(table: pa.Table) -> pa.Table:
-    total = seen = None
-    for w, m in zip(table.column("weights"), table.column("met")):
-        w, m = np.frombuffer(w.as_buffer(), np.float32), np.frombuffer(m.as_buffer(), np.float32)
-        total, seen = (w, m) if total is None else (total + w, seen + m)
-    mean = total.reshape(len(seen), CLASSES) / np.maximum(seen, 1)[:, None]
-    return pa.table({"part": table.column("part")[:1], "weights": pa.array([mean.tobytes()], pa.binary())})
+def _add(table: pa.Table) -> pa.Table:
+    """The sums of one slice's weights and counts."""
+    sums = [sum(np.frombuffer(x.as_buffer(), np.float32) for x in table.column(c)).tobytes() for c in ("weights", "met")]
+    return pa.table({"part": table.column("part")[:1], **{c: pa.array([x], pa.binary()) for c, x in zip(("weights", "met"), sums)}})
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct words of the task's texts with class and count, passed on every few million words."""
+    """Distinct words of the task's texts with leaf and count, passed on every few million words."""
     held, size = [], 0
 
     def merged() -> pa.RecordBatch:
         words, at, counts = np.unique(np.concatenate([h for h, _ in held]), return_index=True, return_counts=True)
-        classes = np.concatenate([c for _, c in held])[at]
-        return pa.record_batch([pa.array(words.view(np.int64)), pa.array(classes.astype(np.int32)), pa.array(counts)],
-                               names=["word", "class", "n"])
+        leaves = np.concatenate([c for _, c in held])[at]
+        return pa.record_batch([pa.array(words.view(np.int64)), pa.array(leaves.astype(np.int32)), pa.array(counts)],
+                               names=["word", "leaf", "n"])
 
     for batch in batches:
-        for _, hashes, classes, _ in _tokens(batch.column("text")):
-            held.append((hashes, classes.astype(np.int8)))
+        for _, hashes, leaves, _ in _tokens(batch.column("text")):
+            held.append((hashes, leaves.astype(np.int16)))
             size += len(hashes)
             if size > 4_000_000:
                 yield merged()
@@ -152,17 +173,18 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _score(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, common, log_counts, log_sizes = model.value
+        size = (len(weights) - NODES[-1]) // FEATURES
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
-            for first, hashes, classes, ranges in _tokens(batch.column("text")):
+            for first, hashes, leaves, ranges in _tokens(batch.column("text")):
                 n = len(ranges) - 1
-                features = _features(hashes, classes, ranges)
-                token = np.zeros(len(hashes))
-                for low in range(0, len(hashes), BATCH):
+                examples, branches = _examples(hashes, leaves, ranges, size)
+                token = np.zeros(len(branches))
+                for low in range(0, len(branches), BATCH):
                     part = slice(low, low + BATCH)
-                    odds = _log_odds(weights, features[:, part])
-                    token[part] = odds[np.arange(len(odds)), classes[part]]
-                token = token / math.log(10) - log_sizes[classes]
+                    odds = _log_odds(weights, examples[:, part])
+                    token[part] = odds[np.arange(len(odds)), branches[part]]
+                token = token.reshape(LEVELS, -1).sum(axis=0) / math.log(10) - log_sizes[leaves]
                 at = np.minimum(np.searchsorted(common, hashes), max(len(common) - 1, 0))
                 known = common[at] == hashes if len(common) else np.zeros(len(hashes), bool)
                 counts = np.where(known, log_counts[at], 0.0) if len(common) else np.zeros(len(hashes))
@@ -187,18 +209,19 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     (null ids are never held out).  Returns ``doc_id``, ``held_out``, ``n_tokens`` (words and
     one end), ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` (unigrams
     with add-one smoothing) and ``score``.  Null texts are empty: one end token.  Without any
-    training text every class is equally likely.
+    training text every leaf is equally likely.
     """
     spark = docs.sparkSession
     fold = F.coalesce(F.crc32(F.col(id_col).cast("string")) % folds == held_out, F.lit(False))
     rows = docs.select(F.col(id_col).alias("doc_id"), fold.alias("held_out"), F.col(text_col).alias("text"))
     train = rows.where("not held_out").select("text")
-    counts = stored(train.mapInArrow(_count, "word long, class int, n long").groupBy("word")
-                    .agg(F.first("class").alias("class"), F.sum("n").alias("n")), "words")
-    classes = {r["class"]: (r.n, r.words) for r in counts.groupBy("class").agg(
-        F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect()}
-    total, distinct = (sum(x[k] for x in classes.values()) for k in (0, 1))
-    log_sizes = np.array([math.log10(sum(classes.get(k, (0, 0))) + 1) for k in range(CLASSES)])
+    counts = stored(train.mapInArrow(_count, "word long, leaf int, n long").groupBy("word")
+                    .agg(F.first("leaf").alias("leaf"), F.sum("n").alias("n")), "words")
+    leaves = counts.groupBy("leaf").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect()
+    total, distinct = sum(r.n for r in leaves), sum(r.words for r in leaves)
+    masses = np.ones(LEAVES)
+    for r in leaves:
+        masses[r.leaf] += r.n + r.words
     # The least count with no more than COMMON_WORDS words at or above it (by powers of 2**(1/4)).
     steps = counts.groupBy(F.floor(4 * F.log2("n")).alias("step")).agg(F.count(F.lit(1)).alias("n")).collect()
     room, least = COMMON_WORDS, math.inf
@@ -210,14 +233,17 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     common = counts.where(F.floor(4 * F.log2("n")) >= F.lit(float(least))).select("word", "n").toPandas()
     words = common["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(words)
-    weights = _start(log_sizes)
-    parts = (train.mapInArrow(_train(weights), "part int, weights binary, met binary")
-             .groupBy("part").applyInArrow(_average, "part int, weights binary").collect())
+    size = 1 << min(max(distinct.bit_length(), 12), 16)
+    sums = "part int, weights binary, met binary"
+    parts = (train.mapInArrow(_train(masses, size), "part int, tasks int, weights binary, met binary")
+             .groupBy("part", "tasks").applyInArrow(_add, sums).groupBy("part").applyInArrow(_add, sums).collect())
+    weights = _start(masses, size)
     if parts:
-        weights = np.frombuffer(b"".join(bytes(r.weights) for r in sorted(parts, key=lambda r: r.part)), np.float32) \
-            .reshape(-1, CLASSES)
+        summed, met = (np.frombuffer(b"".join(bytes(r[c]) for r in sorted(parts, key=lambda r: r.part)), np.float32)
+                       for c in ("weights", "met"))
+        weights = np.where(met[:, None] > 0, summed.reshape(-1, BRANCHES) / np.maximum(met, 1)[:, None], weights)
     model = spark.sparkContext.broadcast(
-        (weights, words[order], np.log10(common["n"].to_numpy(np.float64)[order] + 1), log_sizes))
+        (weights, words[order], np.log10(common["n"].to_numpy(np.float64)[order] + 1), np.log10(masses)))
     kind = dict(rows.dtypes)["doc_id"]
     scored = stored(rows.mapInArrow(_score(model), f"row long, doc_id {kind}, held_out boolean, n_tokens long, "
                                     "known long, counts double, token double, rest array<long>"), "scored")
