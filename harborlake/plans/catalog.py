@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from harborlake import schemas as S
 from harborlake.operators import (approx, containers, graph, kpis, models, quality, silver, star, stays,
-                                   throughput, visits)
+                                   throughput, tracking, visits)
 from harborlake.operators.period_counts import boxes_in_periods
 from harborlake.plans import history, jobs
 from harborlake.plans.sources import FeedLayers
@@ -259,6 +259,17 @@ def shipment_dimension_history(spark: SparkSession, source_dir: str) -> DataFram
     return visits.shipment_dimension_history(L.clean_shipments(True), resent)
 
 
+def container_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Everything recorded about each box, in order."""
+    L = layers(spark, source_dir)
+    return tracking.container_timeline(L.clean_movements(), L.clean_customs(), read_table(spark, source_dir, "reefer_feed"))
+
+
+def vessel_calls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each vessel's calls at terminals, with crane work and delay."""
+    return tracking.vessel_calls(_cm(spark, source_dir), shipment_dimension_history(spark, source_dir))
+
+
 def earliest_port_connections(spark: SparkSession, source_dir: str) -> DataFrame:
     """Earliest arrival between ports for cargo that may change vessels, per start day of the period."""
     legs = graph.timetable(shipment_dimension_history(spark, source_dir))

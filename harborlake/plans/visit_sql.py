@@ -6,7 +6,7 @@ compares rows pair by pair where the Spark queries aggregate and sweep.
 
 from __future__ import annotations
 
-from harborlake.plans.reference_sql import CLEAN, RESENT_FILE_DETECTION, ROUTED_MOVEMENTS, _n, _ts
+from harborlake.plans.reference_sql import CLEAN, M_COLS, RESENT_FILE_DETECTION, ROUTED_MOVEMENTS, _n, _ts
 
 _SESSIONS = f""",
 sessions AS (SELECT * FROM (
@@ -130,3 +130,33 @@ FROM (SELECT *, max(landed_at) OVER (PARTITION BY container_id) AS last_report,
                departure_time DESC NULLS LAST, terminal_id DESC NULLS LAST) AS rn
       FROM ({ROUTED_MOVEMENTS}) r WHERE error_reason IS NULL OR error_reason = 'INVALID_DEPARTURE_TIME') p
 WHERE rn = 1"""
+
+_EVENT_RANK = """CASE event WHEN 'ARRIVED' THEN 1 WHEN 'PLUGGED' THEN 2 WHEN 'HOLD' THEN 3 WHEN 'SCAN_REQUIRED' THEN 4
+  WHEN 'CLEARED' THEN 5 WHEN 'UNPLUGGED' THEN 6 ELSE 7 END"""
+
+CONTAINER_TIMELINE = CLEAN + f""",
+plugs AS (SELECT {_n('container_id')} AS container_id, {_n('terminal_id')} AS terminal_id,
+                 {_ts('plugged_at')} AS p, {_ts('unplugged_at')} AS u FROM reefer_feed),
+events AS (SELECT container_id, arrival_time AS event_time, 'ARRIVED' AS event, terminal_id, shipment_id FROM cm
+           UNION SELECT container_id, departure_time, 'DEPARTED', terminal_id, shipment_id FROM cm
+           UNION SELECT container_id, clearance_time, upper(clearance_status), NULL, NULL FROM cc
+           UNION SELECT container_id, p, 'PLUGGED', terminal_id, NULL FROM plugs
+           UNION SELECT container_id, u, 'UNPLUGGED', terminal_id, NULL FROM plugs)
+SELECT container_id, row_number() OVER (PARTITION BY container_id ORDER BY event_time, {_EVENT_RANK},
+         terminal_id NULLS FIRST, shipment_id NULLS FIRST) AS event_no, event_time, event, terminal_id, shipment_id
+FROM events WHERE container_id IS NOT NULL AND event_time IS NOT NULL"""
+
+VESSEL_CALLS = CLEAN + f""",
+bookings AS (SELECT * FROM ({SHIPMENT_DIMENSION_HISTORY}) h WHERE is_current AND vessel_name IS NOT NULL),
+moves AS (SELECT upper(replace(trim(m.terminal_id), 'ß', 'ss')) AS terminal_id,
+                 upper(replace(trim(b.vessel_name), 'ß', 'ss')) AS vessel_name, b.voyage_no, m.crane_id, m.arrival_time, b.eta
+          FROM (SELECT DISTINCT {M_COLS} FROM cm WHERE crane_id IS NOT NULL) m
+          JOIN bookings b ON b.shipment_id = m.shipment_id WHERE m.shipment_id <> 'BKG000000000'),
+paused AS (SELECT *, coalesce(arrival_time > lag(arrival_time) OVER w + INTERVAL 24 HOUR, true) AS starts FROM moves
+           WINDOW w AS (PARTITION BY terminal_id, vessel_name, voyage_no ORDER BY arrival_time)),
+calls AS (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY terminal_id, vessel_name, voyage_no
+                                                   ORDER BY arrival_time) AS call_no FROM paused)
+SELECT terminal_id, vessel_name, voyage_no, call_no, min(arrival_time) AS first_move, max(arrival_time) AS last_move,
+       count(*) AS moves, count(DISTINCT crane_id) AS cranes, min(eta) AS planned_eta,
+       CAST(trunc((epoch(min(arrival_time)) - epoch(min(eta))) / 60) AS BIGINT) AS delay_minutes
+FROM calls GROUP BY 1, 2, 3, 4"""
