@@ -87,13 +87,18 @@ def _examples(hashes: np.ndarray, leaves: np.ndarray, ranges: np.ndarray, size:
     return rows.reshape(FEATURES + 1, -1), branches.ravel()
 
 
-def _log_odds(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Log probability of every branch for each column of features."""
+def _odds(weights: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every branch's score below the best one's, its exponential, and their sum, for each column of features."""
     z = weights.take(rows[0], axis=0)
     for row in rows[1:]:
         z += weights.take(row, axis=0)
-    z -= z.max(axis=1, keepdims=True)
-    return z - np.log(np.exp(z).sum(axis=1, keepdims=True))
+    best = z
+    while best.shape[1] > 1:
+        half = best.shape[1] // 2
+        best = np.maximum(best[:, :half], best[:, half:])
+    z -= best
+    odds = np.exp(z)
+    return z, odds, np.einsum("ij->i", odds)
 
 
 def _start(masses: np.ndarray, size: int) -> np.ndarray:
@@ -108,12 +113,22 @@ def _start(masses: np.ndarray, size: int) -> np.ndarray:
 def _step(rows: np.ndarray, slope: np.ndarray, weights: np.ndarray, squares: np.ndarray, met: np.ndarray) -> None:
     """One gradient step of one feature's rows, in place."""
     order = np.argsort((rows - rows.min()).astype(np.uint16), kind="stable")
-    rows = rows[order]
+    rows = rows.take(order)
     first = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
-    total, rows = np.add.reduceat(slope[order], first, axis=0), rows[first]
-    squares[rows] += np.einsum("ij,ij->i", total, total)
-    weights[rows] += total * (RATE / np.sqrt(squares[rows]))[:, None]
-    met[rows] += np.diff(first, append=len(order))
+    times = np.diff(first, append=len(order))
+    total, rows = slope.take(order.take(first), axis=0), rows.take(first)
+    # Most rows are met once; only the others need sums.
+    again = np.flatnonzero(times > 1)
+    if len(again):
+        later = np.repeat(times > 1, times)
+        later[first] = False
+        more = times[again] - 1
+        total[again] += np.add.reduceat(slope.take(order[later], axis=0), np.cumsum(more) - more, axis=0)
+    squares[rows] = sums = squares.take(rows) + np.einsum("ij,ij->i", total, total)
+    total *= (RATE / np.sqrt(sums))[:, None]
+    total += weights.take(rows, axis=0)
+    weights[rows] = total
+    met[rows] += times
 
 
 def _train(masses: np.ndarray, size: int):
@@ -129,7 +144,8 @@ def _train(masses: np.ndarray, size: int):
                 steps = math.ceil(len(branches) / BATCH)
                 for k in range(steps):
                     x, y = rows[:, k::steps], branches[k::steps]
-                    slope = -np.exp(_log_odds(weights, x))
+                    _, slope, sums = _odds(weights, x)
+                    slope *= (-1 / sums)[:, None]
                     slope[np.arange(len(y)), y] += 1
                     for row in x:
                         _step(row, slope, weights, squares, met)
@@ -182,8 +198,8 @@ def _score(model):
                 token = np.zeros(len(branches))
                 for low in range(0, len(branches), BATCH):
                     part = slice(low, low + BATCH)
-                    odds = _log_odds(weights, examples[:, part])
-                    token[part] = odds[np.arange(len(odds)), branches[part]]
+                    z, _, sums = _odds(weights, examples[:, part])
+                    token[part] = z[np.arange(len(z)), branches[part]] - np.log(sums)
                 token = token.reshape(LEVELS, -1).sum(axis=0) / math.log(10) - log_sizes[leaves]
                 at = np.minimum(np.searchsorted(common, hashes), max(len(common) - 1, 0))
                 known = common[at] == hashes if len(common) else np.zeros(len(hashes), bool)
