@@ -32,6 +32,8 @@ NODES = (0, 1, 17, 273)
 LEAVES = BRANCHES ** LEVELS
 # Hashed features; one more has a row per node.
 FEATURES = 4
+# A row of weights as one value, which is faster to store.
+ROW = np.dtype((np.void, 4 * BRANCHES))
 BATCH = 32768
 RATE = 0.5
 # Words looked up inside the tasks; the counts of all others are joined.
@@ -123,11 +125,11 @@ def _step(rows: np.ndarray, slope: np.ndarray, weights: np.ndarray, squares: np.
         later = np.repeat(times > 1, times)
         later[first] = False
         more = times[again] - 1
-        total[again] += np.add.reduceat(slope.take(order[later], axis=0), np.cumsum(more) - more, axis=0)
+        total[again] += np.add.reduceat(slope.take(order.take(np.flatnonzero(later)), axis=0), np.cumsum(more) - more, axis=0)
     squares[rows] = sums = squares.take(rows) + np.einsum("ij,ij->i", total, total)
     total *= (RATE / np.sqrt(sums))[:, None]
     total += weights.take(rows, axis=0)
-    weights[rows] = total
+    weights.view(ROW)[rows] = total.view(ROW)
     met[rows] += times
 
 
