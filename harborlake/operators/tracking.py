@@ -45,8 +45,10 @@ def container_timeline(clean_movements: DataFrame, clean_customs: DataFrame, ree
                     {name: parse_timestamp(nullify(F.col(c)))
                      for name, c in (("PLUGGED", "plugged_at"), ("UNPLUGGED", "unplugged_at"))},
                     nullify(F.col("terminal_id")), none)
+    # Every event has a time.  An hour that cannot be null needs no filter in the join below,
+    # so both of its sides share one shuffle.
     events = (reduce(DataFrame.unionByName, [moves, decisions, plugs])
-              .withColumn("hour", hour_number(F.col("event_time")))
+              .withColumn("hour", F.coalesce(hour_number(F.col("event_time")), F.lit(0)))
               .repartition("container_id", "hour").dropDuplicates([*TIMELINE, "hour"]))
     rank = F.array_position(F.array(*map(F.lit, EVENT_ORDER)), F.col("event"))
     in_hour = Window.partitionBy("container_id", "hour").orderBy("event_time", rank, "terminal_id", "shipment_id")
