@@ -1,4 +1,4 @@
-"""Raw feeds as an archive of CSV files, and raw tables filled from one.
+"""Raw feeds as an archive of compressed CSV files, and raw tables filled from one.
 
 Every value is written in double quotes with inner quotes doubled, so commas,
 blanks, backslashes and line breaks come back as they were.
@@ -20,9 +20,9 @@ LINEAGE = {"file_name": T.StringType(), "landed_at": T.TimestampNTZType()}
 
 
 def write_archive(feed: DataFrame, folder: str) -> None:
-    """Write a raw feed to CSV files in ``folder``, which must not exist yet."""
+    """Write a raw feed to CSV files, packed with gzip, in ``folder``, which must not exist yet."""
     text = feed.select([F.col(c).cast("string").alias(c) for c in feed.columns])
-    (text.write.options(**FORMAT, quoteAll="true", maxRecordsPerFile=str(ROWS_PER_FILE)).csv(folder))
+    (text.write.options(**FORMAT, quoteAll="true", compression="gzip", maxRecordsPerFile=str(ROWS_PER_FILE)).csv(folder))
 
 
 def read_archive(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:

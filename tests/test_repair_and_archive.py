@@ -109,3 +109,9 @@ def test_all_raw_feeds_come_back_from_their_archive(spark):
     counts = {r.feed: r["count"] for r in catalog.restore_raw_archive(spark, data_dir("odd")).groupBy("feed").count().collect()}
     assert counts == {name: spark.read.parquet(f"{data_dir('odd')}/{table}.parquet").count() for name, table in (
         ("movements", "movement_feed"), ("shipments", "shipment_feed"), ("customs", "customs_feed"), ("reefers", "reefer_feed"))}
+
+
+def test_archive_takes_less_room_than_the_text_it_holds(spark, tmp_path):
+    feed = spark.range(5000).select(F.lit("GATE_IN").alias("status"), F.lit("movements_20250801.csv").alias("file_name"))
+    write_archive(feed, str(tmp_path / "csv"))
+    assert sum(p.stat().st_size for p in (tmp_path / "csv").glob("part-*")) < 5000 * 29 / 2
