@@ -29,7 +29,7 @@ from harborlake.operators.merge import upsert
 from harborlake.operators.period_counts import daily_sketches
 from harborlake.operators.repair import repaired_text
 from harborlake.plans.history import RunLog, now_utc
-from harborlake.session import shared_dir
+from harborlake.session import shared_dir, write_routes_unsorted
 from harborlake.sources.landing import parse_feed_files
 from harborlake.sources.tables import LAYER_TABLES, LOADED_FILES, Store, create_layer_tables, move
 from harborlake.sources.tables import exists as store_exists
@@ -217,6 +217,7 @@ def _increment(spark: SparkSession, store: Store, source: str, target: str, step
     writer = (out.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", store.checkpoint(spark, step)))
     if partition:
+        write_routes_unsorted(spark)
         writer = writer.partitionBy(partition)
     query = writer.trigger(availableNow=True).start(store.path(target))
     query.awaitTermination()

@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from harborlake import schemas as S
 from harborlake.operators import kpis, silver
+from harborlake.session import write_routes_unsorted
 from harborlake.sources.tables import LAYER_TABLES, file_stream
 
 LINEAGE = ("file_name", "landed_at")
@@ -60,6 +61,7 @@ def routed_stream(spark: SparkSession, folder: str, feed: S.Feed, route: str | N
 def start_split(spark: SparkSession, raw_folder: str, out_folder: str, checkpoint: str, now: str,
                 feed: S.Feed = S.MOVEMENTS, max_files_per_trigger: int | None = None,
                 available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+    write_routes_unsorted(spark)
     raw = raw_stream(spark, raw_folder, feed, max_files_per_trigger)
     routed = silver.SPLITTERS[feed.name](silver.TYPERS[feed.name](raw, LINEAGE), now, LINEAGE)
     writer = (routed.writeStream.format("parquet").outputMode("append")

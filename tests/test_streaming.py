@@ -41,6 +41,24 @@ def test_split_stream_restarts_without_loss_or_repeats(spark, tmp_path):
     assert _rows(got) == _rows(want.select(*got.columns))
 
 
+def test_split_stream_writes_both_routes_without_sorting_unless_the_session_sets_its_own_way(spark, tmp_path):
+    key, raw_dir = "spark.sql.maxConcurrentOutputFileWriters", str(tmp_path / "raw")
+    raw = _raw(spark, S.MOVEMENTS)
+    raw.write.parquet(raw_dir)
+    before = spark.conf.get(key)
+    try:
+        for given, then in (("0", "4"), ("7", "7")):
+            spark.conf.set(key, given)
+            out = str(tmp_path / given)
+            jobs.start_split(spark, raw_dir, out, f"{out}-steps", NOW).awaitTermination()
+            assert spark.conf.get(key) == then
+            got = jobs.read_routed(spark, out)
+            assert {r.route for r in got.select("route").distinct().collect()} == {"clean", "error"}
+            assert got.count() == raw.count()
+    finally:
+        spark.conf.set(key, before)
+
+
 def test_throughput_and_alert_streams_equal_batch(spark, tmp_path):
     m_raw, c_raw = _raw(spark, S.MOVEMENTS), _raw(spark, S.CUSTOMS)
     m_dir, c_dir = str(tmp_path / "m_raw"), str(tmp_path / "c_raw")
