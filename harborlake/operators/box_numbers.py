@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from harborlake.session import kept
+
 FORM = r"^[A-Z]{4}[0-9]{7}\z"
 
 
@@ -25,17 +27,21 @@ def has_check_digit(number: Column) -> Column:
     return F.coalesce(number.rlike(FORM) & (total % 11 % 10 == value(10)), F.lit(False))
 
 
-def _keys(text: Column) -> Column:
-    """The text and every shortening of it by one character; texts one edit apart share one of them."""
-    return F.array_distinct(F.concat(F.array(text), F.transform(
-        F.sequence(F.lit(1), F.length(text)), lambda i: F.concat(F.substr(text, F.lit(1), i - 1), F.substr(text, i + 1)))))
+def _keyed(texts: DataFrame, text: str) -> DataFrame:
+    """Each text with a hash of itself and of every shortening by one character; texts one edit apart share one."""
+    at = F.col("at")
+    # Of equal neighbours only the last is left out, as leaving out another gives the same text.
+    return (texts.select(text, F.explode(F.sequence(F.lit(0), F.length(text))).alias("at"))
+            .where((at == 0) | (F.substr(text, at, F.lit(1)) != F.substr(text, at + 1, F.lit(1))))
+            .select(text, F.xxhash64(F.when(at == 0, F.col(text)).otherwise(
+                F.concat(F.substr(text, F.lit(1), at - 1), F.substr(text, at + 1)))).alias("key")))
 
 
 def _one_edit(a: Column, b: Column) -> Column:
     """One character replaced, added or removed, or two neighbours swapped."""
     swapped = F.exists(F.sequence(F.lit(1), F.greatest(F.length(a) - 1, F.lit(1))), lambda i: F.concat(
         F.substr(a, F.lit(1), i - 1), F.substr(a, i + 1, F.lit(1)), F.substr(a, i, F.lit(1)), F.substr(a, i + 2)) == b)
-    return (F.levenshtein(a, b) == 1) | ((F.length(a) == F.length(b)) & swapped)
+    return (F.levenshtein(a, b, 1) == 1) | ((F.length(a) == F.length(b)) & swapped)
 
 
 def near_numbers(typed: DataFrame, known: DataFrame) -> DataFrame:
@@ -45,14 +51,16 @@ def near_numbers(typed: DataFrame, known: DataFrame) -> DataFrame:
     one edit away are, each in a row; a text without any has one row with known_id NULL and 0
     candidates.  Nulls in either table are left out, repeated rows count once.
     """
-    typed = typed.where("typed_id is not null").distinct()
-    known = known.where("known_id is not null").distinct()
-    right = typed.join(known, typed.typed_id == known.known_id, "left_semi")
-    wrong = typed.join(known, typed.typed_id == known.known_id, "left_anti")
-    near = (wrong.select("typed_id", F.explode(_keys(F.col("typed_id"))).alias("key"))
-            .join(known.select("known_id", F.explode(_keys(F.col("known_id"))).alias("key")), "key")
-            .select("typed_id", "known_id").distinct().where(_one_edit(F.col("typed_id"), F.col("known_id"))))
-    counts = near.groupBy("typed_id").agg(F.count(F.lit(1)).alias("candidates"))
-    found = wrong.join(near, "typed_id", "left").join(counts, "typed_id", "left").select(
-        "typed_id", "known_id", F.coalesce("candidates", F.lit(0)).cast("long").alias("candidates"))
-    return found.unionByName(right.select("typed_id", F.col("typed_id").alias("known_id"), F.lit(1).cast("long").alias("candidates")))
+    known = kept(known.where("known_id is not null").distinct(), "known")
+    typed = kept(typed.where("typed_id is not null").distinct()
+                 .join(known.withColumn("right", F.lit(True)), F.col("typed_id") == F.col("known_id"), "left")
+                 .select("typed_id", "right"), "typed")
+    wrong = typed.where("right is null").select("typed_id")
+    near = (_keyed(wrong, "typed_id").join(_keyed(known, "known_id"), "key")
+            .where(_one_edit(F.col("typed_id"), F.col("known_id")))
+            .groupBy("typed_id").agg(F.collect_set("known_id").alias("near")))
+    found = wrong.join(near, "typed_id", "left").select(
+        "typed_id", F.explode_outer("near").alias("known_id"),
+        F.coalesce(F.array_size("near"), F.lit(0)).cast("long").alias("candidates"))
+    return found.unionByName(typed.where("right").select(
+        "typed_id", F.col("typed_id").alias("known_id"), F.lit(1).cast("long").alias("candidates")))

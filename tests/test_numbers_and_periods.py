@@ -41,6 +41,20 @@ def test_all_known_numbers_one_edit_away_are_found(spark):
     assert sorted(map(repr, map(tuple, out))) == sorted(map(repr, want))
 
 
+def test_numbers_are_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+    typed, known = (spark.createDataFrame([(x,) for x in rows], f"{name} string").mapInArrow(counted, f"{name} string")
+                    for name, rows in (("typed_id", ["AB1", "AB2", "XX"]), ("known_id", ["AB2", "AB3"])))
+    assert sorted(map(repr, map(tuple, near_numbers(typed, known).collect()))) == sorted(map(repr, [
+        ("AB1", "AB2", 2), ("AB1", "AB3", 2), ("AB2", "AB2", 1), ("XX", None, 0)]))
+    assert read.value == 5
+
+
 def test_periods_are_counted_from_summaries_and_late_rows_added(spark, tmp_path):
     store = Store(str(tmp_path / "store"), data_dir("odd"))
     jobs.type_new_rows(spark, store, S.MOVEMENTS)
