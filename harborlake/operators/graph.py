@@ -2,22 +2,21 @@
 
 All are breadth-first fixpoints: each round is one join and one aggregate
 over the current frontier, the loop stops when a round adds nothing, and the
-lineage is cut every round by a reliable checkpoint in the session's shared
+lineage is cut every round by files in the session's shared
 folder, so plans stay small and a lost executor recomputes one round only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from harborlake.operators.containers import PLACEHOLDER_BOOKING
-from harborlake.session import shared_dir
+from harborlake.session import kept
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return kept(df, "graph")
 
 
 def port_network_reachability(clean_shipments: DataFrame) -> DataFrame:
@@ -97,40 +96,51 @@ def earliest_port_connections(legs: DataFrame, first_day: str, last_day: str) ->
             .select("start_date", "from_port", F.col("port").alias("to_port"), "arrival", "direct_arrival"))
 
 
+def _contracted(edges: DataFrame) -> DataFrame:
+    """(node, label) for every node of ``edges`` (a, b); nodes have the same label where edges connect them.
+
+    Each round every node joins the first of its neighbours or stays itself, and only edges
+    between different nodes go on to the next.  The first round takes nodes in their own order,
+    later ones in a new mixed order each, so that any shape, long chains too, shrinks by a
+    constant share a round and all rounds together cost little more than the first.
+    """
+    rounds, edges = [], _cut(edges)
+    while not edges.isEmpty():
+        def place(node: str) -> Column:
+            mixed = F.xxhash64(F.lit(len(rounds)), node) if rounds else F.lit(0).cast("long")
+            return F.struct(mixed.alias("place"), F.col(node).alias("node"))
+        both = edges.select("a", "b").union(edges.select("b", "a"))
+        joined = _cut(both.groupBy("a").agg(F.min(place("b")).alias("first"))
+                      .select(F.col("a").alias("node"), F.least("first", place("a"))["node"].alias("label")))
+        rounds.append(joined)
+        edges = _cut(edges.join(joined.toDF("a", "_a"), "a").join(joined.toDF("b", "_b"), "b").where("_a <> _b")
+                     .select(F.least("_a", "_b").alias("a"), F.greatest("_a", "_b").alias("b")).distinct())
+    if not rounds:
+        return edges.toDF("node", "label")
+    labels = rounds.pop()
+    while rounds:
+        later = labels.toDF("label", "_label")
+        labels = _cut(rounds.pop().join(later, "label", "left").select("node", F.coalesce("_label", "label").alias("label")))
+    return labels
+
+
 def container_co_travel_groups(clean_movements: DataFrame,
                                placeholder: str = PLACEHOLDER_BOOKING) -> DataFrame:
     """Connected components of boxes linked through shared bookings.
 
-    Minimum-label propagation on the box-booking graph with pointer jumping:
-    each round a booking takes the smallest label of its boxes, a box the
-    smallest label of its bookings, and then the label of its label (labels
-    are box numbers, so this is one more join).  Labels only fall and stay
-    inside their component; jumping makes long chains converge in a number of
-    rounds that grows with the logarithm of their length rather than the
-    length.  The final label is the smallest container_id of the component.
+    Bookings are far fewer than boxes, so the components are those of bookings: each box
+    links its first booking with its others.  A box without a booking is a group alone.
+    The group's name is the smallest container_id in it.
     """
-    edges = _cut(clean_movements.where(F.col("shipment_id") != placeholder)
-                 .select("container_id", "shipment_id").distinct())
-    labels = _cut(clean_movements.select("container_id").distinct()
-                  .withColumn("label", F.col("container_id")))
-    while True:
-        per_booking = (edges.join(labels, "container_id")
-                       .groupBy("shipment_id").agg(F.min("label").alias("b_label")))
-        per_box = (edges.join(per_booking, "shipment_id")
-                   .groupBy("container_id").agg(F.min("b_label").alias("n_label")))
-        step = (labels.join(per_box, "container_id", "left")
-                .select("container_id", F.col("label").alias("old"),
-                        F.least(F.col("label"), F.coalesce(F.col("n_label"), F.col("label")))
-                        .alias("label")))
-        hop = step.select(F.col("container_id").alias("_via"), F.col("label").alias("_via_label"))
-        jumped = (step.join(hop, step.label == hop._via, "left")
-                  .select("container_id", "old",
-                          F.least(F.col("label"), F.coalesce(F.col("_via_label"), F.col("label")))
-                          .alias("label")))
-        jumped = _cut(jumped)
-        labels = jumped.select("container_id", "label")
-        if jumped.where(F.col("label") < F.col("old")).isEmpty():
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select("container_id", F.col("label").alias("group_id"),
-                                              "group_size")
+    pairs = _cut(clean_movements.where(F.col("container_id").isNotNull())
+                 .select("container_id", F.when(F.col("shipment_id") != placeholder, F.col("shipment_id")).alias("shipment_id"))
+                 .distinct())
+    boxes = _cut(pairs.groupBy("container_id").agg(F.min("shipment_id").alias("a")))
+    links = (pairs.join(boxes, "container_id").where(F.col("shipment_id") > F.col("a"))
+             .select("a", F.col("shipment_id").alias("b")).distinct())
+    placed = (boxes.where("a is not null").join(_contracted(links).toDF("a", "label"), "a", "left")
+              .select("container_id", F.coalesce("label", "a").alias("label")))
+    groups = placed.groupBy("label").agg(F.min("container_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
+    alone = boxes.where("a is null").select("container_id", F.col("container_id").alias("group_id"),
+                                            F.lit(1).cast("long").alias("group_size"))
+    return placed.join(groups, "label").select("container_id", "group_id", "group_size").union(alone)

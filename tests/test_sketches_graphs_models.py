@@ -94,6 +94,23 @@ def test_co_travel_groups_match_union_find(spark):
     assert got == want
 
 
+def test_co_travel_groups_read_movements_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+    # Made-up boxes: a frequent one on many bookings, a ring, and boxes without number or booking.
+    rows = [("HUB", f"B{k:02d}") for k in range(30)] + [(f"C{k}", f"B{k:02d}") for k in range(30)] + \
+           [(f"R{k}", f"Z{(k + j) % 9}") for k in range(9) for j in (0, 1)] + [(None, "B01"), ("N", None)]
+    schema = "container_id string, shipment_id string"
+    df = spark.createDataFrame(rows, schema).mapInArrow(counted, schema)
+    got = {r.container_id: (r.group_id, r.group_size) for r in graph.container_co_travel_groups(df).collect()}
+    assert got == _components([x for x in rows if x[0]])
+    assert read.value == len(rows)
+
+
 def test_co_travel_groups_on_sample(spark):
     m = catalog.layers(spark, data_dir("sf0.001")).clean_movements()
     edges = [(r.container_id, None if r.shipment_id == "BKG000000000" else r.shipment_id)
