@@ -1,6 +1,6 @@
 """Graph queries over shipment legs and shared bookings, as iterated DataFrame joins.
 
-All are breadth-first fixpoints: each round is one join and one aggregate
+Port queries are breadth-first fixpoints, groups of boxes merge linked bookings: each round is one join and one aggregate
 over the current frontier, the loop stops when a round adds nothing, and the
 lineage is cut every round by files in the session's shared
 folder, so plans stay small and a lost executor recomputes one round only.
